@@ -1,0 +1,36 @@
+"""Writing and reusing intermediate layers.
+
+A layer that later steps read several times (the sample, the folded table) is written once,
+either as a published table or as a reliable checkpoint in the shared checkpoint folder, so
+its lineage is cut and a lost executor costs only a re-read, never a recomputation of the
+whole chain.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from foldwise.session import checkpoint_root, new_output_dir
+
+log = logging.getLogger("foldwise")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def publish(df: DataFrame, name: str, output_dir: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to ``output_dir`` (a new folder under the checkpoint folder by
+    default) and return the written table."""
+    spark = df.sparkSession
+    path = output_dir or new_output_dir(spark, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    log.info("wrote %s to %s", name, path)
+    return spark.read.parquet(path)
