@@ -23,12 +23,9 @@ _BUCKET = "__bucket"
 _OFFSET = "__offset"
 
 
-def _ordered(cols: list[str | Column], descending: bool) -> list[Column]:
-    out = []
-    for c in cols:
-        col = F.col(c) if isinstance(c, str) else c
-        out.append(col.desc() if descending else col.asc())
-    return out
+def _sort_keys(cols: list[str | Column]) -> list[Column]:
+    """Strings sort ascending; Columns keep the direction they carry (``.desc()``)."""
+    return [F.col(c).asc() if isinstance(c, str) else c for c in cols]
 
 
 def two_pass_rank(
@@ -37,17 +34,19 @@ def two_pass_rank(
     order_by: list[str | Column],
     bucket: Column,
     rank_col: str = "rank",
-    descending: bool = False,
+    bucket_descending: bool = False,
 ) -> DataFrame:
     """Add ``rank_col``: position 1..n of each row within ``by``, in ``order_by`` order.
 
-    ``bucket`` must be non-decreasing along ``order_by`` (non-increasing when
-    ``descending``). Rows equal on ``order_by`` get consecutive ranks in arbitrary order, so
-    the sort keys should include a tiebreak when that matters.
+    ``order_by`` holds column names (ascending) or sort Columns such as ``F.col("x").desc()``.
+    ``bucket`` must never decrease along that order (never increase with
+    ``bucket_descending``). Rows equal on ``order_by`` get consecutive ranks in arbitrary
+    order, so the sort keys should end with a tiebreak when that matters. With ``by`` empty
+    the offsets window runs over the buckets only, a table bounded by the bucket count.
     """
     keyed = df.withColumn(_BUCKET, bucket)
     keys = by + [_BUCKET]
-    bucket_order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
+    bucket_order = F.col(_BUCKET).desc() if bucket_descending else F.col(_BUCKET).asc()
     offsets = (
         keyed.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__n"))
@@ -63,7 +62,7 @@ def two_pass_rank(
         .drop("__n")
     )
     within = keyed.withColumn(
-        "__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*_ordered(order_by, descending)))
+        "__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*_sort_keys(order_by)))
     )
     return (
         within.join(offsets, on=keys, how="inner")

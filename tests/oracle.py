@@ -1,10 +1,14 @@
-"""Compare a Spark DataFrame with the rows a DuckDB query returns over the same Parquet tables."""
+"""Compare a Spark DataFrame with the rows a DuckDB query returns over the same Parquet tables.
+
+Rows are matched as multisets: non-float fields must be equal, floats equal within a relative
+and absolute tolerance (summation order differs between engines)."""
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -25,45 +29,62 @@ def duck(folder: str):
     return con
 
 
-def _norm(v, places: int):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, float):
-        if math.isnan(v):
+def _norm(v):
+    if v is None or isinstance(v, (bool, str, int, float, dt.datetime, dt.date)):
+        if isinstance(v, float) and math.isnan(v):
             return "nan"
-        r = round(v, places)
-        return 0.0 if r == 0 else r
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item(), places)
-        except (ValueError, AttributeError):
-            pass
-    if isinstance(v, int):
         return v
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
-    return str(v) if not isinstance(v, str) else v
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return str(v)
+
+
+def _key(row):
+    return tuple("<f>" if isinstance(v, float) else (v if v is not None else "<null>") for v in row)
+
+
+def _close(a, b, rel: float, abs_: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    return a == b
 
 
-def rows_of_spark(df, places: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, places) for v in r) for r in df.collect())
+def _sortable(row):
+    return tuple((0, "") if v is None else (1, v) if isinstance(v, (int, float)) else (2, str(v)) for v in row)
 
 
-def rows_of_sql(con, sql: str, places: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, places) for v in r) for r in con.execute(sql).fetchall())
+def compare(left: list[tuple], right: list[tuple], rel: float = 1e-9, abs_: float = 1e-9) -> tuple[list, list]:
+    """Rows of ``left`` with no partner in ``right`` and the reverse."""
+    left = [tuple(_norm(v) for v in r) for r in left]
+    right = [tuple(_norm(v) for v in r) for r in right]
+    groups: dict = {}
+    for r in right:
+        groups.setdefault(_key(r), []).append(r)
+    only_left = []
+    for r in sorted(left, key=_sortable):
+        cands = groups.get(_key(r), [])
+        hit = next((i for i, c in enumerate(cands) if all(_close(a, b, rel, abs_) for a, b in zip(r, c))), None)
+        if hit is None:
+            only_left.append(r)
+        else:
+            cands.pop(hit)
+    only_right = [r for rs in groups.values() for r in rs]
+    return only_left, only_right
 
 
-def diff(spark_df, con, sql: str, places: int = 6) -> tuple[Counter, Counter]:
-    a = rows_of_spark(spark_df, places)
-    b = rows_of_sql(con, sql, places)
-    return a - b, b - a
+def diff(spark_df, con, sql: str, rel: float = 1e-9, abs_: float = 1e-9) -> tuple[list, list]:
+    return compare([tuple(r) for r in spark_df.collect()], con.execute(sql).fetchall(), rel, abs_)
 
 
-def assert_same(spark_df, con, sql: str, places: int = 6) -> None:
-    only_spark, only_sql = diff(spark_df, con, sql, places)
+def assert_same(spark_df, con, sql: str, rel: float = 1e-9, abs_: float = 1e-9) -> None:
+    only_spark, only_sql = diff(spark_df, con, sql, rel, abs_)
     assert not only_spark and not only_sql, (
-        f"{sum(only_spark.values())} rows only in Spark, e.g. {list(only_spark)[:3]}; "
-        f"{sum(only_sql.values())} rows only in SQL, e.g. {list(only_sql)[:3]}"
+        f"{len(only_spark)} rows only in Spark, e.g. {only_spark[:3]}; "
+        f"{len(only_sql)} rows only in SQL, e.g. {only_sql[:3]}"
     )
