@@ -396,3 +396,7 @@ SELECT g.model_kind, g.metric, CAST(g.j AS INTEGER) AS j, g.x,
 FROM g JOIN k ON g.model_kind = k.model_kind AND g.metric = k.metric
 GROUP BY g.model_kind, g.metric, g.j, g.x, g.n, g.h
 """
+
+STREAM_PREDICTION_CONFUSION_SQL = "WITH " + COUNTS + """
+SELECT run_id, fold, tp, fp, fn, tn FROM c
+"""
