@@ -80,7 +80,12 @@ def forest_importances(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def learning_curve(spark: SparkSession, data_dir: str, fractions: list[float] = LEARNING_FRACTIONS, seed: int = 42) -> DataFrame:
     """Refit on Bernoulli subsamples of the training folds; train AUC and fold-0 AUC per size."""
-    encoded = encoded_input(spark, data_dir)
+    return learning_curve_from(encoded_input(spark, data_dir), fractions, seed)
+
+
+def learning_curve_from(encoded: DataFrame, fractions: list[float] = LEARNING_FRACTIONS, seed: int = 42) -> DataFrame:
+    """Learning curve over a materialized encoded table carrying ``fold``."""
+    spark = encoded.sparkSession
     train = encoded.filter(F.col("fold") != HELD_OUT)
     test = encoded.filter(F.col("fold") == HELD_OUT)
     rows = []

@@ -264,3 +264,57 @@ labelled_rows AS (
 SELECT stratum, count(*) AS n, count_if(label = 1) AS positives, count_if(label = 1) / count(*) AS prevalence
 FROM labelled_rows WHERE pay_class = 'card' GROUP BY stratum
 """
+
+# Fold counts follow from stratum x label cell sizes alone: with rank from 1 and fold = rank
+# mod k, a cell of n rows puts floor(n / k) rows in fold 0 and floor((n - f) / k) + 1 rows in
+# fold f >= 1 when f <= n.
+FOLD_CELLS_CTE = SUPERVISED_CTE + """,
+cells AS (SELECT stratum, day_type, origin_zone, label, count(*) AS n FROM supervised GROUP BY ALL),
+cell_folds AS (
+  SELECT stratum, day_type, origin_zone, label, f AS fold,
+         CASE WHEN f = 0 THEN n // 5 WHEN f <= n THEN (n - f) // 5 + 1 ELSE 0 END AS cnt
+  FROM cells, range(0, 5) t(f)
+)"""
+
+FOLD_SIZES_SQL = "WITH " + FOLD_CELLS_CTE + """
+SELECT CAST(fold AS INTEGER) AS fold, CAST(sum(cnt) AS BIGINT) AS n FROM cell_folds GROUP BY fold HAVING sum(cnt) > 0
+"""
+
+FOLD_CLASS_COUNTS_SQL = "WITH " + FOLD_CELLS_CTE + """
+SELECT CAST(fold AS INTEGER) AS fold, label, CAST(sum(cnt) AS BIGINT) AS n FROM cell_folds
+GROUP BY fold, label HAVING sum(cnt) > 0
+"""
+
+FOLD_CLASS_BALANCE_SQL = "WITH " + FOLD_CELLS_CTE + """
+SELECT CAST(fold AS INTEGER) AS fold, round(sum(cnt * label) / sum(cnt), 4) AS positive_rate, CAST(sum(cnt) AS BIGINT) AS n
+FROM cell_folds GROUP BY fold HAVING sum(cnt) > 0
+"""
+
+FOLD_COMPOSITION_SQL = "WITH " + FOLD_CELLS_CTE + """,
+sf AS (SELECT stratum, fold, sum(cnt) AS c FROM cell_folds GROUP BY stratum, fold),
+ft AS (SELECT fold, sum(c) AS t FROM sf GROUP BY fold),
+pct AS (SELECT sf.stratum, sf.fold, CASE WHEN t = 0 THEN 0.0 ELSE round(100.0 * c / t, 2) END AS p FROM sf JOIN ft USING (fold))
+SELECT stratum,
+""" + ",\n".join(f"  coalesce(max(p) FILTER (WHERE fold = {i}), 0.0) AS fold_{i}" for i in range(5)) + """
+FROM pct GROUP BY stratum
+"""
+
+AUDIT_FOLDS_SQL = "WITH " + FOLD_CELLS_CTE + """,
+per AS (SELECT fold, sum(cnt) AS c FROM cell_folds GROUP BY fold HAVING sum(cnt) > 0)
+SELECT (SELECT count(*) FROM supervised) AS n_source, CAST(sum(c) AS BIGINT) AS n_folded,
+       (SELECT count(*) FROM supervised) = sum(c) AS sums_match, count(*) AS n_fold_ids,
+       CAST(min(fold) AS INTEGER) AS min_fold, CAST(max(fold) AS INTEGER) AS max_fold,
+       count(*) = 5 AS ids_complete, CAST(5 - count(*) AS INTEGER) AS empty_folds
+FROM per
+"""
+
+INDEX_ZONE_CATEGORIES_SQL = "WITH " + FOLD_CELLS_CTE + """,
+train AS (
+  SELECT 'origin_zone' AS column_name, origin_zone AS value, sum(cnt) AS n FROM cell_folds WHERE fold <> 0 GROUP BY origin_zone
+  UNION ALL
+  SELECT 'day_type', day_type, sum(cnt) FROM cell_folds WHERE fold <> 0 GROUP BY day_type
+)
+SELECT column_name, value, CAST(n AS BIGINT) AS n_train,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) - 1 AS INTEGER) AS idx
+FROM train WHERE n > 0
+"""
