@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 _BUCKET = "__bucket"
 _OFFSET = "__offset"
+BUCKET_COL = _BUCKET
+COUNT_COL = "__n"
 
 
 def _sort_keys(cols: list[str | Column]) -> list[Column]:
@@ -35,6 +37,7 @@ def two_pass_rank(
     bucket: Column,
     rank_col: str = "rank",
     bucket_descending: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: position 1..n of each row within ``by``, in ``order_by`` order.
 
@@ -43,23 +46,26 @@ def two_pass_rank(
     ``bucket_descending``). Rows equal on ``order_by`` get consecutive ranks in arbitrary
     order, so the sort keys should end with a tiebreak when that matters. With ``by`` empty
     the offsets window runs over the buckets only, a table bounded by the bucket count.
+
+    ``counts`` may hold the rows per (by..., BUCKET_COL) in COUNT_COL when the caller has
+    them already (see ``bucket_counts``), which saves a pass over ``df``.
     """
     keyed = df.withColumn(_BUCKET, bucket)
     keys = by + [_BUCKET]
     bucket_order = F.col(_BUCKET).desc() if bucket_descending else F.col(_BUCKET).asc()
+    per_bucket = counts if counts is not None else bucket_counts(df, by, bucket)
     offsets = (
-        keyed.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__n"))
+        per_bucket.select(*keys, COUNT_COL)
         .withColumn(
             _OFFSET,
             F.coalesce(
-                F.sum("__n").over(
+                F.sum(COUNT_COL).over(
                     Window.partitionBy(*by).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
                 ),
                 F.lit(0),
             ),
         )
-        .drop("__n")
+        .drop(COUNT_COL)
     )
     within = keyed.withColumn(
         "__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*_sort_keys(order_by)))
@@ -71,6 +77,11 @@ def two_pass_rank(
     )
 
 
+def bucket_counts(df: DataFrame, by: list[str], bucket: Column) -> DataFrame:
+    """Rows per group and bucket: (by..., BUCKET_COL, COUNT_COL), a table of groups x buckets."""
+    return df.groupBy(*by, bucket.alias(_BUCKET)).agg(F.count(F.lit(1)).alias(COUNT_COL))
+
+
 def running_totals(
     df: DataFrame,
     by: list[str],

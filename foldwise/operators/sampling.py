@@ -68,6 +68,7 @@ def systematic_sample(
     order_by: list[str],
     start: Column | None = None,
     bucket: Column | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Keep exactly ``quota`` rows per stratum: in ``order_by`` order, the ranks
     start + 1 + j * step for j < quota.
@@ -75,9 +76,11 @@ def systematic_sample(
     ``plan`` holds (strata..., quota, step). ``start`` is a Column over the plan's columns
     (default 0); it must lie in [0, step). Ranks come from the two-pass rank, split by an
     hourly time bucket of the first ordering column, so no task holds a whole stratum.
+    ``counts`` are the rows per stratum and bucket when already computed (``bucket_counts``
+    with the same bucket).
     """
     bucket = bucket if bucket is not None else time_bucket(order_by[0])
-    ranked = two_pass_rank(df, strata, order_by, bucket, rank_col="__rank")
+    ranked = two_pass_rank(df, strata, order_by, bucket, rank_col="__rank", counts=counts)
     steps = plan.select(*strata, "quota", "step", (start if start is not None else F.lit(0)).cast("long").alias("__start"))
     offset = F.col("__rank") - 1 - F.col("__start")
     keep = (F.pmod(offset, F.col("step")) == 0) & (offset >= 0) & (

@@ -95,10 +95,10 @@ def tip_study_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | N
     majority baseline."""
     out = output_dir or new_output_dir(spark, "tip_study")
     clean = publish(trips.clean_trips(spark, data_dir), "clean_trips", f"{out}/clean_trips")
-    plan = trips.sampling_plan(clean)
-    sample = publish(sa.systematic_sample(clean, plan, trips.STRATA, trips.SAMPLE_ORDER), "sample", f"{out}/sample")
+    counts = trips.pickup_counts(clean)
+    sample = publish(trips.stratified_sample(clean, counts=counts), "sample", f"{out}/sample")
     publish(
-        sa.representativeness(sa.stratum_sizes(clean, trips.STRATA), sa.stratum_sizes(sample, trips.STRATA, "n_sample"), trips.STRATA),
+        sa.representativeness(trips.sizes_from_counts(counts), sa.stratum_sizes(sample, trips.STRATA, "n_sample"), trips.STRATA),
         "representativeness", f"{out}/representativeness",
     )
     supervised = publish(trips.supervised_from_sample(sample), "supervised", f"{out}/supervised")

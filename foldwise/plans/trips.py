@@ -17,7 +17,7 @@ from foldwise.operators import folds as fo
 from foldwise.operators import prepare as pr
 from foldwise.operators import sampling as sa
 from foldwise.operators.quantiles import approx_quantiles, exact_quantile_value, exact_quantiles
-from foldwise.operators.ranking import time_bucket, two_pass_rank
+from foldwise.operators.ranking import COUNT_COL, bucket_counts, time_bucket, two_pass_rank
 from foldwise.plans.layers import materialize, publish
 from foldwise.sources import trips as src
 
@@ -48,17 +48,32 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.stratify(pr.quality_filter(conformed_trips(spark, data_dir)))
 
 
-def sampling_plan(clean: DataFrame, n: int = SAMPLE_SIZE, floor: int = SAMPLE_FLOOR) -> DataFrame:
+def pickup_counts(clean: DataFrame) -> DataFrame:
+    """Clean rows per stratum and pickup hour, checkpointed: a small table (strata x hours)
+    from which the stratum sizes, the quotas and the rank offsets of the sample all follow,
+    so the clean trips are scanned once for counting and once for drawing."""
+    return materialize(bucket_counts(clean, STRATA, time_bucket(pr.PICKUP)))
+
+
+def sizes_from_counts(counts: DataFrame, count_col: str = "n_pop") -> DataFrame:
+    return counts.groupBy(*STRATA).agg(F.sum(COUNT_COL).cast("long").alias(count_col))
+
+
+def sampling_plan(clean: DataFrame, n: int = SAMPLE_SIZE, floor: int = SAMPLE_FLOOR, counts: DataFrame | None = None) -> DataFrame:
     """(stratum, n_pop, quota, step): one row per stratum."""
-    return sa.allocate_quotas(sa.stratum_sizes(clean, STRATA), "n_pop", n=n, floor=floor)
+    sizes = sizes_from_counts(counts) if counts is not None else sa.stratum_sizes(clean, STRATA)
+    return sa.allocate_quotas(sizes, "n_pop", n=n, floor=floor)
 
 
-def stratified_sample(clean: DataFrame, n: int = SAMPLE_SIZE, floor: int = SAMPLE_FLOOR, start_seed: int | None = None) -> DataFrame:
+def stratified_sample(
+    clean: DataFrame, n: int = SAMPLE_SIZE, floor: int = SAMPLE_FLOOR, start_seed: int | None = None, counts: DataFrame | None = None
+) -> DataFrame:
     """Systematic sample in pickup order: exactly the quota per stratum. Every stratum starts
     at phase 0 unless ``start_seed`` is given, which draws a reproducible phase per stratum."""
-    plan = sampling_plan(clean, n, floor)
+    counts = counts if counts is not None else pickup_counts(clean)
+    plan = sampling_plan(clean, n, floor, counts)
     start = sa.hashed_start(STRATA, start_seed) if start_seed is not None else None
-    return sa.systematic_sample(clean, plan, STRATA, SAMPLE_ORDER, start=start)
+    return sa.systematic_sample(clean, plan, STRATA, SAMPLE_ORDER, start=start, counts=counts)
 
 
 def supervised_from_sample(sample: DataFrame, cap_quantile: float = TIP_CAP_QUANTILE) -> DataFrame:
@@ -227,11 +242,12 @@ def draw_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan and draw the systematic stratified sample, check it against the population
     shares and write it."""
     clean = clean_trips(spark, data_dir)
-    plan = sampling_plan(clean)
+    counts = pickup_counts(clean)
+    plan = sampling_plan(clean, counts=counts)
     log.info("sampling plan: %s", [tuple(r) for r in plan.orderBy("stratum").collect()])
-    sample = publish(sa.systematic_sample(clean, plan, STRATA, SAMPLE_ORDER), "stratified_sample")
+    sample = publish(sa.systematic_sample(clean, plan, STRATA, SAMPLE_ORDER, counts=counts), "stratified_sample")
     worst = sa.representativeness(
-        sa.stratum_sizes(clean, STRATA), sa.stratum_sizes(sample, STRATA, "n_sample"), STRATA
+        sizes_from_counts(counts), sa.stratum_sizes(sample, STRATA, "n_sample"), STRATA
     ).agg(F.max("abs_err")).first()[0]
     log.info("largest share difference between sample and population: %s", worst)
     return sample
@@ -240,9 +256,10 @@ def draw_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_representativeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stratum's share of the sample against its share of the clean population."""
     clean = clean_trips(spark, data_dir)
-    sample = stratified_sample(clean)
+    counts = pickup_counts(clean)
+    sample = stratified_sample(clean, counts=counts)
     return sa.representativeness(
-        sa.stratum_sizes(clean, STRATA), sa.stratum_sizes(sample, STRATA, "n_sample"), STRATA
+        sizes_from_counts(counts), sa.stratum_sizes(sample, STRATA, "n_sample"), STRATA
     ).select("stratum", "n_pop", "n_sample", "share_pop", "share_sample", "abs_err", "max_abs_err")
 
 
