@@ -46,10 +46,11 @@ def passes_all(rules: dict[str, Column]) -> Column:
 
 
 def quality_filter(df: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
-    """Keep rows that pass every rule. One filter, so Catalyst pushes the simple comparisons
-    into the Parquet scan."""
+    """Keep rows that pass every rule. A plain conjunction (a filter drops rows whose
+    predicate is null), so Catalyst splits it and pushes the comparisons into the Parquet
+    scan, where row groups whose statistics fail a rule are skipped."""
     rules = rules if rules is not None else trip_quality_rules()
-    return df.filter(passes_all(rules))
+    return df.filter(reduce(lambda a, b: a & b, rules.values()))
 
 
 def rule_failures(df: DataFrame, by: list[str], rules: dict[str, Column] | None = None) -> DataFrame:

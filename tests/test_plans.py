@@ -1,17 +1,26 @@
 """Physical plans: filters reach the Parquet scan, only needed columns are read, and no
 Python UDF runs in the evaluation path."""
 
+import contextlib
+import io
+
 from foldwise.plans import study, trips
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
 
 
 def test_quality_rules_are_pushed_into_the_scan(spark, small_dir):
     text = plan_text(trips.clean_trips(spark, small_dir))
-    assert "PushedFilters" in text and "GreaterThan(fare_amount,0.0)" in text
-    assert "IsNotNull(PULocationID)" in text
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert len(pushed) == 2
+    for line in pushed:
+        assert "GreaterThan(fare_amount,0.0)" in line and "IsNotNull(PULocationID)" in line
+        assert "LessThan(tpep_pickup_datetime,2025-01-01T00:00)" in line
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
