@@ -262,3 +262,27 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_by_model_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average importance of each feature over all runs and folds of each model kind."""
     return su.importance_by_kind(st.importances(spark, data_dir), st.model_runs(spark, data_dir))
+
+
+def calibration_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and maximum calibration error per run over the ten-bin reliability table:
+    the row-weighted and the largest gap between mean score and observed positive rate."""
+    bins = cu.calibration_curve(_preds(spark, data_dir), RUN, 10)
+    gap = F.abs(F.col("mean_score") - F.col("positive_rate"))
+    return bins.groupBy("run_id").agg(
+        F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).cast("long").alias("bins"),
+        (F.sum(F.col("n") * gap) / F.sum("n")).alias("ece"), F.max(gap).alias("mce"),
+    )
+
+
+def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift per run and score decile: the decile's positive rate over the run's prevalence.
+    Deciles are the equal-frequency score bins of the reliability table, decile 1 holding the
+    highest scores."""
+    preds = _preds(spark, data_dir)
+    bins = cu.calibration_curve(preds, RUN, 10)
+    prevalence = preds.filter(F.col("score").isNotNull()).groupBy("run_id").agg(F.avg(F.col("label").cast("double")).alias("__prev"))
+    return bins.join(prevalence, on="run_id").select(
+        "run_id", (F.lit(10) - F.col("bin")).cast("int").alias("decile"), "n", "positive_rate",
+        F.when(F.col("__prev") > 0, F.col("positive_rate") / F.col("__prev")).alias("lift"),
+    )

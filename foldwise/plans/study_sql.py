@@ -400,3 +400,15 @@ GROUP BY g.model_kind, g.metric, g.j, g.x, g.n, g.h
 STREAM_PREDICTION_CONFUSION_SQL = "WITH " + COUNTS + """
 SELECT run_id, fold, tp, fp, fn, tn FROM c
 """
+
+CALIBRATION_ERROR_SQL = "WITH cal AS (" + CALIBRATION_CURVE_SQL + """)
+SELECT run_id, CAST(sum(n) AS BIGINT) AS n, count(*) AS bins,
+       sum(n * abs(mean_score - positive_rate)) / sum(n) AS ece, max(abs(mean_score - positive_rate)) AS mce
+FROM cal GROUP BY run_id
+"""
+
+LIFT_BY_DECILE_SQL = "WITH cal AS (" + CALIBRATION_CURVE_SQL + """),
+prev AS (SELECT run_id, avg(label) AS pv FROM (SELECT DISTINCT * FROM oof_predictions) WHERE score IS NOT NULL GROUP BY run_id)
+SELECT run_id, CAST(10 - bin AS INTEGER) AS decile, n, positive_rate, CASE WHEN pv > 0 THEN positive_rate / pv END AS lift
+FROM cal JOIN prev USING (run_id)
+"""
