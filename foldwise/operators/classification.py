@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.expressions import f1_score, matthews, ratio_or_zero
+from foldwise.operators.prepare import decode_values
 
 
 def confusion_counts(scored: DataFrame, by: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -90,9 +91,9 @@ def per_class_report(scored: DataFrame, by: list[str], class_names: dict[int, st
         (tn + fp).alias("support"),
     )
     rows = counts.select(*by, F.explode(F.array(as_zero, as_one)).alias("__r")).select(*by, "__r.*")
-    name = F.when(F.col("class_label") == 1, F.lit(class_names[1])).otherwise(F.lit(class_names[0]))
+    rows = decode_values(rows, "class_label", class_names, "class_name")
     return rows.select(
-        *by, "class_label", name.alias("class_name"), "precision", "recall",
+        *by, "class_label", "class_name", "precision", "recall",
         f1_score("precision", "recall").alias("f1"), "support",
     )
 

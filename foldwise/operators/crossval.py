@@ -18,13 +18,14 @@ import logging
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from foldwise.operators import classification as cl
 from foldwise.operators import curves as cu
-from foldwise.operators.modeling import ForestSpec, complete_rows, feature_importances, fit_forest, score_rows
+from foldwise.operators.modeling import ForestSpec, feature_importances, fit_forest, score_rows
 
 log = logging.getLogger("foldwise")
 
@@ -63,17 +64,15 @@ def read_committed(spark: SparkSession, output_dir: str, part: str) -> DataFrame
     return table.join(done, on=["fold", "attempt"], how="left_semi").drop("attempt")
 
 
-def fold_metrics(scored: DataFrame) -> dict:
-    """AUC-ROC, AUC-PR and the hard-prediction metrics of one scored fold, as a dict."""
-    pts = cu.curve_points(scored.withColumn("__g", F.lit(0)), ["__g"])
-    roc = cu.auc_roc(pts, ["__g"]).select("auc_roc")
-    pr = cu.auc_pr(pts, ["__g"]).select("auc_pr")
-    hard = cl.binary_metrics(scored.withColumn("__g", F.lit(0)), ["__g"])
-    row = hard.select(
-        roc.scalar().alias("auc_roc"), pr.scalar().alias("auc_pr"),
-        "f1", "mcc", "balanced_accuracy", "precision", "recall", "accuracy",
-    ).first()
-    return row.asDict() if row else {}
+def split_metrics(scored: DataFrame, split: str = "split") -> DataFrame:
+    """Per split: rows, AUC-ROC, AUC-PR and the hard-prediction metrics, in one plan."""
+    pts = cu.curve_points(scored, [split])
+    return (
+        cu.auc_roc(pts, [split]).select(split, "auc_roc")
+        .join(cu.auc_pr(pts, [split]), split, "left")
+        .join(cl.binary_metrics(scored, [split]), split, "left")
+        .join(scored.groupBy(split).agg(F.count(F.lit(1)).alias("rows")), split, "right")
+    )
 
 
 def auc_of(scored: DataFrame) -> float | None:
@@ -90,21 +89,31 @@ def run_fold(spark: SparkSession, encoded: DataFrame, fold: int, spec: ForestSpe
     train = encoded.filter(F.col("fold") != fold)
     test = encoded.filter(F.col("fold") == fold)
     model = fit_forest(train, spec, key)
+    fitted = time.time()
     scored_path = f"{output_dir}/predictions/fold={fold}/attempt={attempt}"
     score_rows(model, test, spec, key).write.mode("errorifexists").parquet(scored_path)
     scored = spark.read.parquet(scored_path)
     imp = spark.createDataFrame(feature_importances(model, train, spec, key), "feature string, importance double")
     imp.coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/importances/fold={fold}/attempt={attempt}")
-    test_metrics = fold_metrics(scored)
-    train_auc = auc_of(score_rows(model, train, spec, key))
-    n_train = complete_rows(train, spec.numeric).count()
-    n_test = scored.count()
+    both = scored.withColumn("split", F.lit("test")).unionByName(
+        score_rows(model, train, spec, key).withColumn("split", F.lit("train"))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        by_split = {r["split"]: r.asDict() for r in split_metrics(both).collect()}
+    finally:
+        both.unpersist()
+    test_m, train_m = by_split.get("test", {}), by_split.get("train", {})
     row = {
-        "n_train": int(n_train), "n_test": int(n_test), **test_metrics, "auc_roc_train": train_auc,
+        "n_train": int(train_m.get("rows") or 0), "n_test": int(test_m.get("rows") or 0),
+        **{m: test_m.get(m) for m in ("auc_roc", "auc_pr", "f1", "mcc", "balanced_accuracy", "precision", "recall", "accuracy")},
+        "auc_roc_train": train_m.get("auc_roc"),
     }
-    row["gap"] = None if row.get("auc_roc") is None or train_auc is None else train_auc - row["auc_roc"]
+    row["gap"] = None if row["auc_roc"] is None or row["auc_roc_train"] is None else row["auc_roc_train"] - row["auc_roc"]
     row["seconds"] = float(time.time() - started)
-    log.info("fold %s: %s rows given, %s rows scored", fold, n_train + n_test, n_test)
+    log.info(
+        "fold %s: %s rows given, %s rows scored; fit %.1fs, evaluation %.1fs",
+        fold, row["n_train"] + row["n_test"], row["n_test"], fitted - started, time.time() - fitted,
+    )
     schema = (
         "n_train bigint, n_test bigint, auc_roc double, auc_pr double, f1 double, mcc double, "
         "balanced_accuracy double, precision double, recall double, accuracy double, "

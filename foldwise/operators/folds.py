@@ -25,6 +25,7 @@ def assign_folds(
     hash_cols: list[str] = TRIP_HASH_FIELDS,
     tiebreak: list[str] = ["trip_id"],
     fold_col: str = "fold",
+    bucket_bits: int = 10,
 ) -> DataFrame:
     """fold = rank mod k, ranking rows from 1 within each stratum x label cell by the content
     hash, ties broken by ``tiebreak``.
@@ -32,12 +33,13 @@ def assign_folds(
     With rank from 1, a cell of n rows puts floor((n - f) / k) + 1 rows in fold f >= 1 and
     floor(n / k) in fold 0, so the folds of every cell differ by at most one row and the
     label and strata mix is the same in every fold. Ranks come from the two-pass rank split by
-    the top ten bits of the hash, so a large cell is spread over many tasks.
+    the top ``bucket_bits`` bits of the hash, so a large cell is spread over 2^bits tasks
+    (raise it for cells of billions of rows).
     """
     if k < 2:
         raise ValueError("k must be at least 2")
     hashed = df.withColumn("__h", content_hash(hash_cols, seed))
-    ranked = two_pass_rank(hashed, strata + [label], ["__h"] + tiebreak, hash_bucket("__h", 10), rank_col="__r")
+    ranked = two_pass_rank(hashed, strata + [label], ["__h"] + tiebreak, hash_bucket("__h", bucket_bits), rank_col="__r")
     return ranked.withColumn(fold_col, (F.col("__r") % k).cast("int")).drop("__h", "__r")
 
 

@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,7 +115,14 @@ def stable_order(df: DataFrame, spec: ForestSpec, key: str = "trip_id") -> DataF
 
 
 def fit_forest(train: DataFrame, spec: ForestSpec, key: str = "trip_id") -> PipelineModel:
-    return forest_pipeline(spec).fit(stable_order(model_input(train, spec, key), spec, key))
+    """Fit the pipeline on the training rows in a fixed order. The ordered input is cached
+    for the duration of the fit, because the indexers and the forest's set-up passes each
+    read it; the forest caches its own binned copy for the tree iterations."""
+    ordered = stable_order(model_input(train, spec, key), spec, key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return forest_pipeline(spec).fit(ordered)
+    finally:
+        ordered.unpersist()
 
 
 def score_rows(model: PipelineModel, df: DataFrame, spec: ForestSpec, key: str = "trip_id", threshold: float = 0.5) -> DataFrame:

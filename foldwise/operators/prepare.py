@@ -167,6 +167,32 @@ def cap_at(df: DataFrame, col: str, cap: Column) -> DataFrame:
     return df.withColumn(col, F.when(c > cap, cap).otherwise(c))
 
 
+def cap_at_quantile(df: DataFrame, col: str, q: float = 0.99, accuracy: int | None = None) -> DataFrame:
+    """Cap ``col`` at its q-quantile over all rows: exact (linear interpolation) by default,
+    from Spark's quantile sketch when ``accuracy`` is given. Nulls stay null."""
+    from foldwise.operators.quantiles import approx_quantiles, exact_quantile_value
+
+    if accuracy is None:
+        cap = exact_quantile_value(df, col, q)
+    else:
+        cap = approx_quantiles(df, [], col, [q], accuracy=accuracy).select("value").scalar()
+    return cap_at(df, col, cap)
+
+
+def supervised_population(df: DataFrame, col: str = "pay_class", value: str = "card") -> DataFrame:
+    """Card trips: the only ones whose tip is recorded."""
+    return df.filter(F.col(col) == value)
+
+
+def decode_values(df: DataFrame, col: str, mapping: dict, out: str | None = None) -> DataFrame:
+    """Replace codes by display names (unknown codes become null)."""
+    expr = None
+    for code, name in mapping.items():
+        cond = F.col(col) == F.lit(code)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return df.withColumn(out or col, expr if expr is not None else F.lit(None).cast("string"))
+
+
 def ratio_label(num: str, den: str, threshold: float = 0.20) -> Column:
     """1 if num / den is strictly above the threshold (double division), else 0; a null
     ratio gives 0."""
@@ -182,3 +208,10 @@ def check_no_leak(features: list[str], leaky: tuple[str, ...] = LEAKY_COLUMNS) -
     bad = [f for f in features if f in leaky]
     if bad:
         raise ValueError(f"leaky columns may not be model features: {bad}")
+
+
+def select_features(df: DataFrame, features: list[str], keep: list[str] = [], leaky: tuple[str, ...] = LEAKY_COLUMNS) -> DataFrame:
+    """Project the model inputs (plus ``keep`` columns such as keys and the label), refusing
+    any column that leaks the label."""
+    check_no_leak(features, leaky)
+    return df.select(*keep, *features)

@@ -12,15 +12,22 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from foldwise.session import checkpoint_root, new_output_dir
+from foldwise.session import new_output_dir
 
 log = logging.getLogger("foldwise")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "layer") -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder under the shared checkpoint folder and
+    return the written table.
+
+    Unlike ``checkpoint()``, which runs the plan once for its action and again to write the
+    checkpoint files, this computes the plan once; the columnar files keep statistics, so
+    later reads still prune columns and skip row groups."""
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def publish(df: DataFrame, name: str, output_dir: str | None = None, partition_by: list[str] | None = None) -> DataFrame:

@@ -25,8 +25,9 @@ LEARNING_FRACTIONS = [0.2, 0.4, 0.6, 0.8, 1.0]
 
 
 def encoded_input(spark: SparkSession, data_dir: str, spec: mo.ForestSpec = SPEC) -> DataFrame:
-    """Folded rows whose numeric features are all present, with what the model reads."""
-    folded = trips.folded_layer(spark, data_dir)
+    """Folded rows whose numeric features are all present, with what the model reads,
+    written once: every fold's fit and scoring reads it."""
+    folded = trips.folded_layer(spark, data_dir, written=False)
     rows = mo.complete_rows(folded, spec.numeric).select("trip_id", "fold", spec.label, *spec.numeric, *spec.categorical)
     return materialize(rows)
 

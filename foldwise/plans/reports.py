@@ -46,6 +46,7 @@ def write_diagnostics(scored: DataFrame, by: list[str], fold: str, out: str) ->
         "per_class_report": cl.per_class_report(scored, by),
         "trivial_baseline": cl.trivial_baseline(scored, by),
         "pooled_auc": cu.auc_roc(pooled, by),
+        "pooled_auc_pr": cu.auc_pr(pooled, by),
     }
     return {name: publish(df, name, f"{out}/{name}") for name, df in tables.items()}
 
@@ -72,7 +73,7 @@ def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     folds = written["auc_roc_by_fold"].groupBy("run_id").agg(
         F.avg("auc_roc").alias("mean_fold_auc_roc"), F.stddev_samp("auc_roc").alias("std_fold_auc_roc")
     )
-    pooled_pr = cu.auc_pr(cu.curve_points(preds, ["run_id"]), ["run_id"])
+    pooled_pr = written["pooled_auc_pr"]
     return (
         written["trivial_baseline"].select("run_id", "prevalence", F.col("accuracy").alias("baseline_accuracy"))
         .join(written["pooled_auc"].select("run_id", F.col("auc_roc").alias("pooled_auc_roc")), "run_id", "left")

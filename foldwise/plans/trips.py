@@ -9,14 +9,15 @@ layout of the feed).
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.operators import folds as fo
 from foldwise.operators import prepare as pr
 from foldwise.operators import sampling as sa
-from foldwise.operators.quantiles import approx_quantiles, exact_quantile_value, exact_quantiles
+from foldwise.operators.quantiles import approx_quantiles, exact_quantiles
 from foldwise.operators.ranking import COUNT_COL, bucket_counts, time_bucket, two_pass_rank
 from foldwise.plans.layers import materialize, publish
 from foldwise.sources import trips as src
@@ -48,32 +49,59 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.stratify(pr.quality_filter(conformed_trips(spark, data_dir)))
 
 
-def pickup_counts(clean: DataFrame) -> DataFrame:
-    """Clean rows per stratum and pickup hour, checkpointed: a small table (strata x hours)
-    from which the stratum sizes, the quotas and the rank offsets of the sample all follow,
-    so the clean trips are scanned once for counting and once for drawing."""
-    return materialize(bucket_counts(clean, STRATA, time_bucket(pr.PICKUP)))
+# Most rows one rank window task may sort; hotter pickup buckets are split finer.
+MAX_ROWS_PER_BUCKET = 2_000_000
 
 
-def sizes_from_counts(counts: DataFrame, count_col: str = "n_pop") -> DataFrame:
-    return counts.groupBy(*STRATA).agg(F.sum(COUNT_COL).cast("long").alias(count_col))
+@dataclass(frozen=True)
+class PickupCounts:
+    """Clean rows per stratum and pickup-time bucket, and the bucket width in seconds."""
 
+    table: DataFrame
+    seconds: int
 
-def sampling_plan(clean: DataFrame, n: int = SAMPLE_SIZE, floor: int = SAMPLE_FLOOR, counts: DataFrame | None = None) -> DataFrame:
+    @property
+    def bucket(self) -> Column:
+        return time_bucket(pr.PICKUP, self.seconds)
+
+
+def pickup_counts(clean: DataFrame, max_rows_per_bucket: int = MAX_ROWS_PER_BUCKET) -> PickupCounts:
+    """Clean rows per stratum and pickup bucket, written once: a small table from which the
+    stratum sizes, the quotas and the rank offsets of the sample all follow, so the clean
+    trips are scanned once for counting and once for drawing.
+
+    Buckets are hours unless the busiest (stratum, hour) holds more than
+    ``max_rows_per_bucket`` rows; then the width shrinks in proportion (down to one second),
+    so no rank window task sorts more than about that many rows."""
+    hourly = materialize(bucket_counts(clean, STRATA, time_bucket(pr.PICKUP, 3600)), "pickup_counts")
+    peak = hourly.agg(F.max(COUNT_COL)).first()[0] or 0
+    if peak <= max_rows_per_bucket:
+        return PickupCounts(hourly, 3600)
+    seconds = max(1, (3600 * max_rows_per_bucket) // peak)
+    log.info("busiest stratum-hour holds %s rows; ranking in %s-second buckets", peak, seconds)
+    finer = materialize(bucket_counts(clean, STRATA, time_bucket(pr.PICKUP, seconds)), "pickup_counts")
+    return PickupCounts(finer, seconds)
+
+
+def sizes_from_counts(counts: PickupCounts, count_col: str = "n_pop") -> DataFrame:
+    return counts.table.groupBy(*STRATA).agg(F.sum(COUNT_COL).cast("long").alias(count_col))
+
+
+def sampling_plan(clean: DataFrame, n: int = SAMPLE_SIZE, floor: int = SAMPLE_FLOOR, counts: PickupCounts | None = None) -> DataFrame:
     """(stratum, n_pop, quota, step): one row per stratum."""
     sizes = sizes_from_counts(counts) if counts is not None else sa.stratum_sizes(clean, STRATA)
     return sa.allocate_quotas(sizes, "n_pop", n=n, floor=floor)
 
 
 def stratified_sample(
-    clean: DataFrame, n: int = SAMPLE_SIZE, floor: int = SAMPLE_FLOOR, start_seed: int | None = None, counts: DataFrame | None = None
+    clean: DataFrame, n: int = SAMPLE_SIZE, floor: int = SAMPLE_FLOOR, start_seed: int | None = None, counts: PickupCounts | None = None
 ) -> DataFrame:
     """Systematic sample in pickup order: exactly the quota per stratum. Every stratum starts
     at phase 0 unless ``start_seed`` is given, which draws a reproducible phase per stratum."""
     counts = counts if counts is not None else pickup_counts(clean)
     plan = sampling_plan(clean, n, floor, counts)
     start = sa.hashed_start(STRATA, start_seed) if start_seed is not None else None
-    return sa.systematic_sample(clean, plan, STRATA, SAMPLE_ORDER, start=start, counts=counts)
+    return sa.systematic_sample(clean, plan, STRATA, SAMPLE_ORDER, start=start, bucket=counts.bucket, counts=counts.table)
 
 
 def supervised_from_sample(sample: DataFrame, cap_quantile: float = TIP_CAP_QUANTILE) -> DataFrame:
@@ -82,10 +110,9 @@ def supervised_from_sample(sample: DataFrame, cap_quantile: float = TIP_CAP_QUAN
     the cap is a scalar subquery over it."""
     s = pr.impute_constants(pr.add_time_features(sample))
     s = pr.range_filter(s, "trip_duration_min", 0, 180)
-    cap = exact_quantile_value(s, "tip_amount", cap_quantile)
-    s = pr.cap_at(s, "tip_amount", cap)
+    s = pr.cap_at_quantile(s, "tip_amount", cap_quantile)
     s = s.withColumn("label", pr.ratio_label("tip_amount", "fare_amount", HIGH_TIP_RATIO))
-    return s.filter(F.col("pay_class") == "card").select(*SUPERVISED_COLUMNS)
+    return pr.supervised_population(s).select(*SUPERVISED_COLUMNS)
 
 
 def sample_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +123,11 @@ def supervised_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(supervised_from_sample(sample_layer(spark, data_dir)))
 
 
-def folded_layer(spark: SparkSession, data_dir: str, k: int = FOLDS, seed: int = FOLD_SEED) -> DataFrame:
-    supervised = supervised_layer(spark, data_dir)
-    return materialize(fo.assign_folds(supervised, STRATA, "label", k=k, seed=seed))
+def folded_layer(spark: SparkSession, data_dir: str, k: int = FOLDS, seed: int = FOLD_SEED, written: bool = True) -> DataFrame:
+    """The supervised set with stratified folds; written once unless the caller reads it a
+    single time (``written=False``)."""
+    folded = fo.assign_folds(supervised_layer(spark, data_dir), STRATA, "label", k=k, seed=seed)
+    return materialize(folded) if written else folded
 
 
 # ---------------------------------------------------------------- ingestion and cleaning
@@ -209,7 +238,8 @@ def approx_tip_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_rank_in_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of every clean trip within its stratum by pickup time, then trip id."""
     clean = clean_trips(spark, data_dir).select("stratum", pr.PICKUP, "trip_id")
-    ranked = two_pass_rank(clean, STRATA, SAMPLE_ORDER, time_bucket(pr.PICKUP), rank_col="rank")
+    counts = pickup_counts(clean)
+    ranked = two_pass_rank(clean, STRATA, SAMPLE_ORDER, counts.bucket, rank_col="rank", counts=counts.table)
     return ranked.select("stratum", "rank", "trip_id")
 
 
@@ -245,7 +275,9 @@ def draw_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = pickup_counts(clean)
     plan = sampling_plan(clean, counts=counts)
     log.info("sampling plan: %s", [tuple(r) for r in plan.orderBy("stratum").collect()])
-    sample = publish(sa.systematic_sample(clean, plan, STRATA, SAMPLE_ORDER, counts=counts), "stratified_sample")
+    sample = publish(
+        sa.systematic_sample(clean, plan, STRATA, SAMPLE_ORDER, bucket=counts.bucket, counts=counts.table), "stratified_sample"
+    )
     worst = sa.representativeness(
         sizes_from_counts(counts), sa.stratum_sizes(sample, STRATA, "n_sample"), STRATA
     ).agg(F.max("abs_err")).first()[0]

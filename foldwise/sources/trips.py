@@ -96,6 +96,29 @@ def read_layout(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def list_files(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> list[str]:
+    """Paths of the files in ``folder`` matching ``file_glob``, in name order, listed through
+    Spark's file index so that any Hadoop-compatible store works. Only paths are read."""
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder).select("path")
+    return sorted(r["path"] for r in listing.collect())
+
+
+def scan_drifting_parquet(
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", schema: T.StructType = CANONICAL_TRIP_SCHEMA
+) -> DataFrame:
+    """Monthly files whose physical schema drifts, as one conformed table.
+
+    Files are grouped by their physical schema (read from each footer); each group is scanned
+    once with its own schema and conformed, then the groups are unioned by name. One scan per
+    distinct layout keeps pushdown and pruning on every file."""
+    groups: dict[str, list[str]] = {}
+    for path in list_files(spark, folder, file_glob):
+        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    if not groups:
+        raise ValueError(f"no files match {file_glob!r} in {folder}")
+    return union_conformed([conform_schema(spark.read.parquet(*paths), schema) for paths in groups.values()])
+
+
 def layout_paths(data_dir: str, layouts: tuple[str, ...] = TRIP_LAYOUTS) -> dict[str, str]:
     return {name: f"{data_dir.rstrip('/')}/{name}.parquet" for name in layouts}
 

@@ -13,6 +13,7 @@ from foldwise.operators import prepare as pr
 from foldwise.operators import sampling as sa
 from foldwise.operators import summaries as su
 
+# Eight made-up predictions (label, score), worked by hand.
 EIGHT = [(1, 0.9), (1, 0.8), (0, 0.8), (1, 0.6), (0, 0.6), (1, 0.4), (0, 0.3), (0, 0.1)]
 
 
@@ -148,6 +149,7 @@ def test_label_rule(spark):
 def test_rule_bounds(spark):
     import datetime as dt
 
+    # Made-up trips, each sitting on one rule's boundary.
     base = dict(fare_amount=10.0, trip_distance=1.0, RatecodeID=1.0, PULocationID=4, payment_type=1)
     t0 = dt.datetime(2024, 5, 1, 12, 0)
     t1 = dt.datetime(2024, 5, 1, 12, 30)

@@ -32,3 +32,13 @@ def test_bernoulli_ignores_partitioning_and_stays_in_bounds(spark, small_dir):
     n = clean.count()
     assert abs(len(a) - 0.3 * n) <= 4 * math.sqrt(n * 0.3 * 0.7)
     assert sa.bernoulli_sample(clean, 1.0, 11, ["trip_id"]).count() == n
+
+
+def test_finer_buckets_draw_the_same_sample(spark, small_dir):
+    clean = trips.clean_trips(spark, small_dir)
+    hourly = trips.pickup_counts(clean)
+    fine = trips.pickup_counts(clean, max_rows_per_bucket=2)
+    assert hourly.seconds == 3600 and fine.seconds < 3600
+    a = sorted(r.trip_id for r in trips.stratified_sample(clean, n=300, floor=10, counts=hourly).select("trip_id").collect())
+    b = sorted(r.trip_id for r in trips.stratified_sample(clean, n=300, floor=10, counts=fine).select("trip_id").collect())
+    assert a == b
