@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.expressions import ratio_or_null, ratio_or_zero
 from foldwise.operators.ranking import running_totals, unit_interval_bucket
 from foldwise.operators.quantiles import exact_quantiles
+from foldwise.storage import materialize
 
 SCORE_BANDS = 1024
 
@@ -43,8 +44,11 @@ def cumulative_counts(counts: DataFrame, by: list[str], bands: int = SCORE_BANDS
 
 
 def curve_points(scored: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
-    """Cumulative counts with the group's class totals P and N on every row."""
-    counts = score_counts(scored, by, label, score)
+    """Cumulative counts with the group's class totals P and N on every row.
+
+    The per-score counts are written once: the running sums and the class totals both read
+    them, so the scored table is scanned (and de-duplicated) a single time."""
+    counts = materialize(score_counts(scored, by, label, score), "score_counts")
     totals = counts.groupBy(*by).agg(F.sum("n_pos").alias("P"), F.sum("n_neg").alias("N"))
     return cumulative_counts(counts, by).join(totals, on=by, how="inner")
 
@@ -198,9 +202,10 @@ def calibration_curve(scored: DataFrame, by: list[str], bins: int = 10) -> DataF
     """Equal-frequency reliability table: bin edges are the exact score quantiles at i / bins;
     a score's bin is the number of inner edges at or below it, so a score on an edge goes up.
     One row per non-empty bin: n, mean score and positive rate."""
-    counts = score_counts(scored, by)
+    counts = materialize(score_counts(scored, by), "score_counts")
     inner = [i / bins for i in range(1, bins)]
-    edges = exact_quantiles(scored.filter(F.col("score").isNotNull()), by, "score", inner).groupBy(*by).agg(
+    weighted = counts.select(*by, "score", (F.col("n_pos") + F.col("n_neg")).alias("__w"))
+    edges = exact_quantiles(weighted, by, "score", inner, weight="__w").groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("q", "value"))).alias("__e")
     )
     binned = counts.join(edges, on=by, how="inner").withColumn(
@@ -234,15 +239,25 @@ def kernel_density(
     min - cut x h to max + cut x h, with Scott's bandwidth h = std x n^(-1/5) (sample std).
     Groups with fewer than two values or no spread give no rows.
 
-    Values are first reduced to distinct values with counts, then each distinct value adds
-    its kernel to the grid points: work is distinct values x grid points, never rows x grid.
+    Values are first reduced to distinct values with counts (written once), then each
+    distinct value adds its kernel to the grid points: work is distinct values x grid
+    points, never rows x grid. The spread is the exact two-step sample variance over the
+    distinct values.
     """
     w = F.col(weight) if weight else F.lit(1)
-    distinct = values.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("__v")).agg(
-        F.sum(w).cast("long").alias("__c")
+    distinct = materialize(
+        values.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("__v")).agg(F.sum(w).cast("long").alias("__c")),
+        "value_counts",
+    )
+    first = distinct.groupBy(*by).agg(
+        F.sum("__c").alias("__n"), (F.sum(F.col("__c") * F.col("__v")) / F.sum("__c")).alias("__mean"),
+        F.min("__v").alias("__lo"), F.max("__v").alias("__hi"),
+    )
+    spread = distinct.join(first, on=by).groupBy(*by).agg(
+        F.sum(F.col("__c") * F.pow(F.col("__v") - F.col("__mean"), 2)).alias("__ss")
     )
-    stats = values.filter(F.col(value).isNotNull()).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("__n"), F.stddev_samp(value).alias("__sd"), F.min(value).alias("__lo"), F.max(value).alias("__hi")
+    stats = first.join(spread, on=by).withColumn(
+        "__sd", F.when(F.col("__n") >= 2, F.sqrt(F.col("__ss") / (F.col("__n") - 1)))
     ).filter((F.col("__n") >= 2) & (F.col("__sd") > 0))
     h = F.col("__sd") * F.pow(F.col("__n").cast("double"), -0.2)
     stats = stats.withColumn("__h", h).withColumn("__start", F.col("__lo") - cut * F.col("__h")).withColumn(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.operators.ranking import running_totals
+from foldwise.storage import materialize
 
 _LOG_OFFSET = 1100  # log2 of every finite double lies in (-1100, 1100)
 
@@ -43,11 +44,15 @@ def exact_quantiles(
     probs: list[float],
     q_col: str = "q",
     out_col: str = "value",
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group and probability: (by..., q_col, out_col). Groups without a non-null
-    value give no rows."""
+    value give no rows. With ``weight``, each input row stands for that many values (an
+    already counted table). The distinct-value counts are written once, since the running
+    sums and the group sizes both read them."""
     v = F.col(value_col)
-    counts = df.filter(v.isNotNull()).groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("__c"))
+    count = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    counts = materialize(df.filter(v.isNotNull()).groupBy(*by, value_col).agg(count.alias("__c")), "value_counts")
     ranked = running_totals(counts, by, value_col, {"__cum": "__c"}, bucket=log_band(value_col))
     sizes = counts.groupBy(*by).agg(F.sum("__c").alias("__n"))
     targets = sizes.select(

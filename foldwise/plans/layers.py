@@ -1,43 +1,5 @@
-"""Writing and reusing intermediate layers.
+"""Writing and reusing intermediate layers of the jobs (see ``foldwise.storage``)."""
 
-A layer that later steps read several times (the sample, the folded table) is written once,
-either as a published table or as a reliable checkpoint in the shared checkpoint folder, so
-its lineage is cut and a lost executor costs only a re-read, never a recomputation of the
-whole chain.
-"""
+from foldwise.storage import materialize, publish
 
-from __future__ import annotations
-
-import logging
-
-from pyspark.sql import DataFrame
-
-from foldwise.session import new_output_dir
-
-log = logging.getLogger("foldwise")
-
-
-def materialize(df: DataFrame, name: str = "layer") -> DataFrame:
-    """Write ``df`` once as Parquet in a new folder under the shared checkpoint folder and
-    return the written table.
-
-    Unlike ``checkpoint()``, which runs the plan once for its action and again to write the
-    checkpoint files, this computes the plan once; the columnar files keep statistics, so
-    later reads still prune columns and skip row groups."""
-    spark = df.sparkSession
-    path = new_output_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
-def publish(df: DataFrame, name: str, output_dir: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to ``output_dir`` (a new folder under the checkpoint folder by
-    default) and return the written table."""
-    spark = df.sparkSession
-    path = output_dir or new_output_dir(spark, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    log.info("wrote %s to %s", name, path)
-    return spark.read.parquet(path)
+__all__ = ["materialize", "publish"]

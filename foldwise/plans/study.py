@@ -15,6 +15,7 @@ from foldwise.operators import curves as cu
 from foldwise.operators import summaries as su
 from foldwise.operators.quantiles import approx_quantiles
 from foldwise.sources import study as st
+from foldwise.storage import materialize
 
 RUN = ["run_id"]
 RUN_FOLD = ["run_id", "fold"]
@@ -26,6 +27,11 @@ def _preds(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.predictions(spark, data_dir).select("pred_id", "run_id", "fold", "label", "score", "prediction")
 
 
+def _preds_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """De-duplicated predictions written once, for jobs that read them from several branches."""
+    return materialize(_preds(spark, data_dir), "distinct_predictions")
+
+
 # ---------------------------------------------------------------- hard-prediction metrics
 
 
@@ -117,7 +123,7 @@ def gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_vs_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC-ROC over each run's pooled predictions against the mean of its per-fold AUCs."""
-    preds = _preds(spark, data_dir)
+    preds = _preds_once(spark, data_dir)
     pooled = cu.auc_roc(cu.curve_points(preds, RUN), RUN).select("run_id", F.col("auc_roc").alias("pooled_auc"))
     per_fold = cu.auc_roc(cu.curve_points(preds, RUN_FOLD), RUN_FOLD).groupBy("run_id").agg(
         F.avg("auc_roc").alias("mean_fold_auc")
@@ -140,7 +146,10 @@ def approx_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_metrics_from_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold test metric table of each run, rebuilt from its stored predictions."""
-    preds = _preds(spark, data_dir)
+    return _fold_metrics(_preds_once(spark, data_dir))
+
+
+def _fold_metrics(preds: DataFrame) -> DataFrame:
     pts = cu.curve_points(preds, RUN_FOLD)
     hard = cl.binary_metrics(preds, RUN_FOLD).select(
         *RUN_FOLD, "f1", "mcc", "balanced_accuracy", "precision", "recall", "accuracy"
@@ -156,9 +165,9 @@ def fold_metrics_from_predictions(spark: SparkSession, data_dir: str) -> DataFra
 
 def compare_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and gain over the majority baseline of each run's fold metrics."""
-    metrics = fold_metrics_from_predictions(spark, data_dir)
-    long = su.to_long(metrics, RUN_FOLD, st.TEST_METRICS)
-    return su.compare_to_baseline(long, cl.trivial_baseline(_preds(spark, data_dir), RUN), RUN)
+    preds = _preds_once(spark, data_dir)
+    long = su.to_long(_fold_metrics(preds), RUN_FOLD, st.TEST_METRICS)
+    return su.compare_to_baseline(long, cl.trivial_baseline(preds, RUN), RUN)
 
 
 def prediction_fold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +288,7 @@ def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift per run and score decile: the decile's positive rate over the run's prevalence.
     Deciles are the equal-frequency score bins of the reliability table, decile 1 holding the
     highest scores."""
-    preds = _preds(spark, data_dir)
+    preds = _preds_once(spark, data_dir)
     bins = cu.calibration_curve(preds, RUN, 10)
     prevalence = preds.filter(F.col("score").isNotNull()).groupBy("run_id").agg(F.avg(F.col("label").cast("double")).alias("__prev"))
     return bins.join(prevalence, on="run_id").select(
