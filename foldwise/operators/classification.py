@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.expressions import f1_score, matthews, ratio_or_zero
 from foldwise.operators.prepare import decode_values
+from foldwise.storage import materialize
 
 
 def confusion_counts(scored: DataFrame, by: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -116,8 +117,8 @@ def threshold_sweep(
     i in start..stop, predicting positive when score >= t.
 
     One scan: each distinct score is assigned the highest threshold index it reaches, counts
-    are summed per index, and a running sum over the (bounded) threshold grid gives the
-    counts at or above each threshold.
+    are summed per index (a table of groups x thresholds, written once), and a running sum
+    over the bounded threshold grid gives the counts at or above each threshold.
     """
     s = F.col(score)
     scores = scored.filter(s.isNotNull()).groupBy(*by, score).agg(
@@ -130,7 +131,10 @@ def threshold_sweep(
         .otherwise(guess)
     )
     idx = F.least(F.greatest(reached, F.lit(start - 1)), F.lit(stop)).cast("int")
-    per_index = scores.groupBy(*by, idx.alias("__i")).agg(F.sum("__pos").alias("__pos"), F.sum("__neg").alias("__neg"))
+    per_index = materialize(
+        scores.groupBy(*by, idx.alias("__i")).agg(F.sum("__pos").alias("__pos"), F.sum("__neg").alias("__neg")),
+        "threshold_counts",
+    )
     totals = per_index.groupBy(*by).agg(F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N"))
     grid = totals.select(*by, "__P", "__N", F.explode(F.sequence(F.lit(start), F.lit(stop))).alias("__i"))
     above = Window.partitionBy(*by).orderBy(F.col("__i").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.expressions import ratio_or_null, t_critical_975
 from foldwise.operators.quantiles import exact_quantiles, log_band
 from foldwise.operators.ranking import two_pass_rank, unit_interval_bucket
+from foldwise.storage import materialize
 
 
 def to_long(df: DataFrame, ids: list[str], metrics: list[str], name: str = "metric", value: str = "value") -> DataFrame:
@@ -44,22 +45,28 @@ def metric_summary(long: DataFrame, by: list[str], value: str = "value") -> Data
 
 def box_summary(long: DataFrame, by: list[str], value: str = "value", whisker: float = 1.5) -> DataFrame:
     """Quartiles (linear interpolation), whiskers at the furthest values within
-    ``whisker`` x IQR of the quartiles, and the count of values beyond them."""
-    vals = long.filter(F.col(value).isNotNull())
-    q = exact_quantiles(vals, by, value, [0.25, 0.5, 0.75])
+    ``whisker`` x IQR of the quartiles, and the count of values beyond them.
+
+    Everything is computed from distinct values with counts (written once), so the input is
+    scanned a single time."""
+    counts = materialize(
+        long.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__c")),
+        "value_counts",
+    )
+    q = exact_quantiles(counts, by, "__v", [0.25, 0.5, 0.75], weight="__c")
     quart = q.groupBy(*by).pivot("q", [0.25, 0.5, 0.75]).agg(F.first("value")).select(
         *by, F.col("`0.25`").alias("q1"), F.col("`0.5`").alias("median"), F.col("`0.75`").alias("q3")
     )
     iqr = F.col("q3") - F.col("q1")
-    fenced = vals.join(quart, on=by, how="inner").withColumn("__lo", F.col("q1") - whisker * iqr).withColumn(
+    fenced = counts.join(quart, on=by, how="inner").withColumn("__lo", F.col("q1") - whisker * iqr).withColumn(
         "__hi", F.col("q3") + whisker * iqr
     )
-    v = F.col(value)
+    v, c = F.col("__v"), F.col("__c")
     return fenced.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
+        F.sum(c).cast("long").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("__lo"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("__hi"), v)).alias("whisker_high"),
-        F.count_if((v < F.col("__lo")) | (v > F.col("__hi"))).alias("n_outliers"),
+        F.sum(F.when((v < F.col("__lo")) | (v > F.col("__hi")), c).otherwise(0)).cast("long").alias("n_outliers"),
     )
 
 
@@ -98,7 +105,7 @@ def run_leaderboard(metrics: DataFrame, runs: DataFrame) -> DataFrame:
         F.avg("auc_roc").alias("mean_auc_roc"),
         F.avg(F.col("auc_roc_train") - F.col("auc_roc")).alias("mean_gap"),
     ).filter(F.col("mean_auc_pr").isNotNull())
-    ranked = rank_desc_unit(per_run, "mean_auc_pr", "run_id")
+    ranked = rank_desc_unit(materialize(per_run, "run_means"), "mean_auc_pr", "run_id")
     settings = runs.select("run_id", "model_kind", "num_trees", "max_depth", "k_folds")
     return ranked.join(settings, on="run_id", how="left").select(
         "run_id", "rank", "model_kind", "num_trees", "max_depth", "k_folds", "n_folds", "mean_auc_pr", "mean_auc_roc", "mean_gap"
@@ -108,7 +115,7 @@ def run_leaderboard(metrics: DataFrame, runs: DataFrame) -> DataFrame:
 def most_stable_runs(summary: DataFrame, runs: DataFrame) -> DataFrame:
     """Runs with at least two folds ranked by CV% of AUC-PR ascending, then higher mean, then
     run id."""
-    ok = summary.filter((F.col("n") >= 2) & F.col("cv_pct").isNotNull())
+    ok = materialize(summary.filter((F.col("n") >= 2) & F.col("cv_pct").isNotNull()), "run_spread")
     ranked = two_pass_rank(
         ok, [], [F.col("cv_pct").asc(), F.col("mean").desc(), F.col("run_id").asc()], log_band("cv_pct", 16), "rank"
     )

@@ -257,7 +257,7 @@ def trip_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cochran_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cochran's minimum sample (95%, +-1%, p = 0.5) for all clean trips and per stratum."""
-    sizes = sa.stratum_sizes(clean_trips(spark, data_dir), STRATA)
+    sizes = materialize(sa.stratum_sizes(clean_trips(spark, data_dir), STRATA), "stratum_sizes")
     total = sizes.agg(F.lit("all").alias("stratum"), F.coalesce(F.sum("n_pop"), F.lit(0)).cast("long").alias("n_pop"))
     both = total.unionByName(sizes)
     return both.select("stratum", "n_pop", sa.cochran_sample_size("n_pop").alias("n_min"))
