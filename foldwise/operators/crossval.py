@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ def read_committed(spark: SparkSession, output_dir: str, part: str) -> DataFrame
 
 def split_metrics(scored: DataFrame, split: str = "split") -> DataFrame:
     """Per split: rows, AUC-ROC, AUC-PR and the hard-prediction metrics, in one plan."""
-    pts = cu.curve_points(scored, [split])
+    pts = cu.curve_points(scored, [split], write_counts=False)
     return (
         cu.auc_roc(pts, [split]).select(split, "auc_roc")
         .join(cu.auc_pr(pts, [split]), split, "left")
@@ -133,15 +134,26 @@ def cross_validate(
     spec: ForestSpec = ForestSpec(),
     folds: list[int] | None = None,
     key: str = "trip_id",
+    parallelism: int = 5,
 ) -> DataFrame:
     """Fit and score every fold not yet complete in ``output_dir`` and return the fold
-    metrics table. ``encoded`` must carry ``fold`` and should be materialized."""
+    metrics table. ``encoded`` must carry ``fold`` and should be materialized.
+
+    Up to ``parallelism`` folds are fitted at once, each as its own Spark jobs (like MLlib's
+    ``CrossValidator(parallelism=...)``); every fit still sees a fixed partitioning and row
+    order, so the results do not depend on it. Each fold's ``seconds`` is its own wall time."""
     wanted = list(range(k)) if folds is None else folds
     done = completed_folds(spark, output_dir)
+    todo = [f for f in wanted if f not in done]
     for f in wanted:
         if f in done:
             log.info("fold %s already complete, kept", f)
-            continue
-        run_fold(spark, encoded, f, spec, output_dir, key)
+    if parallelism > 1 and len(todo) > 1:
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(todo))) as pool:
+            for future in [pool.submit(run_fold, spark, encoded, f, spec, output_dir, key) for f in todo]:
+                future.result()
+    else:
+        for f in todo:
+            run_fold(spark, encoded, f, spec, output_dir, key)
     metrics = read_committed(spark, output_dir, "metrics")
     return metrics.select(*METRIC_COLUMNS)

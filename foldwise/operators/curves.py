@@ -43,12 +43,17 @@ def cumulative_counts(counts: DataFrame, by: list[str], bands: int = SCORE_BANDS
     )
 
 
-def curve_points(scored: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
+def curve_points(
+    scored: DataFrame, by: list[str], label: str = "label", score: str = "score", write_counts: bool = True
+) -> DataFrame:
     """Cumulative counts with the group's class totals P and N on every row.
 
     The per-score counts are written once: the running sums and the class totals both read
-    them, so the scored table is scanned (and de-duplicated) a single time."""
-    counts = materialize(score_counts(scored, by, label, score), "score_counts")
+    them, so the scored table is scanned (and de-duplicated) a single time. A caller whose
+    input is already cached may skip the write (``write_counts=False``)."""
+    counts = score_counts(scored, by, label, score)
+    if write_counts:
+        counts = materialize(counts, "score_counts")
     totals = counts.groupBy(*by).agg(F.sum("n_pos").alias("P"), F.sum("n_neg").alias("N"))
     return cumulative_counts(counts, by).join(totals, on=by, how="inner")
 

@@ -6,6 +6,7 @@ All of them start from the folded supervised table (stratified folds, k = 5, see
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,16 +85,23 @@ def learning_curve(spark: SparkSession, data_dir: str, fractions: list[float] =
     return learning_curve_from(encoded_input(spark, data_dir), fractions, seed)
 
 
-def learning_curve_from(encoded: DataFrame, fractions: list[float] = LEARNING_FRACTIONS, seed: int = 42) -> DataFrame:
-    """Learning curve over a materialized encoded table carrying ``fold``."""
+def learning_curve_from(
+    encoded: DataFrame, fractions: list[float] = LEARNING_FRACTIONS, seed: int = 42, parallelism: int = 5
+) -> DataFrame:
+    """Learning curve over a materialized encoded table carrying ``fold``: one independent fit
+    per fraction, up to ``parallelism`` of them at once."""
     spark = encoded.sparkSession
     train = encoded.filter(F.col("fold") != HELD_OUT)
     test = encoded.filter(F.col("fold") == HELD_OUT)
-    rows = []
-    for fraction in fractions:
-        drawn = materialize(bernoulli_sample(train, fraction, seed, ["trip_id"]))
+
+    def point(fraction: float) -> tuple:
+        drawn = materialize(bernoulli_sample(train, fraction, seed, ["trip_id"]), "learning_sample")
         model = mo.fit_forest(drawn, SPEC)
-        rows.append(
-            (float(fraction), int(drawn.count()), cv.auc_of(mo.score_rows(model, drawn, SPEC)), cv.auc_of(mo.score_rows(model, test, SPEC)))
+        return (
+            float(fraction), int(drawn.count()),
+            cv.auc_of(mo.score_rows(model, drawn, SPEC)), cv.auc_of(mo.score_rows(model, test, SPEC)),
         )
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(fractions)))) as pool:
+        rows = list(pool.map(point, fractions))
     return spark.createDataFrame(rows, "fraction double, n_train bigint, auc_train double, auc_test double")
