@@ -86,7 +86,11 @@ def learning_curve(spark: SparkSession, data_dir: str, fractions: list[float] =
 
 
 def learning_curve_from(
-    encoded: DataFrame, fractions: list[float] = LEARNING_FRACTIONS, seed: int = 42, parallelism: int = 5
+    encoded: DataFrame,
+    fractions: list[float] = LEARNING_FRACTIONS,
+    seed: int = 42,
+    parallelism: int = 5,
+    spec: mo.ForestSpec = SPEC,
 ) -> DataFrame:
     """Learning curve over a materialized encoded table carrying ``fold``: one independent fit
     per fraction, up to ``parallelism`` of them at once."""
@@ -96,10 +100,10 @@ def learning_curve_from(
 
     def point(fraction: float) -> tuple:
         drawn = materialize(bernoulli_sample(train, fraction, seed, ["trip_id"]), "learning_sample")
-        model = mo.fit_forest(drawn, SPEC)
+        model = mo.fit_forest(drawn, spec)
         return (
             float(fraction), int(drawn.count()),
-            cv.auc_of(mo.score_rows(model, drawn, SPEC)), cv.auc_of(mo.score_rows(model, test, SPEC)),
+            cv.auc_of(mo.score_rows(model, drawn, spec)), cv.auc_of(mo.score_rows(model, test, spec)),
         )
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(fractions)))) as pool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators import crossval as cv
 from foldwise.operators import modeling as mo
-from foldwise.plans import modeling
+from foldwise.plans import modeling, trips
 
 SMALL = mo.ForestSpec(num_trees=5, max_depth=4)
 
@@ -72,3 +72,26 @@ def test_resume_finishes_only_missing_folds(spark, encoded):
     assert preds.filter(F.col("score") == 0.5).filter(F.col("fold") == 2).count() < encoded.filter(F.col("fold") == 2).count()
     sizes = {r.fold: r.n for r in encoded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert all(rows[f].n_test == sizes[f] and rows[f].n_train == encoded.count() - sizes[f] for f in rows)
+
+
+def test_learning_curve_sizes(spark, encoded):
+    curve = {r.fraction: r for r in modeling.learning_curve_from(encoded, [0.2, 1.0], spec=SMALL).collect()}
+    n = encoded.filter(F.col("fold") != 0).count()
+    assert curve[1.0].n_train == n
+    assert abs(curve[0.2].n_train - 0.2 * n) <= 4 * (n * 0.2 * 0.8) ** 0.5
+    assert all(0 <= r.auc_test <= 1 and 0 <= r.auc_train <= 1 for r in curve.values())
+
+
+def test_encoded_rows_match_brute_force(spark, small_dir):
+    enc = {r.trip_id: r for r in modeling.encode_trip_features(spark, small_dir).collect()}
+    folded = trips.folded_layer(spark, small_dir).collect()
+    train = [r for r in folded if r.fold != 0]
+    seen = {c: sorted({getattr(r, c) for r in train}) for c in mo.TRIP_CATEGORICAL_FEATURES}
+    complete = [r for r in folded if all(getattr(r, c) is not None and getattr(r, c) == getattr(r, c) for c in mo.TRIP_NUMERIC_FEATURES)]
+    assert len(enc) == len({r.trip_id for r in complete})
+    for r in complete[:200]:
+        e = enc[r.trip_id]
+        for c in mo.TRIP_CATEGORICAL_FEATURES:
+            for v in seen[c]:
+                assert getattr(e, f"{c}_{v}") == (1.0 if getattr(r, c) == v else 0.0)
+        assert e.trip_distance == float(r.trip_distance) and e.pickup_hour == float(r.pickup_hour)

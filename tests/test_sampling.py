@@ -42,3 +42,12 @@ def test_finer_buckets_draw_the_same_sample(spark, small_dir):
     a = sorted(r.trip_id for r in trips.stratified_sample(clean, n=300, floor=10, counts=hourly).select("trip_id").collect())
     b = sorted(r.trip_id for r in trips.stratified_sample(clean, n=300, floor=10, counts=fine).select("trip_id").collect())
     assert a == b
+
+
+def test_approx_tip_quantile_within_rank_error(spark, mid_dir):
+    got = trips.approx_tip_quantile(spark, mid_dir).first().value
+    tips = [r.tip_amount for r in trips.clean_trips(spark, mid_dir).select("tip_amount").collect() if r.tip_amount is not None]
+    n = len(tips)
+    assert got in set(tips)
+    assert sum(1 for t in tips if t < got) <= (0.99 + 0.001) * n
+    assert sum(1 for t in tips if t <= got) >= (0.99 - 0.001) * n
