@@ -137,6 +137,8 @@ def threshold_sweep(
     )
     totals = per_index.groupBy(*by).agg(F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N"))
     grid = totals.select(*by, "__P", "__N", F.explode(F.sequence(F.lit(start), F.lit(stop))).alias("__i"))
+    # grid x per_index joins on the threshold index as well, so it is an equi-join even for a
+    # whole-table group.
     above = Window.partitionBy(*by).orderBy(F.col("__i").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     swept = (
         grid.join(per_index, on=by + ["__i"], how="left")

@@ -77,8 +77,8 @@ def split_metrics(scored: DataFrame, split: str = "split") -> DataFrame:
 
 
 def auc_of(scored: DataFrame) -> float | None:
-    pts = cu.curve_points(scored.withColumn("__g", F.lit(0)), ["__g"])
-    row = cu.auc_roc(pts, ["__g"]).first()
+    """Exact AUC-ROC of a whole scored table (None without both classes)."""
+    row = cu.auc_roc(cu.curve_points(scored, []), []).first()
     return None if row is None else row["auc_roc"]
 
 

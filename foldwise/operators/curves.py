@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.expressions import ratio_or_null, ratio_or_zero
 from foldwise.operators.ranking import running_totals, unit_interval_bucket
 from foldwise.operators.quantiles import exact_quantiles
+from foldwise.operators.tables import attach
 from foldwise.storage import materialize
 
 SCORE_BANDS = 1024
@@ -55,7 +56,7 @@ def curve_points(
     if write_counts:
         counts = materialize(counts, "score_counts")
     totals = counts.groupBy(*by).agg(F.sum("n_pos").alias("P"), F.sum("n_neg").alias("N"))
-    return cumulative_counts(counts, by).join(totals, on=by, how="inner")
+    return attach(cumulative_counts(counts, by), totals, by, ["P", "N"])
 
 
 def roc_curve(points: DataFrame, by: list[str]) -> DataFrame:
@@ -135,7 +136,7 @@ def binned_auc_roc(points: DataFrame, by: list[str], max_bins: int = 1000) -> Da
     )
     distinct = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("__D"))
     grouping = F.when(F.floor(F.col("__D") / max_bins) < 2, F.lit(1)).otherwise(F.floor(F.col("__D") / max_bins))
-    chunked = ranked.join(distinct, on=by).withColumn("__chunk", F.ceil(F.col("__rank") / grouping))
+    chunked = attach(ranked, distinct, by, ["__D"]).withColumn("__chunk", F.ceil(F.col("__rank") / grouping))
     chunks = chunked.groupBy(*by, "__chunk").agg(
         F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"),
         F.max("cum_tp").alias("cum_tp"), F.max("cum_fp").alias("cum_fp"),
@@ -195,7 +196,7 @@ def mean_roc_band(points: DataFrame, by: list[str], fold: str = "fold", n_points
     aucs = auc_roc(points, keys).filter(F.col("auc_roc").isNotNull()).groupBy(*by).agg(
         F.avg("auc_roc").alias("mean_auc"), F.stddev_pop("auc_roc").alias("std_auc")
     )
-    return band.join(aucs, on=by, how="inner").select(
+    return attach(band, aucs, by, ["mean_auc", "std_auc"]).select(
         *by, "j", (F.col("j") / float(n_points - 1)).alias("fpr"), "mean_tpr", "std_tpr",
         F.greatest(F.col("mean_tpr") - F.col("std_tpr"), F.lit(0.0)).alias("lower"),
         F.least(F.col("mean_tpr") + F.col("std_tpr"), F.lit(1.0)).alias("upper"),
@@ -213,7 +214,7 @@ def calibration_curve(scored: DataFrame, by: list[str], bins: int = 10) -> DataF
     edges = exact_quantiles(weighted, by, "score", inner, weight="__w").groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("q", "value"))).alias("__e")
     )
-    binned = counts.join(edges, on=by, how="inner").withColumn(
+    binned = attach(counts, edges, by, ["__e"]).withColumn(
         "bin", F.size(F.filter("__e", lambda e: e["value"] <= F.col("score"))).cast("int")
     )
     n = F.col("n_pos") + F.col("n_neg")
@@ -258,10 +259,10 @@ def kernel_density(
         F.sum("__c").alias("__n"), (F.sum(F.col("__c") * F.col("__v")) / F.sum("__c")).alias("__mean"),
         F.min("__v").alias("__lo"), F.max("__v").alias("__hi"),
     )
-    spread = distinct.join(first, on=by).groupBy(*by).agg(
+    spread = attach(distinct, first, by, ["__mean"]).groupBy(*by).agg(
         F.sum(F.col("__c") * F.pow(F.col("__v") - F.col("__mean"), 2)).alias("__ss")
     )
-    stats = first.join(spread, on=by).withColumn(
+    stats = attach(first, spread, by, ["__ss"]).withColumn(
         "__sd", F.when(F.col("__n") >= 2, F.sqrt(F.col("__ss") / (F.col("__n") - 1)))
     ).filter((F.col("__n") >= 2) & (F.col("__sd") > 0))
     h = F.col("__sd") * F.pow(F.col("__n").cast("double"), -0.2)
@@ -270,7 +271,8 @@ def kernel_density(
     )
     x = F.col("__start") + F.col("j") * F.col("__width") / float(n_points - 1)
     kern = F.col("__c") * F.exp(-F.pow(x - F.col("__v"), 2) / (2.0 * F.col("__h") * F.col("__h")))
-    contrib = distinct.join(stats, on=by, how="inner").select(
+    stat_cols = ["__n", "__h", "__start", "__width"]
+    contrib = attach(distinct, stats, by, stat_cols).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))).alias("j")
     ).select(*by, "j", x.alias("x"), kern.alias("__k"), "__n", "__h")
     norm = F.col("__n") * F.col("__h") * math.sqrt(2.0 * math.pi)

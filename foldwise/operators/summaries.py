@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.expressions import ratio_or_null, t_critical_975
 from foldwise.operators.quantiles import exact_quantiles, log_band
 from foldwise.operators.ranking import two_pass_rank, unit_interval_bucket
+from foldwise.operators.tables import attach
 from foldwise.storage import materialize
 
 
@@ -58,7 +59,7 @@ def box_summary(long: DataFrame, by: list[str], value: str = "value", whisker: f
         *by, F.col("`0.25`").alias("q1"), F.col("`0.5`").alias("median"), F.col("`0.75`").alias("q3")
     )
     iqr = F.col("q3") - F.col("q1")
-    fenced = counts.join(quart, on=by, how="inner").withColumn("__lo", F.col("q1") - whisker * iqr).withColumn(
+    fenced = attach(counts, quart, by, ["q1", "median", "q3"]).withColumn("__lo", F.col("q1") - whisker * iqr).withColumn(
         "__hi", F.col("q3") + whisker * iqr
     )
     v, c = F.col("__v"), F.col("__c")
@@ -171,7 +172,7 @@ def compare_to_baseline(fold_metrics_long: DataFrame, baseline: DataFrame, by: l
     ref = F.when(F.col("metric") == "auc_roc", F.col("auc_roc")).when(F.col("metric") == "auc_pr", F.col("auc_pr")).when(
         F.col("metric") == "accuracy", F.col("accuracy")
     )
-    return agg.join(base, on=by, how="left").select(
+    return attach(agg, base, by, ["auc_roc", "auc_pr", "accuracy"], how="left").select(
         *by, "metric", "mean", "std", (100.0 * ratio_or_null(F.col("std"), F.col("mean"))).alias("cv_pct"),
         (F.col("mean") - ref).alias("gain"),
     )

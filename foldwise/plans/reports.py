@@ -14,6 +14,7 @@ from foldwise.operators import curves as cu
 from foldwise.operators import folds as fo
 from foldwise.operators import sampling as sa
 from foldwise.operators import summaries as su
+from foldwise.operators.tables import attach
 from foldwise.plans import modeling, trips
 from foldwise.plans.layers import materialize, publish
 from foldwise.session import new_output_dir
@@ -114,21 +115,20 @@ def tip_study_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | N
         mo.complete_rows(folded, spec.numeric).select("trip_id", "fold", spec.label, *spec.numeric, *spec.categorical)
     )
     metrics = cv.cross_validate(spark, encoded, f"{out}/cross_validation", k=trips.FOLDS, spec=spec)
-    preds = materialize(cv.read_committed(spark, f"{out}/cross_validation", "predictions").withColumn("study", F.lit("tip")))
-    write_diagnostics(preds, ["study"], "fold", f"{out}/diagnostics")
+    preds = materialize(cv.read_committed(spark, f"{out}/cross_validation", "predictions"), "study_predictions")
+    write_diagnostics(preds, [], "fold", f"{out}/diagnostics")
     importances = cv.read_committed(spark, f"{out}/cross_validation", "importances")
-    stability = su.importance_stability(importances.withColumn("study", F.lit("tip")), ["study"])
-    publish(su.top_features(stability, 12, ["study"]), "top_features", f"{out}/top_features")
+    publish(su.top_features(su.importance_stability(importances, []), 12, []), "top_features", f"{out}/top_features")
     publish(modeling.learning_curve_from(encoded), "learning_curve", f"{out}/learning_curve")
-    long = su.to_long(metrics.withColumn("study", F.lit("tip")), ["study", "fold"], st.TEST_METRICS)
-    summary = su.metric_summary(long, ["study", "metric"])
-    baseline = cl.trivial_baseline(preds, ["study"])
+    summary = su.metric_summary(su.to_long(metrics, ["fold"], st.TEST_METRICS), ["metric"])
+    baseline = cl.trivial_baseline(preds, []).select(
+        F.col("auc_roc").alias("b_auc_roc"), F.col("auc_pr").alias("b_auc_pr"), F.col("accuracy").alias("b_accuracy")
+    )
     ref = (
         F.when(F.col("metric") == "auc_roc", F.col("b_auc_roc"))
         .when(F.col("metric") == "auc_pr", F.col("b_auc_pr"))
         .when(F.col("metric") == "accuracy", F.col("b_accuracy"))
     )
-    return summary.join(
-        baseline.select("study", F.col("auc_roc").alias("b_auc_roc"), F.col("auc_pr").alias("b_auc_pr"), F.col("accuracy").alias("b_accuracy")),
-        "study",
-    ).select("metric", "n", "mean", "std", "cv_pct", "ci_low", "ci_high", ref.alias("baseline"), (F.col("mean") - ref).alias("gain"))
+    return attach(summary, baseline, [], ["b_auc_roc", "b_auc_pr", "b_accuracy"], how="left").select(
+        "metric", "n", "mean", "std", "cv_pct", "ci_low", "ci_high", ref.alias("baseline"), (F.col("mean") - ref).alias("gain")
+    )

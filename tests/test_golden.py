@@ -177,3 +177,14 @@ def test_rule_bounds(spark):
 def test_duration_is_wall_clock(spark):
     df = spark.sql("select timestamp_ntz'2024-03-10 01:50:00' tpep_pickup_datetime, timestamp_ntz'2024-03-10 03:10:00' tpep_dropoff_datetime")
     assert df.select(pr.duration_minutes().alias("d")).first().d == 80.0
+
+
+def test_whole_table_groups(eight):
+    pts = cu.curve_points(eight, [])
+    assert cu.auc_roc(pts, []).first().auc_roc == pytest.approx(0.75)
+    assert cu.auc_pr(pts, []).first().auc_pr == pytest.approx(0.775)
+    rows = cu.calibration_curve(eight, [], bins=2).orderBy("bin").collect()
+    assert [r.n for r in rows] == [3, 5]
+    band = cu.mean_roc_band(cu.curve_points(eight, ["fold"]), [], "fold", 5).orderBy("j").collect()
+    assert [r.mean_tpr for r in band] == pytest.approx([0, 0.5, 1, 1, 1])
+    assert cl.threshold_sweep(eight, []).count() == 37

@@ -33,3 +33,13 @@ def test_evaluation_has_no_python_udf(spark, small_dir):
     for job in (study.auc_roc_by_fold, study.mean_roc_band, study.calibration_curve, study.threshold_sweep, study.score_density_by_label):
         text = plan_text(job(spark, small_dir))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_no_cross_joins_in_evaluation(spark, small_dir):
+    from foldwise.plans import reports
+
+    jobs = (study.auc_roc_by_fold, study.mean_roc_band, study.calibration_curve, study.score_density_by_label,
+            study.metric_box_summary, study.compare_to_baseline, study.binned_auc_roc, trips.sample_mirrors_population)
+    for job in jobs:
+        text = plan_text(job(spark, small_dir))
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text, job.__name__
