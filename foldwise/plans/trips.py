@@ -172,14 +172,15 @@ def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the quality rules, add the stratum columns, report retention and write the
-    clean trip table."""
-    report = retention_report(spark, data_dir).first()
-    log.info(
-        "raw rows %s, clean rows %s, discarded %s%%",
-        report["raw_rows"], report["clean_rows"], report["discarded_pct"],
-    )
-    return publish(clean_trips(spark, data_dir), "clean_trips")
+    """Apply the quality rules, add the stratum columns, write the clean trip table and report
+    retention. The raw rows are counted without reading any column and the clean rows from
+    the written table, so the layouts are read in full only once."""
+    clean = publish(clean_trips(spark, data_dir), "clean_trips")
+    raw_rows = sum(spark.read.parquet(p).count() for p in src.layout_paths(data_dir).values())
+    clean_rows = clean.count()
+    discarded = None if raw_rows == 0 else 100.0 * (raw_rows - clean_rows) / raw_rows
+    log.info("raw rows %s, clean rows %s, discarded %s%%", raw_rows, clean_rows, discarded)
+    return clean
 
 
 def trip_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,11 +318,11 @@ def bernoulli_trip_sample(spark: SparkSession, data_dir: str, fraction: float =
 
 
 def build_supervised_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling table: report its rows and prevalence, and write it."""
-    supervised = supervised_layer(spark, data_dir)
+    """The modelling table: write it and report its rows and prevalence."""
+    supervised = publish(supervised_from_sample(sample_layer(spark, data_dir)), "supervised_trips")
     stats = supervised.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("prevalence")).first()
     log.info("supervised rows %s, prevalence of label 1 %s", stats["n"], stats["prevalence"])
-    return publish(supervised, "supervised_trips")
+    return supervised
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,16 +12,24 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.operators import prepare as pr
 from foldwise.sources import trips as src
 from foldwise.streaming.snapshots import latest_snapshot, start_snapshots
 
 
-def layout_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+def layout_stream(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str = "*.parquet",
+    files_per_batch: int | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
     """Rows of the Parquet files arriving in ``folder`` (names matching ``file_glob``), read
-    with the physical schema of the files already there."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    with ``schema`` (the layout's physical schema), or with the schema of the files already
+    there when none is given."""
+    schema = schema or spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
