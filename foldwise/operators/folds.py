@@ -40,7 +40,7 @@ def assign_folds(
         raise ValueError("k must be at least 2")
     hashed = df.withColumn("__h", content_hash(hash_cols, seed))
     ranked = two_pass_rank(hashed, strata + [label], ["__h"] + tiebreak, hash_bucket("__h", bucket_bits), rank_col="__r")
-    return ranked.withColumn(fold_col, (F.col("__r") % k).cast("int")).drop("__h", "__r")
+    return ranked.select(*df.columns, (F.col("__r") % k).cast("int").alias(fold_col))
 
 
 def fold_split(df: DataFrame, fold: int, fold_col: str = "fold") -> tuple[DataFrame, DataFrame]:

@@ -70,10 +70,8 @@ def two_pass_rank(
     within = keyed.withColumn(
         "__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*_sort_keys(order_by)))
     )
-    return (
-        within.join(offsets, on=keys, how="inner")
-        .withColumn(rank_col, (F.col(_OFFSET) + F.col("__rn")).cast("long"))
-        .drop(_BUCKET, _OFFSET, "__rn")
+    return within.join(offsets, on=keys, how="inner").select(
+        *df.columns, (F.col(_OFFSET) + F.col("__rn")).cast("long").alias(rank_col)
     )
 
 
@@ -109,9 +107,7 @@ def running_totals(
     upto = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = keyed.select("*", *[F.sum(src).over(upto).alias(f"__w_{out}") for out, src in values.items()])
     joined = within.join(offsets, on=keys, how="inner")
-    for out in values:
-        joined = joined.withColumn(out, F.col(f"__o_{out}") + F.col(f"__w_{out}"))
-    return joined.drop(_BUCKET, *[f"__o_{o}" for o in values], *[f"__w_{o}" for o in values])
+    return joined.select(*df.columns, *[(F.col(f"__o_{out}") + F.col(f"__w_{out}")).alias(out) for out in values])
 
 
 def unit_interval_bucket(col: str | Column, buckets: int = 1024) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,6 +70,7 @@ def systematic_sample(
     start: Column | None = None,
     bucket: Column | None = None,
     counts: DataFrame | None = None,
+    flag_col: str | None = None,
 ) -> DataFrame:
     """Keep exactly ``quota`` rows per stratum: in ``order_by`` order, the ranks
     start + 1 + j * step for j < quota.
@@ -77,7 +79,8 @@ def systematic_sample(
     (default 0); it must lie in [0, step). Ranks come from the two-pass rank, split by an
     hourly time bucket of the first ordering column, so no task holds a whole stratum.
     ``counts`` are the rows per stratum and bucket when already computed (``bucket_counts``
-    with the same bucket).
+    with the same bucket). With ``flag_col`` every row is kept and the column says whether it
+    is drawn, so population and sample can be summarised in the same pass.
     """
     bucket = bucket if bucket is not None else time_bucket(order_by[0])
     ranked = two_pass_rank(df, strata, order_by, bucket, rank_col="__rank", counts=counts)
@@ -87,7 +90,10 @@ def systematic_sample(
         F.col("__rank") <= F.col("__start") + 1 + F.col("step") * (F.col("quota") - 1)
     )
     cols = df.columns
-    return ranked.join(steps, on=strata, how="inner").filter(keep).select(*cols)
+    joined = ranked.join(steps, on=strata, how="inner")
+    if flag_col:
+        return joined.select(*cols, keep.alias(flag_col))
+    return joined.filter(keep).select(*cols)
 
 
 def hashed_start(strata: list[str], seed: int) -> Column:
@@ -112,26 +118,57 @@ def representativeness(pop_sizes: DataFrame, sample_sizes: DataFrame, strata: li
     return out.withColumn("max_abs_err", F.max("abs_err").over(everything))
 
 
-def copy_index(df: DataFrame, key: list[str], col: str = "__copy") -> DataFrame:
-    """Number the copies of each key 1, 2, ... Copies are identical rows, so the numbering
-    needs no order; each window partition holds only the copies of one key."""
-    return df.withColumn(col, F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(1))))
-
-
 def uniform_from_hash(cols: list[Column], seed: int) -> Column:
     """A reproducible pseudo-random number in [0, 1) from a 64-bit hash of ``cols``."""
     h = F.xxhash64(*cols, F.lit(seed))
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: list[str]) -> DataFrame:
-    """Keep each row with probability ``fraction``, decided from a hash of its key, its copy
-    number and the seed: the same rows are kept however the input is partitioned, and
-    copies of a repeated row are decided independently. fraction 1 keeps every row."""
+def bernoulli_sample(
+    df: DataFrame,
+    fraction: float,
+    seed: int,
+    key: list[str],
+    exact_copies: int = 1024,
+    chunk_rows: int = 100_000,
+) -> DataFrame:
+    """Keep each row with probability ``fraction``; rows equal on ``key`` must be copies.
+
+    Copies are first collapsed per key (a partially aggregated ``groupBy``, so a key repeated
+    on a third of all rows still costs one row per map task). For a key with c copies, copy
+    i = 1..c is kept when a hash of (key, i, seed) falls below ``fraction``: each copy is
+    decided independently and the result never depends on how the input is partitioned. Above
+    ``exact_copies`` copies the number kept is drawn from the normal approximation of the
+    binomial, again from a hash. Kept copies are emitted in chunks of at most ``chunk_rows``;
+    chunks of very repeated keys are spread over tasks. fraction 1 keeps every row.
+    """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
     if fraction == 1:
         return df
-    numbered = copy_index(df, key)
-    u = uniform_from_hash([F.col(k) for k in key] + [F.col("__copy")], seed)
-    return numbered.filter(u < F.lit(fraction)).drop("__copy")
+    cols = df.columns
+    keys = [F.col(k) for k in key]
+    others = [c for c in cols if c not in key]
+    grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__c"), *[F.first(c).alias(c) for c in others])
+    c = F.col("__c")
+    exact = F.aggregate(
+        F.sequence(F.lit(1).cast("long"), c),
+        F.lit(0).cast("long"),
+        lambda acc, i: acc + F.when(uniform_from_hash(keys + [i], seed) < fraction, 1).otherwise(0).cast("long"),
+    )
+    u1 = F.greatest(uniform_from_hash(keys + [F.lit(-1)], seed), F.lit(1e-300))
+    u2 = uniform_from_hash(keys + [F.lit(-2)], seed)
+    z = F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
+    approx = F.round(c * fraction + z * F.sqrt(c * fraction * (1.0 - fraction)))
+    kept = F.when(c <= exact_copies, exact).otherwise(F.least(c, F.greatest(F.lit(0), approx)))
+    counted = grouped.withColumn("__k", kept.cast("long")).filter(F.col("__k") > 0)
+    small = counted.filter(F.col("__k") <= chunk_rows).withColumn("__n", F.col("__k"))
+    hot = (
+        counted.filter(F.col("__k") > chunk_rows)
+        .withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("__k") / chunk_rows).cast("long") - 1)))
+        .repartition(*key, "__chunk")
+        .withColumn("__n", F.least(F.lit(chunk_rows).cast("long"), F.col("__k") - F.col("__chunk") * chunk_rows))
+        .drop("__chunk")
+    )
+    pieces = small.unionByName(hot)
+    return pieces.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("__n"))).alias("__i")).select(*cols)

@@ -301,6 +301,34 @@ def sample_mirrors_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_representativeness(spark, data_dir)
 
 
+# Trip features whose means the sample should reproduce within each stratum.
+BALANCE_FEATURES = ["fare_amount", "trip_distance", "tip_amount", "tolls_amount", "passenger_count"]
+
+
+def sample_feature_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stratum and feature: mean over the clean population and over the stratified
+    sample, their difference and the difference relative to the population mean. Rows are
+    flagged as drawn rather than filtered, so both means come from the one ranking pass."""
+    clean = clean_trips(spark, data_dir)
+    counts = pickup_counts(clean)
+    plan = sampling_plan(clean, counts=counts)
+    flagged = sa.systematic_sample(
+        clean.select("trip_id", "stratum", pr.PICKUP, *BALANCE_FEATURES), plan, STRATA, SAMPLE_ORDER,
+        bucket=counts.bucket, counts=counts.table, flag_col="__drawn",
+    )
+    long = flagged.select(
+        "stratum", "__drawn",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in BALANCE_FEATURES])).alias("__f"),
+    ).select("stratum", "__drawn", "__f.feature", "__f.v")
+    drawn_v = F.when(F.col("__drawn"), F.col("v"))
+    means = long.groupBy("stratum", "feature").agg(F.avg("v").alias("pop_mean"), F.avg(drawn_v).alias("sample_mean"))
+    diff = F.col("sample_mean") - F.col("pop_mean")
+    return means.select(
+        "stratum", "feature", "pop_mean", "sample_mean", diff.alias("diff"),
+        F.when(F.col("pop_mean") != 0, diff / F.abs(F.col("pop_mean"))).alias("rel_diff"),
+    )
+
+
 def representativeness_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population and sample shares per stratum, one row per stratum and source."""
     wide = sample_representativeness(spark, data_dir).select(

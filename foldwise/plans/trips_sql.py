@@ -318,3 +318,19 @@ SELECT column_name, value, CAST(n AS BIGINT) AS n_train,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) - 1 AS INTEGER) AS idx
 FROM train WHERE n > 0
 """
+
+SAMPLE_FEATURE_BALANCE_SQL = "WITH " + SAMPLE_CTE + """,
+pop AS (
+  UNPIVOT (SELECT stratum, fare_amount, trip_distance, tip_amount, tolls_amount, passenger_count FROM clean)
+  ON fare_amount, trip_distance, tip_amount, tolls_amount, passenger_count INTO NAME feature VALUE v
+),
+smp AS (
+  UNPIVOT (SELECT stratum, fare_amount, trip_distance, tip_amount, tolls_amount, passenger_count FROM sample)
+  ON fare_amount, trip_distance, tip_amount, tolls_amount, passenger_count INTO NAME feature VALUE v
+),
+pm AS (SELECT stratum, feature, avg(v) AS pop_mean FROM pop GROUP BY ALL),
+sm AS (SELECT stratum, feature, avg(v) AS sample_mean FROM smp GROUP BY ALL)
+SELECT pm.stratum, pm.feature, pop_mean, sample_mean, sample_mean - pop_mean AS diff,
+       CASE WHEN pop_mean <> 0 THEN (sample_mean - pop_mean) / abs(pop_mean) END AS rel_diff
+FROM pm LEFT JOIN sm USING (stratum, feature)
+"""

@@ -1,6 +1,5 @@
 """Hand-worked cases: eight predictions, summaries, sample sizes, quotas, draws and folds."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F

@@ -24,6 +24,7 @@ CASES = {
     "draw_stratified_sample": (trips.draw_stratified_sample, trips_sql.DRAW_STRATIFIED_SAMPLE_SQL),
     "sample_representativeness": (trips.sample_representativeness, trips_sql.SAMPLE_REPRESENTATIVENESS_SQL),
     "representativeness_long": (trips.representativeness_long, trips_sql.REPRESENTATIVENESS_LONG_SQL),
+    "sample_feature_balance": (trips.sample_feature_balance, trips_sql.SAMPLE_FEATURE_BALANCE_SQL),
     "build_supervised_set": (trips.build_supervised_set, trips_sql.BUILD_SUPERVISED_SET_SQL),
     "class_balance": (trips.class_balance, trips_sql.CLASS_BALANCE_SQL),
     "label_rate_by_stratum": (trips.label_rate_by_stratum, trips_sql.LABEL_RATE_BY_STRATUM_SQL),

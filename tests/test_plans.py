@@ -36,7 +36,6 @@ def test_evaluation_has_no_python_udf(spark, small_dir):
 
 
 def test_no_cross_joins_in_evaluation(spark, small_dir):
-    from foldwise.plans import reports
 
     jobs = (study.auc_roc_by_fold, study.mean_roc_band, study.calibration_curve, study.score_density_by_label,
             study.metric_box_summary, study.compare_to_baseline, study.binned_auc_roc, trips.sample_mirrors_population)
