@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +18,13 @@ TIME_FEATURES = ["trip_duration_min", "pickup_hour", "pickup_dow", "pickup_month
 
 
 def year_range(col: str, year: int) -> Column:
-    """``year(col) == year`` written as a range, so Parquet row groups can be skipped."""
-    lo = dt.datetime(year, 1, 1)
-    hi = dt.datetime(year + 1, 1, 1)
+    """``year(col) == year`` written as a range, so Parquet row groups can be skipped. The
+    bounds are wall-clock literals (a string cast to TIMESTAMP_NTZ), independent of the
+    session time zone."""
+    lo = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
     c = F.col(col)
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    return (c >= lo) & (c < hi)
 
 
 def trip_quality_rules(year: int = 2024) -> dict[str, Column]:

@@ -45,3 +45,16 @@ def test_schema_drift_actions(spark, small_dir):
     assert rows[("trip_records_v1", "improvement_surcharge", None)] == "missing"
     assert rows[("trip_records_v1", None, "source_batch")] == "drop"
     assert rows[("trip_records", "fare_amount", "fare_amount")] == "keep"
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from foldwise.plans import trips, trips_sql
+    from tests.oracle import assert_same, duck
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(trips.build_clean_trips(spark, small_dir), duck(small_dir), trips_sql.BUILD_CLEAN_TRIPS_SQL)
+        assert_same(trips.trip_time_features(spark, small_dir), duck(small_dir), trips_sql.TRIP_TIME_FEATURES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
