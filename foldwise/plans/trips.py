@@ -18,7 +18,7 @@ from foldwise.operators import folds as fo
 from foldwise.operators import prepare as pr
 from foldwise.operators import sampling as sa
 from foldwise.operators.quantiles import approx_quantiles, exact_quantiles
-from foldwise.operators.ranking import COUNT_COL, bucket_counts, time_bucket, two_pass_rank
+from foldwise.operators.ranking import BUCKET_COL, COUNT_COL, bucket_counts, time_bucket, two_pass_rank
 from foldwise.plans.layers import materialize, publish
 from foldwise.sources import trips as src
 
@@ -53,16 +53,31 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 MAX_ROWS_PER_BUCKET = 2_000_000
 
 
+PICKUP_BUCKET = "__pickup_bucket"
+
+
 @dataclass(frozen=True)
 class PickupCounts:
-    """Clean rows per stratum and pickup-time bucket, and the bucket width in seconds."""
+    """Clean rows per stratum and pickup bucket, the bucket width in seconds and, for seconds
+    still too busy at one-second width, trip-id edges that split them further."""
 
     table: DataFrame
     seconds: int
-
-    @property
-    def bucket(self) -> Column:
-        return time_bucket(pr.PICKUP, self.seconds)
+    edges: DataFrame | None = None
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """``df`` with its pickup bucket in PICKUP_BUCKET: the time band, or (second, trip-id
+        piece) where a second is split. Either way the bucket never decreases along
+        (pickup, trip_id)."""
+        band = time_bucket(pr.PICKUP, self.seconds)
+        if self.edges is None:
+            return df.withColumn(PICKUP_BUCKET, band)
+        with_band = df.withColumn("__second", band)
+        joined = with_band.join(self.edges, on=STRATA + ["__second"], how="left")
+        piece = F.coalesce(F.size(F.filter("__edges", lambda e: e <= F.col("trip_id"))), F.lit(0))
+        return joined.withColumn(PICKUP_BUCKET, F.struct(F.col("__second").alias("t"), piece.alias("piece"))).drop(
+            "__second", "__edges"
+        )
 
 
 def pickup_counts(clean: DataFrame, max_rows_per_bucket: int = MAX_ROWS_PER_BUCKET) -> PickupCounts:
@@ -71,16 +86,45 @@ def pickup_counts(clean: DataFrame, max_rows_per_bucket: int = MAX_ROWS_PER_BUCK
     trips are scanned once for counting and once for drawing.
 
     Buckets are hours unless the busiest (stratum, hour) holds more than
-    ``max_rows_per_bucket`` rows; then the width shrinks in proportion (down to one second),
-    so no rank window task sorts more than about that many rows."""
-    hourly = materialize(bucket_counts(clean, STRATA, time_bucket(pr.PICKUP, 3600)), "pickup_counts")
-    peak = hourly.agg(F.max(COUNT_COL)).first()[0] or 0
+    ``max_rows_per_bucket`` rows; then the width shrinks in proportion, down to one second.
+    A second that is still too busy is cut into pieces at approximate trip-id quantiles, so
+    no rank window task sorts more than about the budget, however the pickups bunch."""
+    def counted(pc: PickupCounts) -> PickupCounts:
+        table = materialize(bucket_counts(pc.attach(clean), STRATA, F.col(PICKUP_BUCKET)), "pickup_counts")
+        return PickupCounts(table, pc.seconds, pc.edges)
+
+    hourly = counted(PickupCounts(None, 3600))
+    peak = hourly.table.agg(F.max(COUNT_COL)).first()[0] or 0
     if peak <= max_rows_per_bucket:
-        return PickupCounts(hourly, 3600)
+        return hourly
     seconds = max(1, (3600 * max_rows_per_bucket) // peak)
     log.info("busiest stratum-hour holds %s rows; ranking in %s-second buckets", peak, seconds)
-    finer = materialize(bucket_counts(clean, STRATA, time_bucket(pr.PICKUP, seconds)), "pickup_counts")
-    return PickupCounts(finer, seconds)
+    finer = counted(PickupCounts(None, seconds))
+    hot = finer.table.filter(F.col(COUNT_COL) > max_rows_per_bucket)
+    if hot.limit(1).count() == 0:
+        return finer
+    if seconds > 1:
+        finer = counted(PickupCounts(None, 1))
+        hot = finer.table.filter(F.col(COUNT_COL) > max_rows_per_bucket)
+        if hot.limit(1).count() == 0:
+            return finer
+    pieces = int(min(hot.agg(F.max(F.ceil(F.col(COUNT_COL) / max_rows_per_bucket))).first()[0], 4096))
+    hot_rows = clean.withColumn("__second", time_bucket(pr.PICKUP, 1)).join(
+        hot.select(*STRATA, F.col(BUCKET_COL).alias("__second")), on=STRATA + ["__second"], how="inner"
+    )
+    edges = materialize(
+        hot_rows.groupBy(*STRATA, "__second").agg(
+            F.array_distinct(F.percentile_approx("trip_id", _piece_probs(pieces), 10000)).alias("__edges")
+        ),
+        "pickup_edges",
+    )
+    log.info("splitting busy pickup seconds by trip id into %s pieces", pieces)
+    return counted(PickupCounts(None, 1, edges))
+
+
+def _piece_probs(n: int) -> list[float]:
+    """Evenly spaced interior probabilities (1/n, ..., (n-1)/n)."""
+    return [i / n for i in range(1, n)]
 
 
 def sizes_from_counts(counts: PickupCounts, count_col: str = "n_pop") -> DataFrame:
@@ -101,7 +145,9 @@ def stratified_sample(
     counts = counts if counts is not None else pickup_counts(clean)
     plan = sampling_plan(clean, n, floor, counts)
     start = sa.hashed_start(STRATA, start_seed) if start_seed is not None else None
-    return sa.systematic_sample(clean, plan, STRATA, SAMPLE_ORDER, start=start, bucket=counts.bucket, counts=counts.table)
+    return sa.systematic_sample(
+        counts.attach(clean), plan, STRATA, SAMPLE_ORDER, start=start, bucket=F.col(PICKUP_BUCKET), counts=counts.table
+    ).drop(PICKUP_BUCKET)
 
 
 def supervised_from_sample(sample: DataFrame, cap_quantile: float = TIP_CAP_QUANTILE) -> DataFrame:
@@ -240,7 +286,7 @@ def pickup_rank_in_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of every clean trip within its stratum by pickup time, then trip id."""
     clean = clean_trips(spark, data_dir).select("stratum", pr.PICKUP, "trip_id")
     counts = pickup_counts(clean)
-    ranked = two_pass_rank(clean, STRATA, SAMPLE_ORDER, counts.bucket, rank_col="rank", counts=counts.table)
+    ranked = two_pass_rank(counts.attach(clean), STRATA, SAMPLE_ORDER, F.col(PICKUP_BUCKET), rank_col="rank", counts=counts.table)
     return ranked.select("stratum", "rank", "trip_id")
 
 
@@ -277,7 +323,10 @@ def draw_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = sampling_plan(clean, counts=counts)
     log.info("sampling plan: %s", [tuple(r) for r in plan.orderBy("stratum").collect()])
     sample = publish(
-        sa.systematic_sample(clean, plan, STRATA, SAMPLE_ORDER, bucket=counts.bucket, counts=counts.table), "stratified_sample"
+        sa.systematic_sample(
+            counts.attach(clean), plan, STRATA, SAMPLE_ORDER, bucket=F.col(PICKUP_BUCKET), counts=counts.table
+        ).drop(PICKUP_BUCKET),
+        "stratified_sample",
     )
     worst = sa.representativeness(
         sizes_from_counts(counts), sa.stratum_sizes(sample, STRATA, "n_sample"), STRATA
@@ -313,8 +362,8 @@ def sample_feature_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = pickup_counts(clean)
     plan = sampling_plan(clean, counts=counts)
     flagged = sa.systematic_sample(
-        clean.select("trip_id", "stratum", pr.PICKUP, *BALANCE_FEATURES), plan, STRATA, SAMPLE_ORDER,
-        bucket=counts.bucket, counts=counts.table, flag_col="__drawn",
+        counts.attach(clean.select("trip_id", "stratum", pr.PICKUP, *BALANCE_FEATURES)), plan, STRATA, SAMPLE_ORDER,
+        bucket=F.col(PICKUP_BUCKET), counts=counts.table, flag_col="__drawn",
     )
     long = flagged.select(
         "stratum", "__drawn",

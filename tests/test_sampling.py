@@ -65,3 +65,21 @@ def test_bernoulli_with_a_hot_repeated_key(spark):
     assert abs(hot - 750) <= 4 * math.sqrt(3000 * 0.25 * 0.75)
     assert abs(len(got) - 0.25 * 9000) <= 4 * math.sqrt(9000 * 0.25 * 0.75)
     assert set(got) <= set(rows)
+
+
+def test_busy_second_is_split_and_ranks_stay_exact(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    # Made-up trips: 60 in one stratum share one pickup second, 20 more spread over a minute.
+    t0 = dt.datetime(2024, 6, 1, 8, 0, 0)
+    rows = [(i, "s", t0) for i in range(1, 61)] + [(100 + i, "s", t0 + dt.timedelta(seconds=i)) for i in range(1, 21)]
+    df = spark.createDataFrame(rows, "trip_id long, stratum string, tpep_pickup_datetime timestamp_ntz")
+    counts = trips.pickup_counts(df, max_rows_per_bucket=8)
+    assert counts.seconds == 1 and counts.edges is not None
+    got = trips.two_pass_rank(counts.attach(df), ["stratum"], trips.SAMPLE_ORDER, F.col(trips.PICKUP_BUCKET), counts=counts.table)
+    w = Window.partitionBy("stratum").orderBy("tpep_pickup_datetime", "trip_id")
+    want = {r.trip_id: r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert {r.trip_id: r.rank for r in got.collect()} == want
+    assert counts.table.agg(F.max("__n")).first()[0] <= 16
