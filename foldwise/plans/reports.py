@@ -4,6 +4,7 @@ from raw trips to the final comparison with the majority baseline."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ from foldwise.sources import study as st
 log = logging.getLogger("foldwise")
 
 
-def write_diagnostics(scored: DataFrame, by: list[str], fold: str, out: str) -> dict[str, DataFrame]:
+def write_diagnostics(scored: DataFrame, by: list[str], fold: str, out: str, parallelism: int = 4) -> dict[str, DataFrame]:
     """Curves, areas, hard metrics, calibration, threshold sweep, gain and baseline of a
     scored table, each written as its own table under ``out``. ``scored`` should be
-    materialized: every diagnostic reads it."""
+    materialized: every diagnostic reads it. The tables are independent, so up to
+    ``parallelism`` of them are written at once as separate Spark jobs."""
     keys = by + [fold]
     pts = materialize(cu.curve_points(scored, keys))
     pooled = materialize(cu.curve_points(scored, by))
@@ -50,7 +52,9 @@ def write_diagnostics(scored: DataFrame, by: list[str], fold: str, out: str) ->
         "pooled_auc": cu.auc_roc(pooled, by),
         "pooled_auc_pr": cu.auc_pr(pooled, by),
     }
-    return {name: publish(df, name, f"{out}/{name}") for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(publish, df, name, f"{out}/{name}") for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

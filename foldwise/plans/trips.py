@@ -453,6 +453,31 @@ def fold_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.fold_composition(folded_layer(spark, data_dir), "stratum", FOLDS)
 
 
+# Numeric model inputs compared across folds.
+FOLD_BALANCE_FEATURES = [
+    "trip_distance", "trip_duration_min", "fare_amount", "tolls_amount", "congestion_surcharge",
+    "airport_fee", "passenger_count", "pickup_hour", "pickup_dow", "pickup_month",
+]
+
+
+def fold_feature_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold and numeric model feature: rows with a value, the fold's mean, the mean over
+    all folds and the fold's deviation relative to it. Folds are stratified by stratum and
+    label; this shows whether they also agree on the features the model sees."""
+    folded = folded_layer(spark, data_dir)
+    long = folded.select(
+        "fold",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in FOLD_BALANCE_FEATURES])).alias("__f"),
+    ).select("fold", "__f.feature", "__f.v")
+    per_fold = long.groupBy("fold", "feature").agg(F.count("v").alias("n"), F.avg("v").alias("fold_mean"))
+    overall = long.groupBy("feature").agg(F.avg("v").alias("overall_mean"))
+    dev = F.col("fold_mean") - F.col("overall_mean")
+    return per_fold.join(overall, on="feature").select(
+        "fold", "feature", "n", "fold_mean", "overall_mean",
+        F.when(F.col("overall_mean") != 0, dev / F.abs(F.col("overall_mean"))).alias("rel_dev"),
+    )
+
+
 def audit_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     supervised = supervised_layer(spark, data_dir)
     folded = materialize(fo.assign_folds(supervised, STRATA, "label", k=FOLDS, seed=FOLD_SEED))

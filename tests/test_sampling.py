@@ -83,3 +83,17 @@ def test_busy_second_is_split_and_ranks_stay_exact(spark):
     want = {r.trip_id: r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert {r.trip_id: r.rank for r in got.collect()} == want
     assert counts.table.agg(F.max("__n")).first()[0] <= 16
+
+
+def test_fold_feature_balance_matches_brute_force(spark, small_dir):
+    rows = trips.folded_layer(spark, small_dir).collect()
+    got = {(r.fold, r.feature): r for r in trips.fold_feature_balance(spark, small_dir).collect()}
+    for feature in trips.FOLD_BALANCE_FEATURES:
+        values = [(r.fold, getattr(r, feature)) for r in rows if getattr(r, feature) is not None]
+        overall = sum(v for _, v in values) / len(values)
+        for fold in {f for f, _ in values}:
+            vs = [v for f, v in values if f == fold]
+            g = got[(fold, feature)]
+            assert g.n == len(vs)
+            assert math.isclose(g.fold_mean, sum(vs) / len(vs), rel_tol=1e-9)
+            assert math.isclose(g.overall_mean, overall, rel_tol=1e-9)
