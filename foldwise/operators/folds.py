@@ -106,7 +106,7 @@ def k_tradeoff(sizes: DataFrame, ks: list[int] = [3, 5, 10], count_col: str = "n
     """Per candidate k: fits, training share in percent (one place) and the rows of the
     rarest stratum per fold."""
     smallest = sizes.agg(F.min(count_col)).scalar()
-    grid = sizes.sparkSession.createDataFrame([(int(k),) for k in ks], "k int")
+    grid = sizes.sparkSession.range(1).select(F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
     return grid.select(
         "k",
         F.col("k").alias("n_fits"),

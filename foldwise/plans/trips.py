@@ -271,7 +271,9 @@ def trip_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("__cv")
     ).select("__cv.column_name", "__cv.v")
     found = exact_quantiles(long, ["column_name"], "v", probs)
-    grid = spark.createDataFrame([(c, float(q)) for c in columns for q in probs], "column_name string, q double")
+    grid = spark.range(1).select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(float(q)).alias("q")) for c in columns for q in probs])).alias("__g")
+    ).select("__g.column_name", "__g.q")
     return grid.join(found, on=["column_name", "q"], how="left").select("column_name", "q", "value")
 
 
