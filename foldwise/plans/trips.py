@@ -162,10 +162,12 @@ def supervised_from_sample(sample: DataFrame, cap_quantile: float = TIP_CAP_QUAN
 
 
 def sample_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stratified sample with default parameters, written once."""
     return materialize(stratified_sample(clean_trips(spark, data_dir)))
 
 
 def supervised_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supervised (modelling) table, written once."""
     return materialize(supervised_from_sample(sample_layer(spark, data_dir)))
 
 
@@ -440,18 +442,22 @@ def assign_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per fold of the folded supervised table."""
     return fo.fold_sizes(folded_layer(spark, data_dir))
 
 
 def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive rate (4 places) and rows per fold, to show the label is balanced."""
     return fo.fold_class_balance(folded_layer(spark, data_dir))
 
 
 def fold_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per fold and label."""
     return fo.fold_class_counts(folded_layer(spark, data_dir))
 
 
 def fold_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stratum x fold percentages, each fold column summing to 100."""
     return fo.fold_composition(folded_layer(spark, data_dir), "stratum", FOLDS)
 
 
@@ -481,6 +487,7 @@ def fold_feature_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row checking the folds are exhaustive and their ids are exactly 0..k-1."""
     supervised = supervised_layer(spark, data_dir)
     folded = materialize(fo.assign_folds(supervised, STRATA, "label", k=FOLDS, seed=FOLD_SEED))
     return fo.audit_folds(supervised, folded, FOLDS)
