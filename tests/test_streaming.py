@@ -82,3 +82,25 @@ def test_metric_summary_stream_counts_repeats_once(spark, small_dir):
     want = su.metric_summary(su.to_long(st.fold_metrics(spark, small_dir), ["run_id", "fold"], st.TEST_METRICS), ["run_id", "metric"])
     a, b = compare([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*got.columns).collect()])
     assert not a and not b
+
+
+def test_stratum_counts_survive_restart(spark, small_dir):
+    from foldwise.operators import sampling as sa
+
+    work = tempfile.mkdtemp(prefix="stream-strata-")
+    new_dir, old_dir = os.path.join(work, "current"), os.path.join(work, "older")
+    os.makedirs(new_dir)
+    os.makedirs(old_dir)
+    current = split_into(os.path.join(small_dir, "trip_records.parquet"), new_dir, 3)
+    older = split_into(os.path.join(small_dir, "trip_records_v1.parquet"), old_dir, 2)
+    release(current[:1])
+    release(older[:1])
+    sources = {"trip_records": (new_dir, "*.parquet"), "trip_records_v1": (old_dir, "*.parquet")}
+    snaps, ckpt = os.path.join(work, "snaps"), os.path.join(work, "ckpt")
+    stt.run_stratum_counts(spark, sources, snaps, ckpt, files_per_batch=1)
+    release(current[1:] + older[1:])
+    got = stt.run_stratum_counts(spark, sources, snaps, ckpt, files_per_batch=1)
+    clean = pr.stratify(pr.quality_filter(src.ingest_trips(spark, src.layout_paths(small_dir))))
+    want = sa.with_shares(sa.stratum_sizes(clean, ["stratum"]), "n_pop", "share")
+    a, b = compare([tuple(r) for r in got.collect()], [tuple(r) for r in want.select("stratum", "n_pop", "share").collect()])
+    assert not a and not b
