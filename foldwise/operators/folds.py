@@ -11,8 +11,15 @@ from foldwise.operators.ranking import hash_bucket, two_pass_rank
 TRIP_HASH_FIELDS = ["tpep_pickup_datetime", "PULocationID", "DOLocationID", "fare_amount", "trip_distance"]
 
 
-def content_hash(cols: list[str], seed: int = 42) -> Column:
-    """A 64-bit hash of the row's fields and the seed: the same on any cluster."""
+def content_hash(cols: list[str], seed: int = 42, portable: bool = False) -> Column:
+    """A hash of the row's fields and the seed: the same on any cluster.
+
+    By default Spark's 64-bit xxhash64. ``portable`` gives a hash other engines can
+    reproduce: the first 8 hex digits of the MD5 of the fields written as text and joined by
+    ':' with the seed last, read as a non-negative integer below 2^32."""
+    if portable:
+        text = F.concat_ws(":", *[F.col(c).cast("string") for c in cols], F.lit(str(seed)))
+        return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
     return F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
 
 
@@ -26,6 +33,7 @@ def assign_folds(
     tiebreak: list[str] = ["trip_id"],
     fold_col: str = "fold",
     bucket_bits: int = 10,
+    portable: bool = False,
 ) -> DataFrame:
     """fold = rank mod k, ranking rows from 1 within each stratum x label cell by the content
     hash, ties broken by ``tiebreak``.
@@ -34,12 +42,14 @@ def assign_folds(
     floor(n / k) in fold 0, so the folds of every cell differ by at most one row and the
     label and strata mix is the same in every fold. Ranks come from the two-pass rank split by
     the top ``bucket_bits`` bits of the hash, so a large cell is spread over 2^bits tasks
-    (raise it for cells of billions of rows).
+    (raise it for cells of billions of rows). ``portable`` orders by the MD5-based hash of
+    ``content_hash`` instead of xxhash64.
     """
     if k < 2:
         raise ValueError("k must be at least 2")
-    hashed = df.withColumn("__h", content_hash(hash_cols, seed))
-    ranked = two_pass_rank(hashed, strata + [label], ["__h"] + tiebreak, hash_bucket("__h", bucket_bits), rank_col="__r")
+    hashed = df.withColumn("__h", content_hash(hash_cols, seed, portable))
+    bucket = F.shiftright(F.col("__h"), 32 - bucket_bits) if portable else hash_bucket("__h", bucket_bits)
+    ranked = two_pass_rank(hashed, strata + [label], ["__h"] + tiebreak, bucket, rank_col="__r")
     return ranked.select(*df.columns, (F.col("__r") % k).cast("int").alias(fold_col))
 
 

@@ -187,3 +187,30 @@ def test_whole_table_groups(eight):
     band = cu.mean_roc_band(cu.curve_points(eight, ["fold"]), [], "fold", 5).orderBy("j").collect()
     assert [r.mean_tpr for r in band] == pytest.approx([0, 0.5, 1, 1, 1])
     assert cl.threshold_sweep(eight, []).count() == 37
+
+
+def test_portable_hash_matches_duckdb(spark):
+    import duckdb
+
+    ids = [0, 1, 7, 123456789, 2**40 + 3]
+    df = spark.createDataFrame([(i,) for i in ids], "trip_id long")
+    got = {r.trip_id: r.h for r in df.select("trip_id", fo.content_hash(["trip_id"], 42, portable=True).alias("h")).collect()}
+    con = duckdb.connect()
+    for i in ids:
+        want = con.execute(f"SELECT CAST(concat('0x', substr(md5('{i}:42'), 1, 8)) AS BIGINT)").fetchone()[0]
+        assert got[i] == want
+
+
+def test_portable_folds_follow_the_size_law(spark):
+    import datetime as dt
+
+    rows = [("s", i % 2, i, dt.datetime(2024, 1, 1, 0, i % 60), 1, 2, 10.0 + i, 1.0) for i in range(23)]
+    df = spark.createDataFrame(
+        rows, "stratum string, label int, trip_id long, tpep_pickup_datetime timestamp_ntz, PULocationID long, DOLocationID long, fare_amount double, trip_distance double"
+    )
+    folded = fo.assign_folds(df, ["stratum"], "label", k=5, portable=True)
+    sizes = {(r.label, r.fold): r.n for r in folded.groupBy("label", "fold").count().withColumnRenamed("count", "n").collect()}
+    for label, n in ((0, 12), (1, 11)):
+        for f in range(5):
+            want = n // 5 if f == 0 else ((n - f) // 5 + 1 if f <= n else 0)
+            assert sizes.get((label, f), 0) == want
