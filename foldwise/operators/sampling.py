@@ -96,6 +96,22 @@ def systematic_sample(
     return joined.filter(keep).select(*cols)
 
 
+def fetch_rows(df: DataFrame, picks: DataFrame, key: list[str], times: str) -> DataFrame:
+    """The rows of ``df`` whose key is in ``picks``, each emitted ``picks[times]`` times.
+
+    ``picks`` must have a known small bound (a sample's keys): it is broadcast, so the
+    semi-join streams ``df`` without shuffling it. Rows equal on ``key`` must be copies: they
+    are collapsed (partial aggregation, so a key repeated on a huge number of rows is cheap)
+    before being re-emitted."""
+    cols = df.columns
+    others = [c for c in cols if c not in key]
+    hits = df.join(F.broadcast(picks.select(*key)), on=key, how="left_semi")
+    rows = hits.groupBy(*key).agg(*[F.first(c).alias(c) for c in others])
+    return rows.join(picks.select(*key, times), on=key, how="inner").select(
+        *cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col(times).cast("long"))).alias("__i")
+    ).select(*cols)
+
+
 def hashed_start(strata: list[str], seed: int) -> Column:
     """A reproducible phase in [0, step) per stratum."""
     return F.pmod(F.xxhash64(*[F.col(s) for s in strata], F.lit(seed)), F.col("step"))

@@ -55,6 +55,9 @@ MAX_ROWS_PER_BUCKET = 2_000_000
 
 PICKUP_BUCKET = "__pickup_bucket"
 
+# Largest sample whose keys (8-byte trip ids) are broadcast to fetch the drawn rows.
+MAX_BROADCAST_PICKS = 4_000_000
+
 
 @dataclass(frozen=True)
 class PickupCounts:
@@ -144,10 +147,26 @@ def stratified_sample(
     at phase 0 unless ``start_seed`` is given, which draws a reproducible phase per stratum."""
     counts = counts if counts is not None else pickup_counts(clean)
     plan = sampling_plan(clean, n, floor, counts)
+    return draw(clean, plan, counts, start_seed)
+
+
+def draw(clean: DataFrame, plan: DataFrame, counts: PickupCounts, start_seed: int | None = None) -> DataFrame:
+    """Rank a narrow projection (stratum, pickup, trip id) to pick the sample, then fetch the
+    picked trips' full rows. The rank pass shuffles four columns instead of whole trips. The
+    picked keys number at most the sum of the quotas, read from the plan: below
+    MAX_BROADCAST_PICKS they are broadcast and the fetch streams the clean trips without
+    shuffling them; above it, whole rows are ranked instead."""
     start = sa.hashed_start(STRATA, start_seed) if start_seed is not None else None
-    return sa.systematic_sample(
-        counts.attach(clean), plan, STRATA, SAMPLE_ORDER, start=start, bucket=F.col(PICKUP_BUCKET), counts=counts.table
-    ).drop(PICKUP_BUCKET)
+    total_quota = plan.agg(F.sum("quota")).first()[0] or 0
+    if total_quota > MAX_BROADCAST_PICKS:
+        log.info("sample of %s rows is too large to broadcast its keys; ranking whole rows", total_quota)
+        return sa.systematic_sample(
+            counts.attach(clean), plan, STRATA, SAMPLE_ORDER, start=start, bucket=F.col(PICKUP_BUCKET), counts=counts.table
+        ).drop(PICKUP_BUCKET)
+    narrow = counts.attach(clean.select(*STRATA, pr.PICKUP, "trip_id"))
+    picked = sa.systematic_sample(narrow, plan, STRATA, SAMPLE_ORDER, start=start, bucket=F.col(PICKUP_BUCKET), counts=counts.table)
+    picks = picked.groupBy("trip_id").agg(F.count(F.lit(1)).alias("__times"))
+    return sa.fetch_rows(clean, picks, ["trip_id"], "__times")
 
 
 def supervised_from_sample(sample: DataFrame, cap_quantile: float = TIP_CAP_QUANTILE) -> DataFrame:
@@ -326,12 +345,7 @@ def draw_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = pickup_counts(clean)
     plan = sampling_plan(clean, counts=counts)
     log.info("sampling plan: %s", [tuple(r) for r in plan.orderBy("stratum").collect()])
-    sample = publish(
-        sa.systematic_sample(
-            counts.attach(clean), plan, STRATA, SAMPLE_ORDER, bucket=F.col(PICKUP_BUCKET), counts=counts.table
-        ).drop(PICKUP_BUCKET),
-        "stratified_sample",
-    )
+    sample = publish(draw(clean, plan, counts), "stratified_sample")
     worst = sa.representativeness(
         sizes_from_counts(counts), sa.stratum_sizes(sample, STRATA, "n_sample"), STRATA
     ).agg(F.max("abs_err")).first()[0]

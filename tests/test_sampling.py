@@ -97,3 +97,13 @@ def test_fold_feature_balance_matches_brute_force(spark, small_dir):
             assert g.n == len(vs)
             assert math.isclose(g.fold_mean, sum(vs) / len(vs), rel_tol=1e-9)
             assert math.isclose(g.overall_mean, overall, rel_tol=1e-9)
+
+
+def test_large_sample_fallback_draws_the_same_rows(spark, small_dir, monkeypatch):
+    clean = trips.clean_trips(spark, small_dir)
+    counts = trips.pickup_counts(clean)
+    plan = trips.sampling_plan(clean, n=300, floor=10, counts=counts)
+    fetched = sorted(tuple(r) for r in trips.draw(clean, plan, counts).collect())
+    monkeypatch.setattr(trips, "MAX_BROADCAST_PICKS", 10)
+    ranked_whole = sorted(tuple(r) for r in trips.draw(clean, plan, counts).collect())
+    assert fetched == ranked_whole and len(fetched) == plan.agg(F.sum("quota")).first()[0]
