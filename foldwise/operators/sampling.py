@@ -29,15 +29,15 @@ def cochran_n0(z: float = 1.96, p: float = 0.5, e: float = 0.01) -> Fraction:
     return zf * zf * pf * (1 - pf) / (ef * ef)
 
 
-def cochran_sample_size(n_pop: str | Column, z: float = 1.96, p: float = 0.5, e: float = 0.01) -> Column:
+def cochran_sample_size(n_pop: str, z: float = 1.96, p: float = 0.5, e: float = 0.01) -> Column:
     """ceil(n0 / (1 + (n0 - 1) / N)) in exact integer arithmetic: with n0 = a / b it is
-    ceil(a N / (b N + a - b))."""
+    ceil(a N / (b N + a - b)), computed as a long ceiling division (an overflow fails under
+    ANSI mode rather than rounding)."""
     n0 = cochran_n0(z, p, e)
     a, b = n0.numerator, n0.denominator
-    big_n = (F.col(n_pop) if isinstance(n_pop, str) else n_pop).cast("decimal(38,0)")
-    num = F.lit(a).cast("decimal(38,0)") * big_n
-    den = F.lit(b).cast("decimal(38,0)") * big_n + F.lit(a - b).cast("decimal(38,0)")
-    return F.when(big_n <= 0, F.lit(0).cast("long")).otherwise(F.ceil(num / den).cast("long"))
+    big_n = f"CAST(`{n_pop}` AS BIGINT)"
+    den = f"({b} * {big_n} + {a - b})"
+    return F.expr(f"CASE WHEN {big_n} <= 0 THEN CAST(0 AS BIGINT) ELSE ({a} * {big_n} + {den} - 1) div {den} END")
 
 
 def allocate_quotas(sizes: DataFrame, count_col: str = "n_pop", n: int = 80000, floor: int = 200) -> DataFrame:
