@@ -107,3 +107,12 @@ def test_large_sample_fallback_draws_the_same_rows(spark, small_dir, monkeypatch
     monkeypatch.setattr(trips, "MAX_BROADCAST_PICKS", 10)
     ranked_whole = sorted(tuple(r) for r in trips.draw(clean, plan, counts).collect())
     assert fetched == ranked_whole and len(fetched) == plan.agg(F.sum("quota")).first()[0]
+
+
+def test_fetch_rows_collapses_hot_copies(spark):
+    # Made-up rows: key 1 repeated 5,000 times, keys 2 and 3 once.
+    rows = [(1, "a")] * 5000 + [(2, "b"), (3, "c")]
+    df = spark.createDataFrame(rows, "trip_id long, v string").repartition(4)
+    picks = spark.createDataFrame([(1, 2), (3, 1)], "trip_id long, times long")
+    got = sorted(tuple(r) for r in sa.fetch_rows(df, picks, ["trip_id"], "times").collect())
+    assert got == [(1, "a"), (1, "a"), (3, "c")]
