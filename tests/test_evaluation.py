@@ -92,3 +92,13 @@ def test_score_density_matches_numpy(preds):
     for j in (0, 57, 123, 199):
         assert got[j][0] == pytest.approx(xs[j], rel=1e-9)
         assert got[j][1] == pytest.approx(want[j], rel=1e-7)
+
+
+def test_evaluation_report_on_odd_tables(spark, odd_dir):
+    from foldwise.plans import reports
+
+    rows = reports.evaluation_report(spark, odd_dir).collect()
+    runs = {r.run_id for r in st.predictions(spark, odd_dir).select("run_id").distinct().collect()}
+    assert {r.run_id for r in rows} == runs
+    for r in rows:
+        assert 0 <= r.prevalence <= 1 and 0 <= r.pooled_auc_roc <= 1 and 0 <= r.calibration_error <= 1
