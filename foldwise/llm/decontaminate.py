@@ -26,7 +26,7 @@ SPAN = 16
 #: words or more with one word in ten changed is found in over 95 % of cases.
 WALKS = 3
 SAMPLES = 2
-SAMPLED = 5
+SAMPLED = 7
 #: Words of benchmark text that one pass over the documents looks for.
 BLOCK_WORDS = 400_000
 
@@ -130,6 +130,10 @@ def _find(items: _Items, edits: float):
                         continue
                     lo, hi = max(int(w.bounds[text]), begin - slack), min(int(w.bounds[text + 1]), begin + len(words) + 3 * slack)
                     checked[text, item] = begin + slack
+                    near = np.sort(w.hashes[lo:hi])
+                    missing = np.count_nonzero(near[np.minimum(np.searchsorted(near, words), len(near) - 1)] != words)
+                    if missing > edits * len(words):  # each of these takes an edit
+                        continue
                     distance, end = edit_distance_within(words, w.hashes[lo:hi])
                     if distance <= edits * len(words) and (distance, end) < best.get((text, item), (len(words) + 1, 0)):
                         best[text, item] = distance, lo + end - int(w.bounds[text])

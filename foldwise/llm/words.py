@@ -6,7 +6,7 @@ wide and depend on the text alone, so they agree between tasks, runs and machine
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +33,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))[_LOWER]
+#: What a byte adds to a hash: as it is, and with A-Z as a-z.
+EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+FOLDED = EXACT[_LOWER]
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -86,7 +88,15 @@ def pieces(offsets: np.ndarray, piece_bytes: int = PIECE_BYTES) -> Iterator[tupl
         i = min(j, n)
 
 
-def hashed_words(column: pa.Array, is_word: np.ndarray = _IS_WORD) -> Iterator[Words]:
+def span_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hash of each byte range ``start:end``; equal bytes have equal hashes wherever they stand."""
+    up, down = _power_tables(len(raw) + 1)
+    total = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(values[raw] * up[: len(raw)], out=total[1:])
+    return mix((total[end] - total[start]) * down[start])
+
+
+def hashed_words(column: pa.Array, is_word: np.ndarray = _IS_WORD, values: np.ndarray = FOLDED) -> Iterator[Words]:
     """The words of every text of the column, piece by piece; ``is_word`` says which bytes make them."""
     data, offsets = text_bytes(column)
     for i, j in pieces(offsets):
@@ -103,11 +113,7 @@ def hashed_words(column: pa.Array, is_word: np.ndarray = _IS_WORD) -> Iterator[W
         cut = origin[(origin > 0)] - 1
         after[cut] = False
         end = np.flatnonzero(inside & ~after) + 1
-        up, down = _power_tables(len(raw) + 1)
-        total = np.zeros(len(raw) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[raw] * up[: len(raw)], out=total[1:])
-        hashes = mix((total[end] - total[start]) * down[start])
-        yield Words(i, np.searchsorted(start, origin), hashes, start, end, origin, raw)
+        yield Words(i, np.searchsorted(start, origin), span_hashes(raw, start, end, values), start, end, origin, raw)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -139,3 +145,32 @@ def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[tuple[int, np.nda
                 yield w.first + i, found[keep]
             else:
                 yield w.first + i, window_hashes(w.hashes[a:b], b - a) if b > a else runs[:0]
+
+
+class Remembered:
+    """Results for byte strings by hash, in a table of fixed size.
+
+    ``work`` gets the numbers of the strings that are not in the table and returns one integer
+    each. A string that finds its place taken replaces what was there, so memory stays bounded
+    and a string that returns later is worked out again.
+    """
+
+    def __init__(self, log2_places: int = 20):
+        self.mask = np.uint64((1 << log2_places) - 1)
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys = np.zeros(int(self.mask) + 1, np.uint64)
+        self.values = np.zeros(int(self.mask) + 1, np.int64)
+
+    def look_up(self, hashes: np.ndarray, work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        place = hashes & self.mask
+        found = self.values[place]
+        missing = np.flatnonzero(self.keys[place] != hashes)
+        if len(missing):
+            new, first, inverse = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            results = work(missing[first])
+            found[missing] = results[inverse]
+            # The last of several strings for one place stays, with its own result.
+            self.keys[new & self.mask], self.values[new & self.mask] = new, results
+        return found
