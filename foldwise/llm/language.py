@@ -130,8 +130,7 @@ def _predict(model: Broadcast):
                 sums = np.add.reduceat(table[found], cuts, axis=0)
                 share = mixture(sums / 3.0, first)  # each byte is in three triples
                 code[i + at], score[i + at] = share.argmax(axis=1), share.max(axis=1)
-            columns = [batch.column(0), pa.array(names[code], pa.string()), pa.array(np.clip(score, 0.0, 1.0)), *batch.columns[2:]]
-            yield pa.record_batch(columns, names=["doc_id", "lang_pred", "score", *batch.schema.names[2:]])
+            yield pa.record_batch([batch.column(0), pa.array(names[code], pa.string()), pa.array(np.clip(score, 0.0, 1.0))], names=["doc_id", "lang_pred", "score"])
 
     return run
 
@@ -147,6 +146,20 @@ def predict_language(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Da
     return rows.mapInArrow(lambda batches: _predict(sent)(batches), "doc_id long, lang_pred string, score double")
 
 
+def keep_known_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text has a predicted language: null texts and texts
+    without a letter go."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in _predict(sent)([pa.record_batch([batch.column(place)] * 2, names=["doc_id", "text"])]):
+                yield batch.filter(pc.not_equal(found.column(1), UNKNOWN))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(folds: int = 3, fold: int = 1):
     """Whether a document's id puts it in the fold that training leaves out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))

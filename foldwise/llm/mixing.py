@@ -80,24 +80,25 @@ def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     return done
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """How often each document enters the mix.
+def _hash(doc_id: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(doc_id.cast("long")), 64 - HASH_BITS)
 
-    ``docs`` has doc_id (long), text and source (strings); other columns are ignored. Sizes are
-    words, 0 for null text. Sources in code point order, null last, take ``weights`` in turn and
-    get targets as ``source_targets`` says. A source whose target is k times its size and a rest
-    gives each document k times, and those with the smallest hashes of doc_id once more.
-    Returns one row per input row: doc_id, source, size, source_size, target, copies, and taken
-    (size times copies). Rows of equal doc_id are taken alike. The choice depends on ids and
-    sizes alone, so reruns agree.
-    """
-    sized = materialize(
-        docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text").cast("string")).alias("size"),
-            F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS).alias("hash"),
-        ),
+
+def _copies() -> Column:
+    """How often a document enters, from its ``hash`` and its source's row of the plan."""
+    return F.col("whole") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    source = F.col("source").cast("string")
+    return materialize(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), source.alias("source"), word_count(F.col("text").cast("string")).alias("size"), _hash(F.col("doc_id")).alias("hash")),
         "document-sizes",
     )
+
+
+def _plan(sized: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """One row for each source: ``of`` (its name), source_size, target, whole and threshold."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = cycled_weights(sizes.select("source"), weights).withColumnRenamed("source", "of")
     sources = materialize(sizes.join(weighted, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "mix-sources")
@@ -106,12 +107,33 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         source_targets(sources, share, most).withColumn("whole", whole).withColumn("left", F.col("target") - F.col("whole") * F.col("source_size")), "mix-targets"
     )
     edges = _thresholds(sized.filter("size > 0"), targets.select("source", "left")).withColumnRenamed("source", "of")
-    plan = materialize(
-        targets.join(edges, F.col("source").eqNullSafe(F.col("of")), "left").select(F.col("source").alias("of"), "source_size", "target", "whole", "threshold"), "mix-plan"
-    )
-    copies = F.col("whole") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
+    joined = targets.join(edges, F.col("source").eqNullSafe(F.col("of")), "left")
+    return materialize(joined.select(F.col("source").alias("of"), "source_size", "target", "whole", "threshold"), "mix-plan")
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """How often each document enters the mix.
+
+    ``docs`` has doc_id (long), text and source (strings); other columns are ignored. Sizes are
+    words, 0 for null text. Sources in code point order, null last, take ``weights`` in turn and
+    get targets as ``source_targets`` says. A source whose target is k times its size and a rest
+    gives each document k times, and those with the smallest hashes of doc_id once more.
+    Returns one row per input row: doc_id, source, size, source_size, target, copies, and taken
+    (size times copies). Rows of equal doc_id are taken alike. The choice depends on ids and
+    sizes alone, so reruns agree.
+    """
+    sized = _sized(docs)
+    plan = _plan(sized, weights, share, most)
     return (
         sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("copies", copies)
+        .withColumn("copies", _copies())
         .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
     )
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """The mix itself: each row of ``docs``, with all its columns, as often as ``mix_sources`` says."""
+    plan = _plan(_sized(docs), weights, share, most).select(F.struct("of", "whole", "threshold").alias("plan"))
+    joined = docs.select(F.struct("*").alias("doc")).join(plan, F.col("doc.source").cast("string").eqNullSafe(F.col("plan.of")))
+    counted = joined.select("doc", "plan.*", _hash(F.col("doc.doc_id")).alias("hash")).select("doc", _copies().alias("copies"))
+    return counted.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("doc.*")

@@ -12,6 +12,7 @@ from foldwise.llm.exact_dedup import deduplicate_exact
 from foldwise.llm.language import identify_languages
 from foldwise.llm.mixing import mix_sources
 from foldwise.llm.ngram_join import ngram_jaccard_components
+from foldwise.llm.repeated_passages import find_repeated_passages
 from foldwise.llm.secrets import labelled_runs, scan_secrets, span_list, train_models
 from foldwise.llm.token_count import count_tokens
 from foldwise.llm.token_shards import read_token_index, write_token_shards
@@ -83,3 +84,8 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed, by URL rules and by its host's links."""
     return filter_urls(read_table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of fifty words or more that documents share with others."""
+    return find_repeated_passages(read_table(spark, folder, "documents"))
