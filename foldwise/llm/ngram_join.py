@@ -4,8 +4,8 @@ The overlaps of all documents are the product of the document-by-shingle inciden
 its transpose. It is worked out in two blocks of columns. The first holds, for each document,
 only its rarest shingles: of a set of size n, ``n - ceil(t * n) + 1`` of them, since two sets of
 similarity t or more must meet there under any common order of the shingles. Pairs that have no
-overlap there, or whose sizes alone rule them out, are discarded. The second block completes the
-overlap for the pairs that remain.
+overlap there, or too little for their sizes, are discarded. The second block completes the overlap
+for the pairs that remain.
 
 Groups of near copies never become pairs of all with all: documents with equal sets count once,
 each document is first compared with one other of its column, and only pairs still in different
@@ -20,7 +20,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.bits import broadcast_bits, has_bit
@@ -29,11 +29,14 @@ from foldwise.llm.words import mix, shingle_sets
 from foldwise.storage import materialize
 
 #: Shingles whose hash lies below this share of all hashes are counted over all documents.
-COUNTED = 0.3
-#: Bits of the array of frequent shingles that every task holds (8 MB).
+COUNTED = 0.45
+#: Bits of the array of repeated shingles that every task holds (8 MB), and of each further one.
 LOG2_BITS = 26
+LOG2_BITS_MORE = 23
+#: Powers of two from which a shingle's count makes it more frequent than others.
+LEVELS = (1, 2, 4, 6, 8)
 #: Rounds that compare each document with one other, before the remaining pairs.
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 
 _BELOW = np.uint64(int(COUNTED * 2**64))
 
@@ -55,53 +58,72 @@ def _counted_shingles(width: int):
     return run
 
 
-def _frequent(docs: DataFrame, width: int) -> tuple[Broadcast, bool]:
-    """The most frequent counted shingles as bits, and whether these are all that occur twice."""
+def _frequent(docs: DataFrame, width: int) -> tuple[list[Broadcast], bool]:
+    """Counted shingles of each level as bits, and whether the first level has all that occur twice."""
     counts = materialize(
         docs.select("text").mapInArrow(_counted_shingles(width), "h long").groupBy("h").count().filter("count > 1"), "shingle-counts"
     )
     level = F.floor(F.log2("count")).cast("int")
-    room, least = 1 << (LOG2_BITS - 3), 1
     by_level = {r["level"]: r["n"] for r in counts.groupBy(level.alias("level")).agg(F.count("h").alias("n")).collect()}
-    for k in sorted(by_level, reverse=True):
-        room -= by_level[k]
-        if room < 0:
-            least = k + 1
-            break
-    return broadcast_bits(counts.filter(level >= least), F.col("h"), LOG2_BITS), least == 1
 
+    def least(start: int, log2_bits: int) -> int:
+        """The first level from ``start`` whose shingles fill at most an eighth of the bits."""
+        while sum(n for k, n in by_level.items() if k >= start) > 1 << (log2_bits - 3):
+            start += 1
+        return start
 
-def _rare_first(frequent: Broadcast, complete: bool, width: int, bound: Fraction):
-    """Per document: size and digest of its set, and the shingles of the first block of columns."""
+    levels = [(least(k, LOG2_BITS_MORE if k > LEVELS[0] else LOG2_BITS), LOG2_BITS_MORE if k > LEVELS[0] else LOG2_BITS) for k in LEVELS]
+    return [broadcast_bits(counts.filter(level >= k), F.col("h"), bits) for k, bits in levels], levels[0][0] == 1
+
+
+def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fraction):
+    """Per document: size and digest of its set, and the shingles of the first block of columns.
+
+    Counted shingles come by level, then those not counted; ``last`` is the place in this order up
+    to which the block holds all of the document's shingles.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, one, two, keys = [], [], [], []
+            size, one, two, last, keys = [], [], [], [], []
             for _, s in shingle_sets(batch.column(1), width):
                 n = len(s)
                 first = n - -(-n * bound.numerator // bound.denominator) + 1 if n else 0
                 counted = int(np.searchsorted(s, _BELOW))
-                often = np.zeros(n, dtype=bool)
-                often[:counted] = has_bit(frequent.value, s[:counted])
-                rare = np.flatnonzero(~often)[:first]
-                rest = s[often][: first - len(rare)]
+                level = np.full(n, len(frequent) + 1, np.uint8)
+                level[:counted] = sum(has_bit(bits.value, s[:counted]).view(np.uint8) for bits in frequent)
+                block = np.argsort(level, kind="stable")[:first]
+                last.append((int(level[block[-1]]) << 60 | int(s[block[-1]]) >> 4) if n else 0)
                 if complete:  # a counted shingle without its bit occurs in no other document
-                    rare = rare[np.searchsorted(rare, counted) :]
+                    block = block[level[block] > 0]
                 a, b = _digest(s)
                 size.append(n)
                 one.append(a)
                 two.append(b)
-                keys.append(np.concatenate([s[rare], rest]).view(np.int64))
+                keys.append(s[block].view(np.int64))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.record_batch(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "n", "one", "two", "keys"],
+                [batch.column(0), *(pa.array(x, pa.int64()) for x in (size, one, two, last)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                names=["doc_id", "n", "one", "two", "last", "keys"],
             )
 
     return run
 
 
+def _enough(bound: Fraction) -> Column:
+    """Whether a pair (n, last; other, until) with ``met`` shingles in common in the first block can
+    still be similar.
+
+    Both blocks hold all shingles up to the smaller ``last``. Beyond it, the document that this is
+    the end of has only what its block leaves out.
+    """
+    n = F.when(F.col("last") <= F.col("until"), F.col("n")).otherwise(F.col("other"))
+    left_out = F.ceil(n * bound.numerator / bound.denominator) - 1
+    needed = (F.col("n") + F.col("other")) * bound.numerator
+    return (F.col("met") + left_out) * (bound.numerator + bound.denominator) >= needed
+
+
 def _sets(wanted: Broadcast, width: int):
     """Whole shingle sets of the documents whose id may be among ``wanted``."""
 
@@ -154,18 +176,18 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     frequent, complete = _frequent(docs, width)
     table = materialize(
-        docs.mapInArrow(_rare_first(frequent, complete, width, bound), "doc_id long, n long, one long, two long, keys array<long>"), "shingle-keys"
+        docs.mapInArrow(_rare_first(frequent, complete, width, bound), "doc_id long, n long, one long, two long, last long, keys array<long>"), "shingle-keys"
     )
     classes = materialize(
-        table.filter("n > 0").groupBy("one", "two", "n").agg(F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys")).withColumn("node", F.monotonically_increasing_id()),
+        table.filter("n > 0").groupBy("one", "two", "n").agg(F.min("doc_id").alias("first_id"), F.min("last").alias("last"), F.any_value("keys").alias("keys")).withColumn("node", F.monotonically_increasing_id()),
         "shingle-classes",
     )
     column = Window.partitionBy("h")
     met = materialize(
-        classes.select("node", "n", F.explode("keys").alias("h"))
-        .select("h", "node", "n", F.min("node").over(column).alias("lo"), F.max("node").over(column).alias("hi"))
+        classes.select("node", "n", "last", F.explode("keys").alias("h"))
+        .select("h", "node", "n", "last", F.min("node").over(column).alias("lo"), F.max("node").over(column).alias("hi"))
         .filter("lo < hi")
-        .select("h", "node", "n"),
+        .select("h", "node", "n", "last"),
         "shared-shingles",
     )
     nodes = classes.join(met.select("node").distinct(), "node", "left_semi").select("node", "one", "two", "first_id")
@@ -195,9 +217,10 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
                 .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
             )
         else:
-            left = open_.select("h", F.col("node").alias("a"), "n", F.col("component").alias("ours"))
-            right = open_.select("h", F.col("node").alias("b"), F.col("n").alias("other"), F.col("component").alias("theirs"))
-            pairs = left.join(right, "h").filter((F.col("ours") < F.col("theirs")) & fits).select("a", "b")
+            left = open_.select("h", F.col("node").alias("a"), "n", "last", F.col("component").alias("ours"))
+            right = open_.select("h", F.col("node").alias("b"), F.col("n").alias("other"), F.col("last").alias("until"), F.col("component").alias("theirs"))
+            met = left.join(right, "h").filter((F.col("ours") < F.col("theirs")) & fits)
+            pairs = met.groupBy("a", "b", "n", "last", "other", "until").agg(F.count(F.lit(1)).alias("met")).filter(_enough(bound)).select("a", "b")
         found = materialize(_linked(pairs.distinct(), sets, bound), "similar-pairs")
         links = found if links is None else links.union(found)
         component = connected_components(links)
