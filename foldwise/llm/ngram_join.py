@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,9 @@ LOG2_BITS = 26
 LOG2_BITS_MORE = 23
 #: Powers of two from which a shingle's count makes it more frequent than others.
 LEVELS = (1, 2, 4, 6, 8)
-#: Rounds that compare each document with one other, before the remaining pairs.
-HUB_ROUNDS = 1
+#: Documents are compared with one other each, again and again, until a round links less than this
+#: share of them; then all remaining pairs are.
+LEAST_LINKED = 0.02
 
 _BELOW = np.uint64(int(COUNTED * 2**64))
 
@@ -80,12 +82,13 @@ def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fr
     """Per document: size and digest of its set, and the shingles of the first block of columns.
 
     Counted shingles come by level, then those not counted; ``last`` is the place in this order up
-    to which the block holds all of the document's shingles.
+    to which the block holds all of the document's shingles. The first ``unique`` of them occur
+    nowhere else and are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, one, two, last, keys = [], [], [], [], []
+            size, one, two, last, unique, keys = [], [], [], [], [], []
             for _, s in shingle_sets(batch.column(1), width):
                 n = len(s)
                 first = n - -(-n * bound.numerator // bound.denominator) + 1 if n else 0
@@ -94,8 +97,10 @@ def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fr
                 level[:counted] = sum(has_bit(bits.value, s[:counted]).view(np.uint8) for bits in frequent)
                 block = np.argsort(level, kind="stable")[:first]
                 last.append((int(level[block[-1]]) << 60 | int(s[block[-1]]) >> 4) if n else 0)
+                whole = len(block)
                 if complete:  # a counted shingle without its bit occurs in no other document
                     block = block[level[block] > 0]
+                unique.append(whole - len(block))
                 a, b = _digest(s)
                 size.append(n)
                 one.append(a)
@@ -104,8 +109,8 @@ def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fr
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.record_batch(
-                [batch.column(0), *(pa.array(x, pa.int64()) for x in (size, one, two, last)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "n", "one", "two", "last", "keys"],
+                [batch.column(0), *(pa.array(x, pa.int64()) for x in (size, one, two, last, unique)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                names=["doc_id", "n", "one", "two", "last", "unique", "keys"],
             )
 
     return run
@@ -176,18 +181,18 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     frequent, complete = _frequent(docs, width)
     table = materialize(
-        docs.mapInArrow(_rare_first(frequent, complete, width, bound), "doc_id long, n long, one long, two long, last long, keys array<long>"), "shingle-keys"
+        docs.mapInArrow(_rare_first(frequent, complete, width, bound), "doc_id long, n long, one long, two long, last long, unique long, keys array<long>"), "shingle-keys"
     )
     classes = materialize(
-        table.filter("n > 0").groupBy("one", "two", "n").agg(F.min("doc_id").alias("first_id"), F.min("last").alias("last"), F.any_value("keys").alias("keys")).withColumn("node", F.monotonically_increasing_id()),
+        table.filter("n > 0").groupBy("one", "two", "n").agg(F.min("doc_id").alias("first_id"), F.min("last").alias("last"), F.min("unique").alias("unique"), F.any_value("keys").alias("keys")).withColumn("node", F.monotonically_increasing_id()),
         "shingle-classes",
     )
     column = Window.partitionBy("h")
     met = materialize(
-        classes.select("node", "n", "last", F.explode("keys").alias("h"))
-        .select("h", "node", "n", "last", F.min("node").over(column).alias("lo"), F.max("node").over(column).alias("hi"))
+        classes.select("node", "n", "unique", F.posexplode("keys").alias("place", "h"))
+        .select("h", "node", "n", (F.col("n") - F.col("unique") - F.col("place")).alias("rest"), F.min("node").over(column).alias("lo"), F.max("node").over(column).alias("hi"))
         .filter("lo < hi")
-        .select("h", "node", "n", "last"),
+        .select("h", "node", "n", "rest"),
         "shared-shingles",
     )
     nodes = classes.join(met.select("node").distinct(), "node", "left_semi").select("node", "one", "two", "first_id")
@@ -201,13 +206,10 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
         "shingle-sets",
     )
     fits = F.least("n", "other") * bound.denominator >= F.greatest("n", "other") * bound.numerator
-    links, component = None, None
-    for k in range(HUB_ROUNDS + 1):
-        open_ = met.withColumn("component", F.col("node")) if component is None else (
-            met.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            .withColumn("lo", F.min("component").over(column)).withColumn("hi", F.max("component").over(column)).filter("lo < hi").drop("lo", "hi")
-        )
-        if k < HUB_ROUNDS:  # each node with one other of its columns
+    open_, links, productive = met.withColumn("component", F.col("node")), None, True
+    for k in count():
+        last_round = not productive
+        if not last_round:  # each node with one other of its columns
             pick = F.struct(F.xxhash64("component", F.lit(k)).alias("order"), "node", F.col("n").alias("other"), F.col("component").alias("theirs"))
             pairs = (
                 open_.withColumn("hub", F.min(pick).over(column))
@@ -217,13 +219,25 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
                 .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
             )
         else:
-            left = open_.select("h", F.col("node").alias("a"), "n", "last", F.col("component").alias("ours"))
-            right = open_.select("h", F.col("node").alias("b"), F.col("n").alias("other"), F.col("last").alias("until"), F.col("component").alias("theirs"))
-            met = left.join(right, "h").filter((F.col("ours") < F.col("theirs")) & fits)
-            pairs = met.groupBy("a", "b", "n", "last", "other", "until").agg(F.count(F.lit(1)).alias("met")).filter(_enough(bound)).select("a", "b")
+            left = open_.select("h", F.col("node").alias("a"), "n", "rest", F.col("component").alias("ours"))
+            right = open_.select("h", F.col("node").alias("b"), F.col("n").alias("other"), F.col("rest").alias("other_rest"), F.col("component").alias("theirs"))
+            # The first shingle in common must leave both documents enough for the overlap.
+            reach = F.least("rest", "other_rest") * (bound.numerator + bound.denominator) >= (F.col("n") + F.col("other")) * bound.numerator
+            pairs = left.join(right, "h").filter((F.col("ours") < F.col("theirs")) & fits & reach).select("a", "b").distinct()
+            blocks = classes.select("node", "n", "last", "keys")
+            pairs = (
+                pairs.join(blocks.toDF("a", "n", "last", "keys"), "a").join(blocks.toDF("b", "other", "until", "others"), "b")
+                .withColumn("met", F.size(F.array_intersect("keys", "others"))).filter(_enough(bound)).select("a", "b")
+            )
         found = materialize(_linked(pairs.distinct(), sets, bound), "similar-pairs")
         links = found if links is None else links.union(found)
         component = connected_components(links)
+        if last_round:
+            break
+        productive = found.count() > LEAST_LINKED * open_.select("node").distinct().count()
+        named = open_.drop("component").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        ends = named.withColumn("lo", F.min("component").over(column)).withColumn("hi", F.max("component").over(column))
+        open_ = materialize(ends.filter("lo < hi").drop("lo", "hi"), "open-shingles")
     named = classes.select("node", "one", "two", "n", "first_id").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = materialize(named.join(least, "component").select("one", "two", "n", "component_id"), "components")
