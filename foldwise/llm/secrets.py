@@ -8,6 +8,7 @@ a secret. Everything runs as Spark expressions; the models are one array of numb
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ RANDOM = "random"
 RUN = r"[A-Za-z0-9+/_=-]{16,}"
 
 _CODES = 128
+#: Pairs that a character's own statistics must outweigh.
+_PRIOR = 8.0
 _SPAN = "struct<start:int,rank:int,end:int,found:string>"
 
 
@@ -75,12 +78,18 @@ def train_models(samples: DataFrame) -> list[float]:
     """
     steps = samples.filter(~F.col("run").rlike(r"[^\x00-\x7F]")).select("random", F.explode(_steps(F.col("run"))).alias("step"))
     counts = {(r["random"], r["step"]): r["n"] for r in steps.groupBy("random", "step").agg(F.count(F.lit(1)).alias("n")).collect()}
-    totals: dict[tuple[bool, int], int] = {}
+    before: Counter[tuple[bool, int]] = Counter()
+    after: Counter[tuple[bool, int]] = Counter()
     for (random, step), n in counts.items():
-        totals[random, step // _CODES] = totals.get((random, step // _CODES), 0) + n
+        before[random, step // _CODES] += n
+        after[random, step % _CODES] += n
+    totals = {random: sum(n for (r, _), n in after.items() if r == random) for random in (True, False)}
 
     def log_share(random: bool, step: int) -> float:
-        return math.log((counts.get((random, step), 0) + 0.5) / (totals.get((random, step // _CODES), 0) + 0.5 * 64))
+        """Of the pairs that begin as this one, seen or not, the part that ends so; a character that
+        seldom or never comes first is judged by how often the second one comes at all."""
+        alone = (after[random, step % _CODES] + 0.5) / (totals[random] + 0.5 * _CODES)
+        return math.log((counts.get((random, step), 0) + _PRIOR * alone) / (before[random, step // _CODES] + _PRIOR))
 
     return [log_share(True, step) - log_share(False, step) for step in range(_CODES * _CODES)]
 
