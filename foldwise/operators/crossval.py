@@ -94,7 +94,7 @@ def run_fold(spark: SparkSession, encoded: DataFrame, fold: int, spec: ForestSpe
     scored_path = f"{output_dir}/predictions/fold={fold}/attempt={attempt}"
     score_rows(model, test, spec, key).write.mode("errorifexists").parquet(scored_path)
     scored = spark.read.parquet(scored_path)
-    imp = spark.createDataFrame(feature_importances(model, train, spec, key), "feature string, importance double")
+    imp = spark.createDataFrame(feature_importances(model, spec), "feature string, importance double")
     imp.coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/importances/fold={fold}/attempt={attempt}")
     both = scored.withColumn("split", F.lit("test")).unionByName(
         score_rows(model, train, spec, key).withColumn("split", F.lit("train"))

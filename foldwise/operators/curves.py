@@ -126,16 +126,15 @@ def average_precision(points: DataFrame, by: list[str]) -> DataFrame:
 
 
 def binned_auc_roc(points: DataFrame, by: list[str], max_bins: int = 1000) -> DataFrame:
-    """AUC-ROC from a curve of at most ``max_bins`` points: with D distinct scores and
-    g = D div max_bins >= 2, consecutive runs of g distinct scores (best first) merge into one
-    point, the rule of MLlib's evaluator. With g < 2 every distinct score is a point and the
-    area is exact. Groups need both classes."""
+    """AUC-ROC from a curve of at most ``max_bins`` points: with D distinct scores, runs of
+    ceil(D / max_bins) of them (best first) merge into one point. Up to ``max_bins`` distinct
+    scores each is a point and the area is exact. Groups need both classes."""
     ranked = running_totals(
         points.withColumn("__one", F.lit(1)), by, "score", {"__rank": "__one"},
         bucket=unit_interval_bucket("score", SCORE_BANDS), descending=True,
     )
     distinct = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("__D"))
-    grouping = F.when(F.floor(F.col("__D") / max_bins) < 2, F.lit(1)).otherwise(F.floor(F.col("__D") / max_bins))
+    grouping = F.ceil(F.col("__D") / max_bins)
     chunked = attach(ranked, distinct, by, ["__D"]).withColumn("__chunk", F.ceil(F.col("__rank") / grouping))
     chunks = chunked.groupBy(*by, "__chunk").agg(
         F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"),

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -135,24 +135,15 @@ def score_rows(model: PipelineModel, df: DataFrame, spec: ForestSpec, key: str =
     )
 
 
-def slot_names(model: PipelineModel, sample_schema_df: DataFrame, spec: ForestSpec) -> list[str]:
-    """Feature slot names in vector order, read from this model's own assembler metadata;
-    a slot without a name is ``f_<index>``."""
-    assembled = model.transform(sample_schema_df.limit(0))
-    meta = assembled.schema["features"].metadata.get("ml_attr", {})
-    size = meta.get("num_attrs", 0)
-    names = [None] * size
-    for group in meta.get("attrs", {}).values():
-        for a in group:
-            names[a["idx"]] = a.get("name")
-    forest = model.stages[-1]
-    size = max(size, forest.numFeatures)
-    names = names + [None] * (size - len(names))
-    return [n if n else f"f_{i}" for i, n in enumerate(names)]
+def slot_names(model: PipelineModel, spec: ForestSpec) -> list[str]:
+    """What each place of the feature vector holds: the numeric features, then for each category
+    the values that its indexer learned, most frequent first. Places beyond these are ``f_<index>``."""
+    indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
+    learned = [f"{column}_{value}" for column, indexer in zip(spec.categorical, indexers, strict=True) for value in indexer.labels]
+    known = spec.numeric + learned
+    return known + [f"f_{place}" for place in range(len(known), model.stages[-1].numFeatures)]
 
 
-def feature_importances(model: PipelineModel, train: DataFrame, spec: ForestSpec, key: str = "trip_id") -> list[tuple[str, float]]:
+def feature_importances(model: PipelineModel, spec: ForestSpec) -> list[tuple[str, float]]:
     """Impurity importances of the fitted forest, named by slot (non-negative, sum 1)."""
-    names = slot_names(model, model_input(train, spec, key), spec)
-    values = model.stages[-1].featureImportances.toArray().tolist()
-    return [(names[i], float(values[i])) for i in range(len(values))]
+    return list(zip(slot_names(model, spec), model.stages[-1].featureImportances.toArray().tolist(), strict=True))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -140,51 +139,29 @@ def uniform_from_hash(cols: list[Column], seed: int) -> Column:
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
 
 
-def bernoulli_sample(
-    df: DataFrame,
-    fraction: float,
-    seed: int,
-    key: list[str],
-    exact_copies: int = 1024,
-    chunk_rows: int = 100_000,
-) -> DataFrame:
-    """Keep each row with probability ``fraction``; rows equal on ``key`` must be copies.
-
-    Copies are first collapsed per key (a partially aggregated ``groupBy``, so a key repeated
-    on a third of all rows still costs one row per map task). For a key with c copies, copy
-    i = 1..c is kept when a hash of (key, i, seed) falls below ``fraction``: each copy is
-    decided independently and the result never depends on how the input is partitioned. Above
-    ``exact_copies`` copies the number kept is drawn from the normal approximation of the
-    binomial, again from a hash. Kept copies are emitted in chunks of at most ``chunk_rows``;
-    chunks of very repeated keys are spread over tasks. fraction 1 keeps every row.
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: list[str], chunk_rows: int = 100_000) -> DataFrame:
+    """Keep each row with probability ``fraction``; rows equal on ``key`` must be copies, and key
+    columns are never null.
+
+    Copy i = 1..c of a key is kept when a hash of (key, i, seed) falls below ``fraction``, so each
+    copy is decided for itself and the result never depends on how the input is partitioned. A
+    key that occurs once is decided where its row is. Repeated keys are collapsed to a row and a
+    count, and their copies decided in chunks of at most ``chunk_rows`` that spread over tasks.
+    fraction 1 keeps every row.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
     if fraction == 1:
         return df
-    cols = df.columns
     keys = [F.col(k) for k in key]
-    others = [c for c in cols if c not in key]
-    grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__c"), *[F.first(c).alias(c) for c in others])
-    c = F.col("__c")
-    exact = F.aggregate(
-        F.sequence(F.lit(1).cast("long"), c),
-        F.lit(0).cast("long"),
-        lambda acc, i: acc + F.when(uniform_from_hash(keys + [i], seed) < fraction, 1).otherwise(0).cast("long"),
-    )
-    u1 = F.greatest(uniform_from_hash(keys + [F.lit(-1)], seed), F.lit(1e-300))
-    u2 = uniform_from_hash(keys + [F.lit(-2)], seed)
-    z = F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
-    approx = F.round(c * fraction + z * F.sqrt(c * fraction * (1.0 - fraction)))
-    kept = F.when(c <= exact_copies, exact).otherwise(F.least(c, F.greatest(F.lit(0), approx)))
-    counted = grouped.withColumn("__k", kept.cast("long")).filter(F.col("__k") > 0)
-    small = counted.filter(F.col("__k") <= chunk_rows).withColumn("__n", F.col("__k"))
-    hot = (
-        counted.filter(F.col("__k") > chunk_rows)
-        .withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("__k") / chunk_rows).cast("long") - 1)))
-        .repartition(*key, "__chunk")
-        .withColumn("__n", F.least(F.lit(chunk_rows).cast("long"), F.col("__k") - F.col("__chunk") * chunk_rows))
-        .drop("__chunk")
-    )
-    pieces = small.unionByName(hot)
-    return pieces.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("__n"))).alias("__i")).select(*cols)
+
+    def kept(copy: Column) -> Column:
+        return uniform_from_hash([*keys, copy.cast("long")], seed) < fraction
+
+    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__c")).filter("__c > 1")
+    once = df.join(repeated, key, "left_anti").filter(kept(F.lit(1)))
+    others = [F.first(c).alias(c) for c in df.columns if c not in key]
+    copies = df.join(repeated, key, "left_semi").groupBy(*key).agg(F.count(F.lit(1)).alias("__c"), *others)
+    chunks = copies.withColumn("__lo", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__c"), F.lit(chunk_rows).cast("long")))).repartition(*key, "__lo")
+    numbered = chunks.withColumn("__i", F.explode(F.sequence("__lo", F.least(F.col("__c"), F.col("__lo") + (chunk_rows - 1)))))
+    return once.select(df.columns).union(numbered.filter(kept(F.col("__i"))).select(df.columns))

@@ -1,5 +1,9 @@
 """Streaming jobs over the folder holding the input tables: each table file is read as a
-stream until everything available is processed, then the final state is returned."""
+stream until everything available is processed, then the final state is returned.
+
+A table may be one file or a folder of part files. With ``output_dir``, results and progress are
+kept there, and a later call with the same folder goes on where the last one ended.
+"""
 
 from __future__ import annotations
 
@@ -10,25 +14,25 @@ from foldwise.streaming import study as sst
 from foldwise.streaming import trips as stt
 
 
-def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and stratify trip files as they arrive, appending to the clean trip table."""
-    base = new_output_dir(spark, "stream_clean_trips")
+    base = output_dir or new_output_dir(spark, "stream_clean_trips")
     return stt.run_clean_trips(spark, stt.feed_sources(data_dir), f"{base}/table", f"{base}/checkpoint")
 
 
-def stream_stratum_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stratum_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running row count and share per stratum of clean trips."""
-    base = new_output_dir(spark, "stream_stratum_counts")
+    base = output_dir or new_output_dir(spark, "stream_stratum_counts")
     return stt.run_stratum_counts(spark, stt.feed_sources(data_dir), f"{base}/snapshots", f"{base}/checkpoint")
 
 
-def stream_prediction_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prediction_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Confusion counts per run and fold as predictions arrive, each pred_id once."""
-    base = new_output_dir(spark, "stream_prediction_confusion")
-    return sst.run_prediction_confusion(spark, data_dir, "oof_predictions.parquet", f"{base}/snapshots", f"{base}/checkpoint")
+    base = output_dir or new_output_dir(spark, "stream_prediction_confusion")
+    return sst.run_prediction_confusion(spark, f"{data_dir}/oof_predictions.parquet*", "*.parquet", f"{base}/snapshots", f"{base}/checkpoint")
 
 
-def stream_fold_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fold_metric_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each run's metric summary, kept current as fold results are logged."""
-    base = new_output_dir(spark, "stream_fold_metric_summary")
-    return sst.run_fold_metric_summary(spark, data_dir, "cv_fold_metrics.parquet", f"{base}/snapshots", f"{base}/checkpoint")
+    base = output_dir or new_output_dir(spark, "stream_fold_metric_summary")
+    return sst.run_fold_metric_summary(spark, f"{data_dir}/cv_fold_metrics.parquet*", "*.parquet", f"{base}/snapshots", f"{base}/checkpoint")

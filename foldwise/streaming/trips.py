@@ -49,8 +49,9 @@ def clean_trip_stream(spark: SparkSession, sources: dict[str, tuple[str, str]],
 
 
 def feed_sources(data_dir: str) -> dict[str, tuple[str, str]]:
-    """Each layout's table file in ``data_dir`` as its own source."""
-    return {name: (data_dir, f"{name}.parquet") for name in src.TRIP_LAYOUTS}
+    """Each layout's table in ``data_dir``, a file or a folder of them, as its own source. The
+    final ``*`` makes the path a pattern, which a stream accepts for a single file too."""
+    return {name: (f"{data_dir}/{name}.parquet*", "*.parquet") for name in src.TRIP_LAYOUTS}
 
 
 def run_clean_trips(

@@ -27,12 +27,25 @@ def test_scores_are_probabilities_and_rows_scored_once(encoded):
     assert scored.select("trip_id").distinct().count() == test.select("trip_id").distinct().count()
     bad = scored.filter((F.col("score") < 0) | (F.col("score") > 1) | (F.col("prediction") != F.when(F.col("score") > 0.5, 1).otherwise(0)))
     assert bad.count() == 0
-    imp = mo.feature_importances(model, encoded.filter(F.col("fold") != 0), SMALL)
+    imp = mo.feature_importances(model, SMALL)
     assert len(imp) == 15
     assert sum(v for _, v in imp) == pytest.approx(1.0)
     assert {n for n, _ in imp} >= {"trip_distance", "origin_zone_airport", "day_type_weekend"} or len({n for n, _ in imp}) == 15
 
 
+def test_slots_are_named_in_each_models_own_order(encoded):
+    for zones in (["airport"], ["manhattan"]):
+        # The first zone comes three times, so the indexer puts it first.
+        often = encoded.filter(F.col("origin_zone").isin(zones))
+        train = encoded.union(often).union(often).union(often).union(often)
+        counts = {c: {r[0]: r[1] for r in train.transform(lambda d: mo.complete_rows(d, SMALL.numeric)).groupBy(c).count().collect()} for c in SMALL.categorical}
+        wanted = SMALL.numeric + [f"{c}_{v}" for c in SMALL.categorical for v in sorted(counts[c], key=lambda v, c=c: (-counts[c][v], v))]
+        model = mo.fit_forest(train, SMALL)
+        assert mo.slot_names(model, SMALL) == wanted
+        attributes = model.transform(mo.model_input(train, SMALL).limit(0)).schema["features"].metadata["ml_attr"]["attrs"]
+        assert {a["idx"]: a["name"] for group in attributes.values() for a in group} == dict(enumerate(wanted))
+
+
 def test_same_data_same_scores(encoded):
     train = encoded.filter(F.col("fold") != 0)
     test = encoded.filter(F.col("fold") == 0)

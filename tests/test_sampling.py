@@ -54,16 +54,17 @@ def test_approx_tip_quantile_within_rank_error(spark, mid_dir):
 
 
 def test_bernoulli_with_a_hot_repeated_key(spark):
-    # Made-up rows: one key repeated 3,000 times next to 6,000 unique keys.
-    rows = [(0, "hot")] * 3000 + [(i, "cold") for i in range(1, 6001)]
+    # Made-up rows: one key repeated 5,000 times next to 6,000 unique keys.
+    rows = [(0, "hot")] * 5000 + [(i, "cold") for i in range(1, 6001)]
     df = spark.createDataFrame(rows, "trip_id long, kind string")
-    a = sa.bernoulli_sample(df, 0.25, 5, ["trip_id"], exact_copies=1024, chunk_rows=200)
-    b = sa.bernoulli_sample(df.repartition(5), 0.25, 5, ["trip_id"], exact_copies=1024, chunk_rows=200)
+    a = sa.bernoulli_sample(df, 0.25, 5, ["trip_id"], chunk_rows=200)
+    b = sa.bernoulli_sample(df.repartition(5), 0.25, 5, ["trip_id"], chunk_rows=200)
     got = sorted(tuple(r) for r in a.collect())
     assert got == sorted(tuple(r) for r in b.collect())
     hot = sum(1 for r in got if r[1] == "hot")
-    assert abs(hot - 750) <= 4 * math.sqrt(3000 * 0.25 * 0.75)
-    assert abs(len(got) - 0.25 * 9000) <= 4 * math.sqrt(9000 * 0.25 * 0.75)
+    copies = spark.range(1, 5001).select(F.lit(0).cast("long").alias("trip_id"), "id")
+    assert hot == copies.filter(sa.uniform_from_hash([F.col("trip_id"), F.col("id")], 5) < 0.25).count()
+    assert abs(len(got) - 0.25 * 11000) <= 4 * math.sqrt(11000 * 0.25 * 0.75)
     assert set(got) <= set(rows)
 
 

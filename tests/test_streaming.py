@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from foldwise.operators import classification as cl
 from foldwise.operators import prepare as pr
+from foldwise.plans import streams
 from foldwise.sources import study as st
 from foldwise.sources import trips as src
 from foldwise.streaming import study as sst
@@ -104,3 +105,15 @@ def test_stratum_counts_survive_restart(spark, small_dir):
     want = sa.with_shares(sa.stratum_sizes(clean, ["stratum"]), "n_pop", "share")
     a, b = compare([tuple(r) for r in got.collect()], [tuple(r) for r in want.select("stratum", "n_pop", "share").collect()])
     assert not a and not b
+
+
+def test_registered_streams_read_folders_and_resume(spark, small_dir, tmp_path):
+    for name in ("oof_predictions", "trip_records", "trip_records_v1"):
+        folder = tmp_path / "tables" / f"{name}.parquet"
+        folder.mkdir(parents=True)
+        release(split_into(os.path.join(small_dir, f"{name}.parquet"), str(folder), 2))
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    for job, keys in ((streams.stream_prediction_confusion, ["run_id", "fold"]), (streams.stream_stratum_counts, ["stratum"])):
+        whole = sorted(map(tuple, job(spark, small_dir).select(*keys, "*").collect()), key=str)
+        for _ in range(2):  # the second call finds everything done
+            assert sorted(map(tuple, job(spark, tables, f"{out}/{job.__name__}").select(*keys, "*").collect()), key=str) == whole
