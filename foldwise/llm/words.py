@@ -155,7 +155,7 @@ class Remembered:
     and a string that returns later is worked out again.
     """
 
-    def __init__(self, log2_places: int = 20):
+    def __init__(self, log2_places: int = 22):
         self.mask = np.uint64((1 << log2_places) - 1)
         self.clear()
 
