@@ -9,7 +9,9 @@ for the pairs that remain.
 
 Groups of near copies never become pairs of all with all: documents with equal sets count once,
 each document is first compared with one other of its column, and only pairs still in different
-components are compared after that. No pair above the bound is lost by this.
+components are compared after that. For these, the shingles are counted anew, over the documents that
+remain: those found in one component alone can't link it to another and leave their documents less
+to share. No pair above the bound is lost by this.
 """
 
 from __future__ import annotations
@@ -82,13 +84,13 @@ def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fr
     """Per document: size and digest of its set, and the shingles of the first block of columns.
 
     Counted shingles come by level, then those not counted; ``last`` is the place in this order up
-    to which the block holds all of the document's shingles. The first ``unique`` of them occur
-    nowhere else and are left out.
+    to which the block holds all of the document's shingles. Those known to occur nowhere else are
+    left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, one, two, last, unique, keys = [], [], [], [], [], []
+            size, one, two, last, keys = [], [], [], [], []
             for _, s in shingle_sets(batch.column(1), width):
                 n = len(s)
                 first = n - -(-n * bound.numerator // bound.denominator) + 1 if n else 0
@@ -97,10 +99,8 @@ def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fr
                 level[:counted] = sum(has_bit(bits.value, s[:counted]).view(np.uint8) for bits in frequent)
                 block = np.argsort(level, kind="stable")[:first]
                 last.append((int(level[block[-1]]) << 60 | int(s[block[-1]]) >> 4) if n else 0)
-                whole = len(block)
                 if complete:  # a counted shingle without its bit occurs in no other document
                     block = block[level[block] > 0]
-                unique.append(whole - len(block))
                 a, b = _digest(s)
                 size.append(n)
                 one.append(a)
@@ -109,8 +109,8 @@ def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fr
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.record_batch(
-                [batch.column(0), *(pa.array(x, pa.int64()) for x in (size, one, two, last, unique)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "n", "one", "two", "last", "unique", "keys"],
+                [batch.column(0), *(pa.array(x, pa.int64()) for x in (size, one, two, last)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                names=["doc_id", "n", "one", "two", "last", "keys"],
             )
 
     return run
@@ -159,6 +159,34 @@ def _similar(bound: Fraction):
     return run
 
 
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row (node, n, component, h) for each shingle."""
+    for batch in batches:
+        for i in range(batch.num_rows):  # one document at a time, since one may be very long
+            h = np.frombuffer(batch.column(3)[i].as_buffer(), np.int64)
+            same = [pa.repeat(batch.column(k)[i], len(h)) for k in range(3)]
+            yield pa.record_batch([*same, pa.array(h)], names=["node", "n", "component", "h"])
+
+
+def _rarest_between(open_: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
+    """The first block of columns again, for links between components of the documents in ``open_``.
+
+    Each document's shingles are ordered by whether other components have them, then by count.
+    ``rest`` is how many the document has from this one on.
+    """
+    whole = open_.select("node", "n", "component").distinct().join(sets, "node").select("node", "n", "component", "shingles")
+    shingles = materialize(whole.mapInArrow(_exploded, "node long, n long, component long, h long"), "open-sets")
+    counts = shingles.groupBy("h").agg(F.count("*").alias("count"), F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
+    shared = shingles.join(counts.select("h", "count"), "h")
+    # Counted from the last place, so that shingles of one component alone need no rows.
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("h")))
+    return (
+        shared.withColumn("rest", rest)
+        .filter(F.col("rest") * bound.denominator >= F.col("n") * bound.numerator)
+        .select("h", "node", "n", "component", "rest")
+    )
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
@@ -181,18 +209,18 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     frequent, complete = _frequent(docs, width)
     table = materialize(
-        docs.mapInArrow(_rare_first(frequent, complete, width, bound), "doc_id long, n long, one long, two long, last long, unique long, keys array<long>"), "shingle-keys"
+        docs.mapInArrow(_rare_first(frequent, complete, width, bound), "doc_id long, n long, one long, two long, last long, keys array<long>"), "shingle-keys"
     )
     classes = materialize(
-        table.filter("n > 0").groupBy("one", "two", "n").agg(F.min("doc_id").alias("first_id"), F.min("last").alias("last"), F.min("unique").alias("unique"), F.any_value("keys").alias("keys")).withColumn("node", F.monotonically_increasing_id()),
+        table.filter("n > 0").groupBy("one", "two", "n").agg(F.min("doc_id").alias("first_id"), F.min("last").alias("last"), F.any_value("keys").alias("keys")).withColumn("node", F.monotonically_increasing_id()),
         "shingle-classes",
     )
     column = Window.partitionBy("h")
     met = materialize(
-        classes.select("node", "n", "unique", F.posexplode("keys").alias("place", "h"))
-        .select("h", "node", "n", (F.col("n") - F.col("unique") - F.col("place")).alias("rest"), F.min("node").over(column).alias("lo"), F.max("node").over(column).alias("hi"))
+        classes.select("node", "n", F.explode("keys").alias("h"))
+        .select("h", "node", "n", F.min("node").over(column).alias("lo"), F.max("node").over(column).alias("hi"))
         .filter("lo < hi")
-        .select("h", "node", "n", "rest"),
+        .select("h", "node", "n"),
         "shared-shingles",
     )
     nodes = classes.join(met.select("node").distinct(), "node", "left_semi").select("node", "one", "two", "first_id")
@@ -219,6 +247,7 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
                 .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
             )
         else:
+            open_ = materialize(_rarest_between(open_, sets, bound), "open-shingles")
             left = open_.select("h", F.col("node").alias("a"), "n", "rest", F.col("component").alias("ours"))
             right = open_.select("h", F.col("node").alias("b"), F.col("n").alias("other"), F.col("rest").alias("other_rest"), F.col("component").alias("theirs"))
             # The first shingle in common must leave both documents enough for the overlap.
