@@ -19,6 +19,7 @@ expand only what it needs.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -151,7 +152,8 @@ class Encoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     Each distinct run of characters without ASCII white space is encoded once and remembered, in
-    bounded memory.
+    bounded memory. Runs are also cut between ASCII letters and the marks and digits that the
+    tokenizer always keeps apart from them, so that a word is known again with other marks.
     """
 
     #: Ids kept for remembered runs.
@@ -163,9 +165,29 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.side = self._sides()
         self.known = Remembered()
         self.kept, self.used = np.zeros(1 << 20, np.uint32), 0
 
+    def _sides(self) -> np.ndarray:
+        """1 for ASCII letters, 2 for ASCII marks and digits never joined with one, 0 for other bytes.
+
+        A mark counts if the tokenizer splits it from every letter on either side and no added
+        token has it, since those are found before any splitting.
+        """
+        side = np.zeros(256, np.uint8)
+        split = self.tokenizer.pre_tokenizer
+        if split is None:
+            return side
+        added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        letters = string.ascii_letters
+        for mark in string.punctuation + string.digits:
+            cuts = ({a for _, (a, _) in split.pre_tokenize_str(f"{x}{mark}{x}")} for x in letters)
+            if mark not in added and all({1, 2} <= at for at in cuts):
+                side[ord(mark)] = 2
+        side[[ord(x) for x in letters]] = 1
+        return side
+
     def _keep(self, texts: list[str]) -> np.ndarray:
         """Encode; returns each one's place among the kept ids, times 2**24, plus its length."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -180,7 +202,7 @@ class Encoder:
 
     def encode(self, column: pa.Array, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first text, ids of some texts with ``end_id`` after each, ids of each text)."""
-        for w in hashed_words(column, values=EXACT):
+        for w in hashed_words(column, values=EXACT, side=self.side):
             if self.used > self.MOST_KEPT:
                 self.known.clear()
                 self.kept, self.used = np.zeros(1 << 20, np.uint32), 0

@@ -96,8 +96,11 @@ def span_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.
     return mix((total[end] - total[start]) * down[start])
 
 
-def hashed_words(column: pa.Array, is_word: np.ndarray = _IS_WORD, values: np.ndarray = FOLDED) -> Iterator[Words]:
-    """The words of every text of the column, piece by piece; ``is_word`` says which bytes make them."""
+def hashed_words(column: pa.Array, is_word: np.ndarray = _IS_WORD, values: np.ndarray = FOLDED, side: np.ndarray | None = None) -> Iterator[Words]:
+    """The words of every text of the column, piece by piece; ``is_word`` says which bytes make them.
+
+    With ``side``, words are also cut between a byte of side 1 and one of side 2.
+    """
     data, offsets = text_bytes(column)
     for i, j in pieces(offsets):
         lo, hi = int(offsets[i]), int(offsets[j])
@@ -107,11 +110,17 @@ def hashed_words(column: pa.Array, is_word: np.ndarray = _IS_WORD, values: np.nd
         before = np.zeros(len(raw) + 1, dtype=bool)
         before[1:] = inside[:-1]
         before[origin] = False  # a word ends with its text
+        change = np.zeros(0, np.int64)
+        if side is not None:
+            of = side[raw]
+            change = np.flatnonzero(of[1:] + of[:-1] == 3)
+        before[change + 1] = False
         start = np.flatnonzero(inside & ~before)
         after = np.zeros(len(raw) + 1, dtype=bool)
         after[:-1] = inside[1:]
         cut = origin[(origin > 0)] - 1
         after[cut] = False
+        after[change] = False
         end = np.flatnonzero(inside & ~after) + 1
         yield Words(i, np.searchsorted(start, origin), span_hashes(raw, start, end, values), start, end, origin, raw)
 
