@@ -80,7 +80,7 @@ def test_token_shards_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [*ODD, "the same words again and again " * 400, "<|endoftext|> It's"]
+    texts = [*ODD, "the same words again and again " * 400, "<|endoftext|> It's", "x<|endoftext|>y.", "a.b IT'S we'll. a.'s b'.s 3's 1a2 á.b ….x J\u030c. a\u226eb a.\u0301b"]
     docs = spark.createDataFrame([(10 * k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, start long")
     write_token_shards(docs, path, str(tmp_path / "ids"), end_id=2)
     tokenizer, start = Tokenizer.from_file(path), 0
