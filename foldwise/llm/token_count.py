@@ -97,6 +97,14 @@ class PieceCounter:
 _counters: dict[str, PieceCounter] = {}
 
 
+def _counter(model_file: str) -> PieceCounter:
+    """The worker's own counter. Tasks call this function instead of reading the dict, since a task
+    would get the dict as a copy and begin without the texts known so far."""
+    if model_file not in _counters:
+        _counters[model_file] = PieceCounter(read_vocabulary(model_file))
+    return _counters[model_file]
+
+
 def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
     """Ordinary pieces and their scores from a SentencePiece model file."""
     from sentencepiece import SentencePieceProcessor
@@ -117,10 +125,9 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if model_file not in _counters:
-            _counters[model_file] = PieceCounter(read_vocabulary(model_file))
+        counter = _counter(model_file)
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(_counters[model_file].count_column(batch.column(1)))], names=["doc_id", "n_tokens"])
+            yield pa.record_batch([batch.column(0), pa.array(counter.count_column(batch.column(1)))], names=["doc_id", "n_tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(run, "doc_id long, n_tokens long")

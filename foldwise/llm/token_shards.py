@@ -217,9 +217,17 @@ class Encoder:
 _encoders: dict[str, Encoder] = {}
 
 
+def _encoder(tokenizer_file: str) -> Encoder:
+    """The worker's own encoder. Tasks call this function instead of reading the dict, since a task
+    would get the dict as a copy and begin without the words known so far."""
+    if tokenizer_file not in _encoders:
+        _encoders[tokenizer_file] = Encoder(tokenizer_file)
+    return _encoders[tokenizer_file]
+
+
 def _write_shards(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(tokenizer_file) or _encoders.setdefault(tokenizer_file, Encoder(tokenizer_file))
+        encoder = _encoder(tokenizer_file)
         part, seq = TaskContext.get().partitionId(), 0
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
