@@ -116,14 +116,11 @@ def threshold_sweep(
     """tp, fp, fn, tn, precision, recall, F1 and MCC at thresholds t = i / denominator for
     i in start..stop, predicting positive when score >= t.
 
-    One scan: each distinct score is assigned the highest threshold index it reaches, counts
-    are summed per index (a table of groups x thresholds, written once), and a running sum
+    One scan and one shuffle: each row is assigned the highest threshold index its score reaches,
+    rows are counted per index (a table of groups x thresholds, written once), and a running sum
     over the bounded threshold grid gives the counts at or above each threshold.
     """
     s = F.col(score)
-    scores = scored.filter(s.isNotNull()).groupBy(*by, score).agg(
-        F.count_if(F.col(label) == 1).alias("__pos"), F.count_if(F.col(label) != 1).alias("__neg")
-    )
     guess = F.floor(s * denominator).cast("long")
     reached = (
         F.when((guess + 1) / float(denominator) <= s, guess + 1)
@@ -132,7 +129,9 @@ def threshold_sweep(
     )
     idx = F.least(F.greatest(reached, F.lit(start - 1)), F.lit(stop)).cast("int")
     per_index = materialize(
-        scores.groupBy(*by, idx.alias("__i")).agg(F.sum("__pos").alias("__pos"), F.sum("__neg").alias("__neg")),
+        scored.filter(s.isNotNull()).groupBy(*by, idx.alias("__i")).agg(
+            F.count_if(F.col(label) == 1).alias("__pos"), F.count_if(F.col(label) != 1).alias("__neg")
+        ),
         "threshold_counts",
     )
     totals = per_index.groupBy(*by).agg(F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N"))
