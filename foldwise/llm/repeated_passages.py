@@ -5,6 +5,10 @@ neighbours. This one keeps only positions that the content itself selects: those
 the next GRAM words is the least of SPREAD neighbouring ones. Two documents with a common passage
 select the same positions in it. The sorted positions are compared with their neighbours and the
 matches extended to the right and to the left.
+
+Where a run of words stands in more places than a position has neighbours, a line that thousands
+of documents hold for example, documents that agree mainly before it lie far apart. There every
+stretch of LEAST_WORDS words around the run is looked up by its hash instead.
 """
 
 from __future__ import annotations
@@ -13,12 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.bits import broadcast_bits, has_bit
-from foldwise.llm.words import EXACT, Words, hashed_words, window_hashes
+from foldwise.llm.words import EXACT, Words, hashed_words, hashes_at, window_hashes
 from foldwise.storage import materialize
 
 #: Words of a passage that counts.
@@ -28,7 +32,7 @@ SPREAD = LEAST_WORDS - GRAM - 2
 #: Words kept on either side of a selected run of GRAM words. A longer passage has several
 #: selected positions, less than SPREAD words apart, and their matches are joined.
 SIDE = LEAST_WORDS - GRAM
-#: Sorted neighbours that each position is compared with.
+#: Sorted neighbours that each position is compared with, which are all others of its run of words.
 NEIGHBOURS = 8
 LOG2_BITS = 26
 
@@ -65,15 +69,16 @@ def _fixed(table: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(table), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(table.astype(">u4")))])
 
 
-def _suffixes(shared: Broadcast):
-    """Selected positions whose run of words may stand in several documents, with their sides."""
+def _suffixes(shared: Broadcast, crowded: Broadcast):
+    """Selected positions whose run of words may stand in several documents, with their sides;
+    without those of crowded runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch.column(0).to_numpy()
             for w in hashed_words(batch.column(1), values=EXACT):
                 grams, at = _selected(w)
-                at = at[has_bit(shared.value, grams[at])]
+                at = at[has_bit(shared.value, grams[at]) & ~has_bit(crowded.value, grams[at])]
                 text = _owners(w, at)
                 words = np.concatenate([np.zeros(SIDE, np.uint32), (w.hashes >> np.uint64(32)).astype(np.uint32), np.zeros(SIDE + GRAM, np.uint32)])
                 side = np.arange(SIDE)
@@ -91,6 +96,28 @@ def _suffixes(shared: Broadcast):
     return run
 
 
+def _stretches(crowded: Broadcast):
+    """Every stretch of LEAST_WORDS words that holds a selected run which is crowded."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids = batch.column(0).to_numpy()
+            for w in hashed_words(batch.column(1), values=EXACT):
+                grams, at = _selected(w)
+                at = at[has_bit(crowded.value, grams[at])]
+                text = _owners(w, at)
+                lo, hi = np.maximum(at - SIDE, w.bounds[text]), np.minimum(at, w.bounds[text + 1] - LEAST_WORDS) + 1
+                steps = np.zeros(len(w.hashes) + 1, np.int64)
+                np.add.at(steps, lo, 1)
+                np.add.at(steps, hi, -1)
+                begin = np.flatnonzero(np.cumsum(steps))
+                text = _owners(w, begin)
+                columns = [pa.array(hashes_at(w.hashes, begin, LEAST_WORDS).view(np.int64)), pa.array(doc_ids[w.first + text]), pa.array(begin - w.bounds[text])]
+                yield pa.record_batch(columns, names=["stretch", "doc_id", "lo"])
+
+    return run
+
+
 def _common(side: np.ndarray, length: np.ndarray, lag: int) -> np.ndarray:
     """Equal leading words of each row and the one ``lag`` before it."""
     differs = side[lag:] != side[:-lag]
@@ -129,38 +156,13 @@ def _matches(rows: pa.Table) -> pa.RecordBatch:
 
 
 def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches within one sorted partition; its first and last rows go out as they are, under the
-    number of the border that they lie at."""
-    part, held, first = TaskContext.get().partitionId(), None, True
-    names = ["doc_id", "lo", "hi", "border", "rows"]
-
-    def edge(rows: pa.Table, border: int) -> pa.RecordBatch:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema) as writer:
-            writer.write_table(rows)
-        none = pa.array([None], pa.int64())
-        return pa.record_batch([none, none, none, pa.array([border]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=names)
-
+    """Matches within one sorted partition, which has all rows of each of its keys."""
+    held = None
     for batch in batches:
-        if not batch.num_rows:
-            continue
         rows = pa.Table.from_batches([batch])
-        if first:
-            yield edge(rows.slice(0, NEIGHBOURS), part - 1)
-            first = False
         rows = rows if held is None else pa.concat_tables([held, rows])
-        found = _matches(rows)
-        none = pa.nulls(found.num_rows)
-        yield pa.record_batch([*found.columns, none.cast(pa.int64()), none.cast(pa.binary())], names=names)
+        yield _matches(rows)
         held = rows.slice(max(0, rows.num_rows - NEIGHBOURS))
-    if held is not None:
-        yield edge(held, part)
-
-
-def _compare_border(rows: pa.Table) -> pa.Table:
-    tables = [pa.ipc.open_stream(x).read_all() for x in rows.column("rows").to_pylist()]
-    both = pa.concat_tables(tables).sort_by([(k, "ascending") for k in ("key", "after", "before", "doc_id", "place")])
-    return pa.Table.from_batches([_matches(both)])
 
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -173,13 +175,15 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     left out.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id is not null")
-    keys = rows.mapInArrow(_keys, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
-    shared = broadcast_bits(keys.filter("lo < hi"), F.col("key"), LOG2_BITS)
-    order = ["key", "after", "before", "doc_id", "place"]
-    suffixes = rows.mapInArrow(_suffixes(shared), _ROW).repartitionByRange(*order).sortWithinPartitions(*order)
-    found = materialize(suffixes.mapInArrow(_compare_sorted, f"{_MATCH}, border long, rows binary"), "passage-matches")
-    borders = found.filter("border is not null").select("border", "rows").groupBy("border").applyInArrow(_compare_border, _MATCH)
-    spans = found.filter("border is null").select("doc_id", "lo", "hi").union(borders).groupBy("doc_id", "lo").agg(F.max("hi").alias("hi"))
+    runs = rows.mapInArrow(_keys, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count(F.lit(1)).alias("n"))
+    keys = materialize(runs.filter("lo < hi").select("key", "n"), "shared-runs")
+    shared = broadcast_bits(keys, F.col("key"), LOG2_BITS)
+    crowded = broadcast_bits(keys.filter(F.col("n") > NEIGHBOURS + 1), F.col("key"), LOG2_BITS)
+    suffixes = rows.mapInArrow(_suffixes(shared, crowded), _ROW).repartition("key").sortWithinPartitions("key", "after", "before", "doc_id", "place")
+    stretches = materialize(rows.mapInArrow(_stretches(crowded), "stretch long, doc_id long, lo long"), "crowded-stretches")
+    repeated = stretches.groupBy("stretch").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
+    around = stretches.join(repeated, "stretch", "left_semi").select("doc_id", "lo", (F.col("lo") + LEAST_WORDS).alias("hi"))
+    spans = suffixes.mapInArrow(_compare_sorted, _MATCH).union(around).groupBy("doc_id", "lo").agg(F.max("hi").alias("hi"))
     earlier = Window.partitionBy("doc_id").orderBy("lo")
     reach = F.max("hi").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     begun = spans.withColumn("new", F.when(F.col("lo") <= reach, 0).otherwise(1)).withColumn("stretch", F.sum("new").over(earlier))

@@ -136,6 +136,14 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def hashes_at(words: np.ndarray, begin: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each place on, as ``window_hashes`` gives it."""
+    total = np.zeros(len(begin), dtype=np.uint64)
+    for k in range(width):
+        total = total * _STEP + words[begin + k]
+    return mix(total)
+
+
 def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[tuple[int, np.ndarray]]:
     """(text number, its distinct shingle hashes in ascending order).
 

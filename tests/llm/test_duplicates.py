@@ -78,15 +78,36 @@ def test_exact_groups_also_where_digests_collide(spark, texts, digest):
         assert r.text_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
-def test_repeated_passages_are_found_whole(spark, texts):
-    found = find_repeated_passages(spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], SCHEMA)).collect()
+def _repeated_words(texts: list[str | None]) -> set[tuple[int, int]]:
+    """(document, word) for each word of a passage that another document holds, by brute force."""
     words = {k: (t or "").split() for k, t in enumerate(texts)}
     owners: dict[tuple, set[int]] = {}
     for k, w in words.items():
         for i in range(len(w) - LEAST_WORDS + 1):
             owners.setdefault(tuple(w[i : i + LEAST_WORDS]), set()).add(k)
-    wanted = {(k, i + j) for k, w in words.items() for i in range(len(w) - LEAST_WORDS + 1) if len(owners[tuple(w[i : i + LEAST_WORDS])]) > 1 for j in range(LEAST_WORDS)}
-    covered = {(r.doc_id, i) for r in found for i in range(r.start_word, r.end_word)}
+    return {(k, i + j) for k, w in words.items() for i in range(len(w) - LEAST_WORDS + 1) if len(owners[tuple(w[i : i + LEAST_WORDS])]) > 1 for j in range(LEAST_WORDS)}
+
+
+def _covered_words(spark, texts: list[str | None]) -> set[tuple[int, int]]:
+    found = find_repeated_passages(spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], SCHEMA)).collect()
+    return {(r.doc_id, i) for r in found for i in range(r.start_word, r.end_word)}
+
+
+def test_repeated_passages_are_found_whole(spark, texts):
+    covered, wanted = _covered_words(spark, texts), _repeated_words(texts)
     assert covered <= wanted
     assert len(covered) >= 0.98 * len(wanted)
     assert {k for k, _ in covered} == {k for k, _ in wanted}
+
+
+def test_passages_that_end_in_a_common_line(spark):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(400)]
+    line = rng.choices(words, k=45)
+    shared = [rng.choices(words, k=10) for _ in range(30)]
+    texts = [" ".join([*rng.choices(words, k=40), *own, *line, *rng.choices(words, k=40)]) for own in shared for _ in range(2)]
+    texts += [" ".join([*rng.choices(words, k=50), *line, *rng.choices(words, k=40)]) for _ in range(600)]
+    texts.append(" ".join(" ".join([*line, *rng.choices(words, k=9)]) for _ in range(40)))
+    covered, wanted = _covered_words(spark, texts), _repeated_words(texts)
+    assert len(wanted) >= 60 * 55
+    assert (len(covered - wanted), len(wanted - covered)) == (0, 0)
