@@ -126,8 +126,9 @@ def _common(side: np.ndarray, length: np.ndarray, lag: int) -> np.ndarray:
 
 
 def compare_neighbours(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """For sorted suffixes: how far the longest match with another document reaches before and
-    after each place, in words; 0 and 0 where none has LEAST_WORDS."""
+    """For sorted suffixes: how far matches of LEAST_WORDS or more with other documents reach before
+    and after each place, in words; 0 and 0 where there is none. The two may come from different
+    documents, since every match covers the run of words at the place itself."""
     column = {name: rows.column(k) for k, name in enumerate(rows.schema.names)}
     key, doc, n_after, n_before, place = (column[k].to_numpy() for k in ("key", "doc_id", "n_after", "n_before", "place"))
     after, before = (np.frombuffer(b"".join(column[k].to_pylist()), np.uint32).reshape(len(key), SIDE) for k in ("after", "before"))
@@ -139,8 +140,8 @@ def compare_neighbours(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.
         a, b = _common(before[one], n_before[one], lag), _common(after[one], n_after[one], lag) + GRAM
         fits = (key[one][lag:] == key[one][:-lag]) & (doc[one][lag:] != doc[one][:-lag]) & (a + b >= LEAST_WORDS)
         for part in (slice(lag, None), slice(None, -lag)):
-            longer = fits & (a + b > left[part] + right[part])
-            left[part][longer], right[part][longer] = a[longer], b[longer]
+            left[part] = np.maximum(left[part], np.where(fits, a, 0))
+            right[part] = np.maximum(right[part], np.where(fits, b, 0))
     return np.minimum(left[of], place), right[of]
 
 

@@ -94,10 +94,7 @@ def _covered_words(spark, texts: list[str | None]) -> set[tuple[int, int]]:
 
 
 def test_repeated_passages_are_found_whole(spark, texts):
-    covered, wanted = _covered_words(spark, texts), _repeated_words(texts)
-    assert covered <= wanted
-    assert len(covered) >= 0.98 * len(wanted)
-    assert {k for k, _ in covered} == {k for k, _ in wanted}
+    assert _covered_words(spark, texts) == _repeated_words(texts)
 
 
 def test_passages_that_end_in_a_common_line(spark):
@@ -111,3 +108,15 @@ def test_passages_that_end_in_a_common_line(spark):
     covered, wanted = _covered_words(spark, texts), _repeated_words(texts)
     assert len(wanted) >= 60 * 55
     assert (len(covered - wanted), len(wanted - covered)) == (0, 0)
+
+
+def test_overlapping_passages_of_different_documents(spark):
+    rng = random.Random(9)
+    words = [f"w{k}" for k in range(4000)]
+    texts = []
+    for _ in range(40):
+        whole = rng.choices(words, k=84)
+        texts += [" ".join([*rng.choices(words, k=40), *part, *rng.choices(words, k=40)]) for part in (whole, whole[:50], whole[15:])]
+    covered, wanted = _covered_words(spark, texts), _repeated_words(texts)
+    assert len(wanted) >= 40 * (84 + 50 + 69)
+    assert (len(covered - wanted), len(wanted - covered)) == (0, 0)
