@@ -1,11 +1,8 @@
 """Finding benchmark passages in documents, also where some words differ.
 
-The walk of the CGK embedding reads a word sequence with random pauses: at each step it writes
-the current word, and a random bit of that word says whether it moves on. Two sequences with few
-edits write mostly the same words, so their edit distance becomes a Hamming distance. Sampling
-some of the written words gives hash keys on which similar windows agree. Every window of a
-document is looked up among the windows of all items, and each hit is checked by the exact edit
-distance of the whole item.
+An item that may have n edits is cut into n + 1 runs of words. Each edit changes one run at most, so
+every passage that counts still holds one of them unchanged. The runs of all items are looked up in
+every document, and each hit is checked by the exact edit distance of the whole item.
 """
 
 from __future__ import annotations
@@ -18,52 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.words import BARE_WORD, Words, hashed_words, mix
+from foldwise.llm.words import BARE_WORD, Words, hashed_words, window_hashes
 
-#: Words in a window; an item with fewer words is a window of the next lower power of two.
-SPAN = 16
-#: Independent walks, samples of each, and written words in a sample. With these a passage of 15
-#: words or more with one word in ten changed is found in over 95 % of cases.
-WALKS = 3
-SAMPLES = 2
-SAMPLED = 7
+#: Words of a run at most.
+LONGEST_RUN = 16
 #: Words of benchmark text that one pass over the documents looks for.
 BLOCK_WORDS = 400_000
 
 _TABLE_BITS = 22
 
 
-def _samples(walk: int, span: int) -> list[np.ndarray]:
-    """The steps whose words make each key of a walk; a short window has one key of all steps."""
-    if span <= SAMPLED:
-        return [np.arange(span)]
-    rng = np.random.default_rng([walk, span])
-    return [np.sort(rng.choice(span, SAMPLED, replace=False)) for _ in range(SAMPLES)]
-
-
-def window_keys(words: np.ndarray, spans: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """(span, key of the window at each word) for each walk and sample.
-
-    A window that runs over the end reads zeros there. A walk of n steps never leaves n words.
-    """
-    padded = np.concatenate([words, np.zeros(max(spans, default=0), np.uint64)])
-    for walk in range(WALKS):
-        turn = mix(padded ^ np.uint64(0xA24BAED4963EE407 * (walk + 1) % 2**64))
-        plan = [(span, k, at) for span in spans for k, at in enumerate(_samples(walk, span))]
-        keys = {(span, k): np.full(len(words), span * 131 + walk * 17 + k, np.uint64) for span, k, _ in plan}
-        place = np.arange(len(words))
-        for step in range(max(spans, default=0)):
-            wanted = [keys[span, k] for span, k, at in plan if step in at]
-            if wanted:
-                word = padded[place]
-                for key in wanted:
-                    key *= np.uint64(0x9FB21C651E98DF25)
-                    key += word
-            place += ((turn[place] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-        for (span, _), key in keys.items():
-            yield span, mix(key)
-
-
 def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Fewest edits that turn ``item`` into some stretch of ``text``, and where that one ends."""
     row, steps = np.zeros(len(text) + 1, np.int64), np.arange(len(text) + 1)
@@ -77,9 +38,9 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class _Items:
-    """Keys of all windows of some benchmark items, ready for lookup."""
+    """Runs of some benchmark items, ready for lookup."""
 
-    def __init__(self, rows: list[tuple[int, str]]):
+    def __init__(self, rows: list[tuple[int, str]], edits: float):
         self.ids, self.words = [], []
         for w in hashed_words(pa.array([text for _, text in rows], pa.large_string()), BARE_WORD):
             for i in range(len(w.bounds) - 1):
@@ -88,13 +49,13 @@ class _Items:
                     self.words.append(w.hashes[w.bounds[i] : w.bounds[i + 1]].copy())
         keys, items, places, spans = [], [], [], set()
         for k, words in enumerate(self.words):
-            span = min(SPAN, 1 << (len(words).bit_length() - 1))
+            runs = int(len(words) * edits) + 1
+            span = min(max(len(words) // runs, 1), LONGEST_RUN)
             spans.add(span)
-            for _, found in window_keys(words, [span]):
-                inside = found[: len(words) - span + 1]
-                keys.append(inside)
-                items.append(np.full(len(inside), k))
-                places.append(np.arange(len(inside)))
+            place = np.arange(0, len(words) - span + 1, span)[:runs]
+            keys.append(window_hashes(words, span)[place])
+            items.append(np.full(len(place), k))
+            places.append(place)
         order = np.argsort(all_keys := np.concatenate([*keys, np.zeros(0, np.uint64)]), kind="stable")
         self.spans, self.keys = sorted(spans), all_keys[order]
         self.items, self.places = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64)[order] for x in (items, places))
@@ -104,7 +65,8 @@ class _Items:
     def hits(self, w: Words) -> np.ndarray:
         """Distinct (text, item, word of the piece where the item would begin)."""
         found = []
-        for _, keys in window_keys(w.hashes, self.spans):
+        for span in self.spans:
+            keys = window_hashes(w.hashes, span)
             at = np.flatnonzero(self.seen[keys >> np.uint64(64 - _TABLE_BITS)])
             low, high = (np.searchsorted(self.keys, keys[at], side=side) for side in ("left", "right"))
             at, low, count = at[high > low], low[high > low], (high - low)[high > low]
@@ -174,7 +136,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edits: float
     sc = docs.sparkSession.sparkContext
 
     def found(block: list[tuple[int, str]]) -> DataFrame:
-        sent = sc.broadcast(_Items(block))
+        sent = sc.broadcast(_Items(block, edits))
         return rows.mapInArrow(lambda batches: _find(sent.value, edits)(batches), "doc_id long, item_id long, edits long, item_words long, end_word long")
 
     return reduce(DataFrame.union, map(found, _blocks(wanted)))

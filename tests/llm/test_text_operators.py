@@ -54,6 +54,21 @@ def test_benchmark_passages_with_edits(spark):
     assert len(found) >= 0.95 * len(items)
 
 
+def test_every_passage_with_the_most_edits_allowed(spark):
+    rng = random.Random(6)
+    words = [f"w{k}" for k in range(5000)]
+    items = [rng.choices(words, k=n) for n in range(1, 41) for _ in range(10)]
+    docs = []
+    for item in items:
+        changed = list(item)
+        for at in sorted(rng.sample(range(len(item)), len(item) // 5), reverse=True):
+            changed[at : at + rng.choice((0, 1, 1, 1))] = rng.choices(words, k=rng.choice((1, 1, 1, 0)))
+        docs.append(" ".join([*rng.choices(words, k=30), *changed, *rng.choices(words, k=30)]))
+    docs, benchmark = (spark.createDataFrame(list(enumerate(x)), f"{name} long, text string") for name, x in (("doc_id", docs), ("item_id", map(" ".join, items))))
+    found = {r.doc_id for r in find_benchmark_passages(docs, benchmark).collect() if r.doc_id == r.item_id}
+    assert len(items) - len(found) == 0
+
+
 def test_edit_distance_within():
     item, text = np.array([1, 2, 3, 4], np.uint64), np.array([9, 1, 3, 4, 9], np.uint64)
     assert edit_distance_within(item, text) == (1, 4)
