@@ -88,7 +88,7 @@ def _find(items: _Items, edits: float):
                 for text, item, begin in items.hits(w).tolist():
                     words = items.words[item]
                     slack = int(len(words) * edits) + 1
-                    if checked.get((text, item), -1) >= begin:  # the last check reached this far
+                    if (text, item) in checked and checked[text, item] >= begin:  # the last check reached this far
                         continue
                     lo, hi = max(int(w.bounds[text]), begin - slack), min(int(w.bounds[text + 1]), begin + len(words) + 3 * slack)
                     checked[text, item] = begin + slack

@@ -69,6 +69,13 @@ def test_every_passage_with_the_most_edits_allowed(spark):
     assert len(items) - len(found) == 0
 
 
+def test_a_passage_whose_first_words_are_missing_at_the_start(spark):
+    item = [f"w{k}" for k in range(20)]
+    docs = spark.createDataFrame([(1, " ".join([*item[2:], "and", "more"]))], "doc_id long, text string")
+    found = find_benchmark_passages(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.edits, r.end_word) for r in found] == [(1, 7, 2, 18)]
+
+
 def test_edit_distance_within():
     item, text = np.array([1, 2, 3, 4], np.uint64), np.array([9, 1, 3, 4, 9], np.uint64)
     assert edit_distance_within(item, text) == (1, 4)
