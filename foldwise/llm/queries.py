@@ -62,7 +62,7 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in every document, by patterns and by character models trained on these texts."""
+    """Credentials in every document, by patterns and by character models of random keys and of these texts."""
     docs = read_table(spark, folder, "documents")
     found = scan_secrets(docs, train_models(labelled_runs(docs)))
     return found.select(

@@ -8,9 +8,10 @@ a secret. Everything runs as Spark expressions; the models are one array of numb
 from __future__ import annotations
 
 import math
+import string
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -18,10 +19,16 @@ _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 #: last two fails as a whole, so their least lengths are part of the patterns.
 PATTERNS = {"assign": _ASSIGN, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 LEAST_VALUE = 12
+_BASE62 = string.digits + string.ascii_letters
 #: The kind of spans that the models find, and the runs that they judge.
 RANDOM = "random"
 RUN = r"[A-Za-z0-9+/_=-]{16,}"
 
+#: Characters of random keys: hexadecimal, base 62 and base 64. Keys of each that the models learn from.
+ALPHABETS = ("0123456789abcdef", _BASE62, f"{_BASE62}+/")
+KEYS = 2000
+KEY_LENGTH = 40
+
 _CODES = 128
 #: Pairs that a character's own statistics must outweigh.
 _PRIOR = 8.0
@@ -62,13 +69,23 @@ def _steps(run: Column) -> Column:
     return F.zip_with(F.slice(codes, 1, size), F.slice(codes, 2, size), lambda a, b: a * _CODES + b)
 
 
+def random_runs(spark: SparkSession) -> DataFrame:
+    """(run): as many keys of each alphabet, the same ones every time."""
+    chars = F.element_at(F.array(*map(F.lit, ALPHABETS)), (F.col("id") % len(ALPHABETS) + 1).cast("int"))
+    keys = F.transform(F.sequence(F.lit(1), F.lit(KEY_LENGTH)), lambda k: F.substr(chars, (F.pmod(F.xxhash64("id", k), F.char_length(chars)) + 1).cast("int"), F.lit(1)))
+    return spark.range(KEYS * len(ALPHABETS)).select(F.array_join(keys, "").alias("run"))
+
+
 def labelled_runs(docs: DataFrame) -> DataFrame:
-    """(run, random) from ``docs`` (text): runs that a pattern marks as a secret, and all others."""
+    """(run, random): random keys, and the runs in ``docs`` (text) outside all that a pattern finds.
+
+    What the patterns find is nearly all of one alphabet, so it does not stand for random keys.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    runs = F.explode(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)))
-    marked = F.col("run").rlike(rf"\A(?:{PATTERNS['hex']}|{PATTERNS['access']})\z")
-    values = F.explode(F.transform(_pattern_spans(text)["assign"], lambda s: F.regexp_extract(s["found"], _ASSIGN, 2)))
-    return docs.select(runs.alias("run")).select("run", marked.alias("random")).union(docs.select(values, F.lit(True)))
+    for pattern in PATTERNS.values():
+        text = F.regexp_replace(text, pattern, " ")
+    runs = docs.select(F.explode(F.regexp_extract_all(text, F.lit(RUN), F.lit(0))).alias("run"))
+    return runs.select("run", F.lit(False).alias("random")).union(random_runs(docs.sparkSession).select("run", F.lit(True)))
 
 
 def train_models(samples: DataFrame) -> list[float]:

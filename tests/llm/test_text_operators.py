@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from foldwise.llm.decontaminate import edit_distance_within, find_benchmark_passages
 from foldwise.llm.language import UNKNOWN, identify_languages, keep_known_languages, predict_language, train_language_model
 from foldwise.llm.mixing import mix_sources, mixed_documents
-from foldwise.llm.secrets import PATTERNS, scan_secrets, train_models
+from foldwise.llm.secrets import PATTERNS, labelled_runs, scan_secrets, train_models
 from foldwise.llm.token_count import SPACE, PieceCounter, count_tokens, read_vocabulary
 from foldwise.llm.token_shards import Shard, compress, expand, read_token_index, rule_lengths, write_token_shards
 from foldwise.llm.url_filter import Rule, filter_urls
@@ -145,6 +146,24 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert (found[2].n_assign, found[2].base, found[3].added) == (0, [], [])
 
 
+def test_random_keys_are_found_after_training_on_documents(spark, mid_dir):
+    # These credentials are made up for the test.
+    rng = random.Random(12)
+    base62 = string.digits + string.ascii_letters
+    keys = ["".join(rng.choices(chars, k=32)) for chars in ("0123456789abcdef", base62, f"{base62}+/") for _ in range(100)]
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    model = train_models(labelled_runs(docs))
+    rows = scan_secrets(spark.createDataFrame([(k, f"see {key} there") for k, key in enumerate(keys)], "doc_id long, text string"), model).collect()
+    found = {s["found"] for r in rows for s in (*r.base, *r.added)}
+    assert len(set(keys) - found) <= 0.02 * len(keys)
+
+
+def test_assigned_values_are_not_ordinary_runs(spark):
+    # The password is made up for the test.
+    docs = spark.createDataFrame([("password=q7RkZ2xVbN9tLw4sXyPd8Hf3 anordinarylongidentifier",)], "text string")
+    assert [r.run for r in labelled_runs(docs).filter("not random").collect()] == ["anordinarylongidentifier"]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     rows = [(k, " w" * rng.randint(0, 9), rng.choice("aaaaaabcd") if k % 50 else None, 1) for k in range(4000)]
