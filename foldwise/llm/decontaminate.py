@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.words import BARE_WORD, Words, hashed_words, window_hashes
+from foldwise.storage import materialize
 
 #: Words of a run at most.
 LONGEST_RUN = 16
@@ -136,7 +137,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edits: float
     sc = docs.sparkSession.sparkContext
 
     def found(block: list[tuple[int, str]]) -> DataFrame:
+        """Written before the next block is read, so that one block at a time is sent out."""
         sent = sc.broadcast(_Items(block, edits))
-        return rows.mapInArrow(lambda batches: _find(sent.value, edits)(batches), "doc_id long, item_id long, edits long, item_words long, end_word long")
+        matches = rows.mapInArrow(lambda batches: _find(sent.value, edits)(batches), "doc_id long, item_id long, edits long, item_words long, end_word long")
+        written = materialize(matches, "benchmark-passages")
+        sent.destroy()
+        return written
 
     return reduce(DataFrame.union, map(found, _blocks(wanted)))

@@ -8,7 +8,9 @@ import string
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
+from foldwise.llm import decontaminate
 from foldwise.llm.decontaminate import edit_distance_within, find_benchmark_passages
 from foldwise.llm.language import UNKNOWN, identify_languages, keep_known_languages, predict_language, train_language_model
 from foldwise.llm.mixing import mix_sources, mixed_documents
@@ -77,6 +79,23 @@ def test_a_passage_whose_first_words_are_missing_at_the_start(spark):
     assert [(r.doc_id, r.item_id, r.edits, r.end_word) for r in found] == [(1, 7, 2, 18)]
 
 
+def test_one_block_of_a_large_benchmark_is_sent_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 4)
+    sent, send = [], SparkContext.broadcast
+
+    def broadcast(self, value):
+        assert not any(os.path.exists(x) for x in sent)
+        made = send(self, value)
+        sent.append(made._path)
+        return made
+
+    monkeypatch.setattr(SparkContext, "broadcast", broadcast)
+    items = spark.createDataFrame([(k, f"a{k} b{k} c{k} d{k}") for k in range(3)], "item_id long, text string")
+    docs = spark.createDataFrame([(9, "x a0 b0 c0 d0 y a2 b2 c2 d2")], "doc_id long, text string")
+    assert {r.item_id for r in find_benchmark_passages(docs, items).collect()} == {0, 2}
+    assert len(sent) >= 3
+
+
 def test_edit_distance_within():
     item, text = np.array([1, 2, 3, 4], np.uint64), np.array([9, 1, 3, 4, 9], np.uint64)
     assert edit_distance_within(item, text) == (1, 4)
