@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.collocations import find_collocations
 from foldwise.llm.decontaminate import find_benchmark_passages
 from foldwise.llm.exact_dedup import deduplicate_exact
 from foldwise.llm.language import identify_languages
@@ -89,3 +90,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of fifty words or more that documents share with others."""
     return find_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_collocations(read_table(spark, folder, "documents"))

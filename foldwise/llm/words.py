@@ -88,6 +88,26 @@ def pieces(offsets: np.ndarray, piece_bytes: int = PIECE_BYTES) -> Iterator[tupl
         i = min(j, n)
 
 
+def cut_long(column: pa.Array, is_word: np.ndarray = _IS_WORD) -> tuple[pa.Array, np.ndarray]:
+    """The column with texts over PIECE_BYTES cut between words, and which text each part is of."""
+    data, offsets = text_bytes(column)
+    cuts, parts = [], np.ones(len(column), np.int64)
+    for i in np.flatnonzero(np.diff(offsets) > PIECE_BYTES):
+        at, end = int(offsets[i]), int(offsets[i + 1])
+        while end - at > PIECE_BYTES:
+            reach = PIECE_BYTES
+            while not len(gaps := np.flatnonzero(~is_word[data[at : min(at + reach, end)]])) and at + reach < end:
+                reach *= 2  # a word may be longer than a piece
+            if not len(gaps) or at + gaps[-1] + 1 >= end:
+                break
+            at += int(gaps[-1]) + 1
+            cuts.append(at)
+            parts[i] += 1
+    bounds = np.sort(np.concatenate([offsets, np.array(cuts, np.int64)]))
+    cut = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return cut, np.repeat(np.arange(len(column)), parts)
+
+
 def span_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Hash of each byte range ``start:end``; equal bytes have equal hashes wherever they stand."""
     up, down = _power_tables(len(raw) + 1)
