@@ -8,6 +8,7 @@ are Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -38,6 +39,10 @@ def _sums(values: Column, numbers: list) -> Column:
     )
 
 
+def _hashes(values: Column, seed: int) -> Column:
+    return F.transform(values, lambda value: F.xxhash64(F.lit(seed), value))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as an array of ``NUMBERS`` longs; null counts as empty.
 
@@ -50,7 +55,7 @@ def fingerprint(text: Column) -> Column:
     counters = [lambda h, k=k: F.shiftright(h, k).bitwiseAND(_ONE_EACH) for k in range(COUNTER_BITS)]
     return F.concat(
         F.array(F.size(snippets).cast("long")), _sums(F.split(text, "\n"), whole),
-        *(_sums(F.transform(snippets, lambda s, k=k: F.xxhash64(F.lit(k), s)), counters) for k in range(HASHES)),
+        *(_sums(_hashes(snippets, k), counters) for k in range(HASHES)),
     )
 
 
@@ -69,6 +74,11 @@ def fingerprint_text(of_text: Column) -> Column:
     return F.lower(F.array_join(F.transform(of_text, lambda n: F.lpad(F.hex(n), 15, "0")), ""))
 
 
+def _once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value that is worked out once, however often the function names it."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
+
+
 def _leanings(of_text: Column) -> Column:
     """For each counter, snippets that raised it less those that did not."""
     wide = 1 << COUNTER_BITS
@@ -87,10 +97,14 @@ def likeness(one: Column, other: Column) -> Column:
     It estimates twice the snippets in common over the snippets of both; a snippet is up to eight
     words in a row. The standard error is about 0.09. Equal fingerprints give 1.
     """
-    a, b = _leanings(one), _leanings(other)
-    both = _square(a) + _square(b)
-    apart = _square(F.zip_with(a, b, lambda x, y: x - y))
-    return F.when(one == other, 1.0).when(both == 0, 0.0).otherwise(F.greatest(F.lit(0.0), 1 - apart / both))
+
+    def compared(pair: Column) -> Column:
+        apart = _square(F.zip_with(pair["a"], pair["b"], lambda x, y: x - y))
+        both = _square(pair["a"]) + _square(pair["b"])
+        return F.when(pair["same"], 1.0).when(both == 0, 0.0).otherwise(F.greatest(F.lit(0.0), 1 - apart / both))
+
+    leanings = _once(F.struct(one.alias("a"), other.alias("b")), lambda p: F.struct(_leanings(p["a"]).alias("a"), _leanings(p["b"]).alias("b"), (p["a"] == p["b"]).alias("same")))
+    return _once(leanings, compared)
 
 
 def sum_of(fingerprints: list[Column]) -> Column:

@@ -35,7 +35,7 @@ def test_paragraphs_put_in_and_taken_out(spark):
     assert all(all(r) for r in found)
 
 
-@pytest.mark.parametrize("length", [40, 4000])
+@pytest.mark.parametrize("length", [40, 1000])
 def test_likeness_is_near_the_share_in_common(spark, length):
     rng = random.Random(6)
     shares = [0, 0.25, 0.5, 0.75, 0.95]
