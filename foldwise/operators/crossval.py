@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from foldwise.operators import classification as cl
 from foldwise.operators import curves as cu
-from foldwise.operators.modeling import ForestSpec, feature_importances, fit_forest, score_rows
+from foldwise.operators.modeling import ForestSpec, Spec, feature_importances, fit_classifier, score_rows
 
 log = logging.getLogger("foldwise")
 
@@ -82,14 +82,23 @@ def auc_of(scored: DataFrame) -> float | None:
     return None if row is None else row["auc_roc"]
 
 
-def run_fold(spark: SparkSession, encoded: DataFrame, fold: int, spec: ForestSpec, output_dir: str, key: str = "trip_id") -> None:
+def areas(scored: DataFrame) -> tuple[float | None, float | None]:
+    """AUC-ROC and AUC-PR of a whole scored table; what a missing class leaves undefined is None."""
+    row = split_metrics(scored.withColumn("split", F.lit("all"))).first()
+    return (None, None) if row is None else (row["auc_roc"], row["auc_pr"])
+
+
+def run_fold(
+    spark: SparkSession, encoded: DataFrame, fold: int, spec: Spec, output_dir: str, key: str = "trip_id", given: int | None = None
+) -> None:
     """Fit on the other folds, score this fold, write predictions, importances and, last,
-    the metrics row that commits the attempt."""
+    the metrics row that commits the attempt. ``given`` is the number of rows that the fold had
+    before incomplete ones were left out, to be reported beside the rows scored."""
     attempt = f"a{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     started = time.time()
     train = encoded.filter(F.col("fold") != fold)
     test = encoded.filter(F.col("fold") == fold)
-    model = fit_forest(train, spec, key)
+    model = fit_classifier(train, spec, key)
     fitted = time.time()
     scored_path = f"{output_dir}/predictions/fold={fold}/attempt={attempt}"
     score_rows(model, test, spec, key).write.mode("errorifexists").parquet(scored_path)
@@ -113,7 +122,7 @@ def run_fold(spark: SparkSession, encoded: DataFrame, fold: int, spec: ForestSpe
     row["seconds"] = float(time.time() - started)
     log.info(
         "fold %s: %s rows given, %s rows scored; fit %.1fs, evaluation %.1fs",
-        fold, row["n_train"] + row["n_test"], row["n_test"], fitted - started, time.time() - fitted,
+        fold, row["n_test"] if given is None else given, row["n_test"], fitted - started, time.time() - fitted,
     )
     schema = (
         "n_train bigint, n_test bigint, auc_roc double, auc_pr double, f1 double, mcc double, "
@@ -131,17 +140,19 @@ def cross_validate(
     encoded: DataFrame,
     output_dir: str,
     k: int = 5,
-    spec: ForestSpec = ForestSpec(),
+    spec: Spec = ForestSpec(),
     folds: list[int] | None = None,
     key: str = "trip_id",
     parallelism: int = 5,
+    given: dict[int, int] | None = None,
 ) -> DataFrame:
     """Fit and score every fold not yet complete in ``output_dir`` and return the fold
     metrics table. ``encoded`` must carry ``fold`` and should be materialized.
 
     Up to ``parallelism`` folds are fitted at once, each as its own Spark jobs (like MLlib's
     ``CrossValidator(parallelism=...)``); every fit still sees a fixed partitioning and row
-    order, so the results do not depend on it. Each fold's ``seconds`` is its own wall time."""
+    order, so the results do not depend on it. Each fold's ``seconds`` is its own wall time.
+    ``given`` holds each fold's rows before incomplete ones were left out, for the report."""
     wanted = list(range(k)) if folds is None else folds
     done = completed_folds(spark, output_dir)
     todo = [f for f in wanted if f not in done]
@@ -150,10 +161,10 @@ def cross_validate(
             log.info("fold %s already complete, kept", f)
     if parallelism > 1 and len(todo) > 1:
         with ThreadPoolExecutor(max_workers=min(parallelism, len(todo))) as pool:
-            for future in [pool.submit(run_fold, spark, encoded, f, spec, output_dir, key) for f in todo]:
+            for future in [pool.submit(run_fold, spark, encoded, f, spec, output_dir, key, (given or {}).get(f)) for f in todo]:
                 future.result()
     else:
         for f in todo:
-            run_fold(spark, encoded, f, spec, output_dir, key)
+            run_fold(spark, encoded, f, spec, output_dir, key, (given or {}).get(f))
     metrics = read_committed(spark, output_dir, "metrics")
     return metrics.select(*METRIC_COLUMNS)

@@ -53,8 +53,11 @@ def curve_points(
     them, so the scored table is scanned (and de-duplicated) a single time. A caller whose
     input is already cached may skip the write (``write_counts=False``)."""
     counts = score_counts(scored, by, label, score)
-    if write_counts:
-        counts = materialize(counts, "score_counts")
+    return points_of_counts(materialize(counts, "score_counts") if write_counts else counts, by)
+
+
+def points_of_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """``curve_points`` from counts per distinct score that are there already (by..., score, n_pos, n_neg)."""
     totals = counts.groupBy(*by).agg(F.sum("n_pos").alias("P"), F.sum("n_neg").alias("N"))
     return attach(cumulative_counts(counts, by), totals, by, ["P", "N"])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +28,22 @@ TRIP_NUMERIC_FEATURES = [
 TRIP_CATEGORICAL_FEATURES = ["origin_zone", "day_type"]
 
 
+@dataclass(frozen=True)
+class ClassifierSpec:
+    """Any MLlib classifier that predicts probabilities, with the columns it learns from.
+
+    ``estimator`` carries its own settings; its label and feature columns are set here."""
+
+    estimator: Estimator
+    numeric: list[str] = field(default_factory=lambda: list(TRIP_NUMERIC_FEATURES))
+    categorical: list[str] = field(default_factory=lambda: list(TRIP_CATEGORICAL_FEATURES))
+    label: str = "label"
+    fit_partitions: int = 8
+
+    def classifier(self) -> Estimator:
+        return self.estimator.copy({self.estimator.labelCol: self.label, self.estimator.featuresCol: "features"})
+
+
 @dataclass(frozen=True)
 class ForestSpec:
     """Random forest settings: 50 trees of depth 8, seed 42, Gini, 32 bins, bootstrap and
@@ -45,6 +61,16 @@ class ForestSpec:
     label: str = "label"
     fit_partitions: int = 8
 
+    def classifier(self) -> Estimator:
+        return RandomForestClassifier(
+            labelCol=self.label, featuresCol="features", numTrees=self.num_trees, maxDepth=self.max_depth,
+            seed=self.seed, impurity=self.impurity, maxBins=self.max_bins, bootstrap=self.bootstrap,
+            featureSubsetStrategy=self.feature_subset,
+        )
+
+
+Spec = ForestSpec | ClassifierSpec
+
 
 def complete_rows(df: DataFrame, numeric: list[str]) -> DataFrame:
     """Rows whose numeric features are all present and not NaN, those cast to double."""
@@ -82,9 +108,9 @@ def one_hot_columns(df: DataFrame, index: DataFrame, cols: list[str]) -> DataFra
     return out.drop(*cols)
 
 
-def forest_pipeline(spec: ForestSpec) -> Pipeline:
+def classifier_pipeline(spec: Spec) -> Pipeline:
     """String index (fitted on the training rows, unseen values kept apart) -> one-hot ->
-    assemble -> random forest. One-hot slots are named ``<column>_<value>``."""
+    assemble -> classifier. One-hot slots are named ``<column>_<value>``."""
     check_no_leak(spec.numeric + spec.categorical)
     stages = []
     encoded = []
@@ -93,49 +119,46 @@ def forest_pipeline(spec: ForestSpec) -> Pipeline:
         stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=c, dropLast=True))
         encoded.append(c)
     stages.append(VectorAssembler(inputCols=spec.numeric + encoded, outputCol="features", handleInvalid="error"))
-    stages.append(
-        RandomForestClassifier(
-            labelCol=spec.label, featuresCol="features", numTrees=spec.num_trees, maxDepth=spec.max_depth,
-            seed=spec.seed, impurity=spec.impurity, maxBins=spec.max_bins, bootstrap=spec.bootstrap,
-            featureSubsetStrategy=spec.feature_subset,
-        )
-    )
+    stages.append(spec.classifier())
     return Pipeline(stages=stages)
 
 
-def model_input(df: DataFrame, spec: ForestSpec, key: str = "trip_id") -> DataFrame:
-    """The columns the pipeline reads, categorical columns renamed for the indexer."""
+def model_input(df: DataFrame, spec: Spec, key: str = "trip_id", keep: list[str] | None = None) -> DataFrame:
+    """The columns the pipeline reads, categorical columns renamed for the indexer, and ``keep``."""
     cats = [F.col(c).alias(f"{c}__raw") for c in spec.categorical]
-    return complete_rows(df, spec.numeric).select(key, F.col(spec.label).cast("double").alias(spec.label), *spec.numeric, *cats)
+    return complete_rows(df, spec.numeric).select(key, *(keep or []), F.col(spec.label).cast("double").alias(spec.label), *spec.numeric, *cats)
 
 
-def stable_order(df: DataFrame, spec: ForestSpec, key: str = "trip_id") -> DataFrame:
+def stable_order(df: DataFrame, spec: Spec, key: str = "trip_id") -> DataFrame:
     """Fixed partition count and row order, so a seeded fit is reproducible."""
     return df.repartition(spec.fit_partitions, key).sortWithinPartitions(key)
 
 
-def fit_forest(train: DataFrame, spec: ForestSpec, key: str = "trip_id") -> PipelineModel:
+def fit_classifier(train: DataFrame, spec: Spec, key: str = "trip_id") -> PipelineModel:
     """Fit the pipeline on the training rows in a fixed order. The ordered input is cached
     for the duration of the fit, because the indexers and the forest's set-up passes each
     read it; the forest caches its own binned copy for the tree iterations."""
     ordered = stable_order(model_input(train, spec, key), spec, key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return forest_pipeline(spec).fit(ordered)
+        return classifier_pipeline(spec).fit(ordered)
     finally:
         ordered.unpersist()
 
 
-def score_rows(model: PipelineModel, df: DataFrame, spec: ForestSpec, key: str = "trip_id", threshold: float = 0.5) -> DataFrame:
-    """(key, label, score, prediction): class-1 probability and score > threshold."""
-    scored = model.transform(model_input(df, spec, key))
+def score_rows(
+    model: PipelineModel, df: DataFrame, spec: Spec, key: str = "trip_id", threshold: float = 0.5, keep: list[str] | None = None
+) -> DataFrame:
+    """(key, keep..., label, score, prediction): class-1 probability and score > threshold."""
+    keep = keep or []
+    scored = model.transform(model_input(df, spec, key, keep))
     score = vector_to_array(F.col("probability"))[1]
     return scored.select(
-        key, F.col(spec.label).cast("int").alias("label"), score.alias("score"),
+        key, *keep, F.col(spec.label).cast("int").alias("label"), score.alias("score"),
         F.when(score > threshold, F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
     )
 
 
-def slot_names(model: PipelineModel, spec: ForestSpec) -> list[str]:
+def slot_names(model: PipelineModel, spec: Spec) -> list[str]:
     """What each place of the feature vector holds: the numeric features, then for each category
     the values that its indexer learned, most frequent first. Places beyond these are ``f_<index>``."""
     indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
@@ -144,6 +167,9 @@ def slot_names(model: PipelineModel, spec: ForestSpec) -> list[str]:
     return known + [f"f_{place}" for place in range(len(known), model.stages[-1].numFeatures)]
 
 
-def feature_importances(model: PipelineModel, spec: ForestSpec) -> list[tuple[str, float]]:
-    """Impurity importances of the fitted forest, named by slot (non-negative, sum 1)."""
+def feature_importances(model: PipelineModel, spec: Spec) -> list[tuple[str, float]]:
+    """Impurity importances of the fitted trees, named by slot (non-negative, sum 1); none for a
+    model without trees."""
+    if not hasattr(model.stages[-1], "featureImportances"):
+        return []
     return list(zip(slot_names(model, spec), model.stages[-1].featureImportances.toArray().tolist(), strict=True))

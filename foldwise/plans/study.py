@@ -7,15 +7,21 @@ Every job takes the folder holding ``oof_predictions``, ``cv_fold_metrics``,
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.expressions import ratio_or_zero
 from foldwise.operators import classification as cl
 from foldwise.operators import curves as cu
 from foldwise.operators import summaries as su
+from foldwise.operators.isotonic import isotonic_blocks, isotonic_values
 from foldwise.operators.quantiles import approx_quantiles
 from foldwise.sources import study as st
-from foldwise.storage import materialize
+from foldwise.storage import materialize, publish
+
+log = logging.getLogger("foldwise")
 
 RUN = ["run_id"]
 RUN_FOLD = ["run_id", "fold"]
@@ -295,3 +301,98 @@ def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_id", (F.lit(10) - F.col("bin")).cast("int").alias("decile"), "n", "positive_rate",
         F.when(F.col("__prev") > 0, F.col("positive_rate") / F.col("__prev")).alias("lift"),
     )
+
+
+# ---------------------------------------------------------------- where and how far results move
+
+
+def fold_score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each run's per-fold mean score and AUC-ROC, to tell unstable models from unstable folds."""
+    points = cu.curve_points(_preds(spark, data_dir), RUN_FOLD)
+    rows = F.col("n_pos") + F.col("n_neg")
+    means = points.groupBy(*RUN_FOLD).agg((F.sum(F.col("score") * rows) / F.sum(rows)).alias("score"))
+    folds = means.join(cu.auc_roc(points, RUN_FOLD).select(*RUN_FOLD, F.col("auc_roc").alias("auc")), RUN_FOLD)
+    spread = [
+        f(c).alias(f"{c}_{name}")
+        for c in ("score", "auc")
+        for name, f in (("mean", F.avg), ("std", F.stddev_samp), ("range", lambda c: F.max(c) - F.min(c)))
+    ]
+    return folds.groupBy(*RUN).agg(F.count("*").alias("n_folds"), *spread)
+
+
+def metrics_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each run's model errs: its metrics by stratum, pickup month and pickup hour.
+
+    Predictions of rows of which nothing is known form the slice null of each dimension."""
+    scored = st.predictions(spark, data_dir).select("run_id", "row_ref", "label", "score", "prediction")
+    dimensions = ["stratum", "pickup_month", "pickup_hour"]
+    known = st.scored_rows(spark, data_dir).select("run_id", "row_ref", *dimensions)
+    # A null slice joins as an empty array, since null equals nothing in a join.
+    value = [F.struct(F.lit(d).alias("dimension"), F.array_compact(F.array(F.col(d).cast("string"))).alias("slice")) for d in dimensions]
+    sliced = scored.join(known, ["run_id", "row_ref"], "left").select("run_id", "label", "score", "prediction", F.explode(F.array(*value)).alias("of"))
+    by = ["run_id", "dimension", "slice"]
+    counts = materialize(
+        sliced.groupBy("run_id", "of.dimension", "of.slice", "score", "prediction")
+        .agg(F.count_if(F.col("label") == 1).alias("n_pos"), F.count_if(F.col("label") != 1).alias("n_neg")),
+        "slice_counts",
+    )
+    points = cu.points_of_counts(counts.filter("score is not null").groupBy(*by, "score").agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg")), by)
+    hits, misses, rejections, alarms = (
+        F.coalesce(F.sum(F.when(F.col("prediction") == p, F.col(c))), F.lit(0)) for p, c in ((1, "n_pos"), (0, "n_pos"), (0, "n_neg"), (1, "n_neg"))
+    )
+    n = F.sum(F.col("n_pos") + F.col("n_neg"))
+    metrics = counts.groupBy(*by).agg(
+        n.alias("n"), (F.sum("n_pos") / n).alias("prevalence"),
+        ratio_or_zero(hits, hits + misses).alias("recall"), ratio_or_zero(rejections, rejections + alarms).alias("specificity"),
+    )
+    return metrics.join(cu.auc_roc(points, by).select(*by, "auc_roc"), by, "left").select(
+        "run_id", "dimension", F.get("slice", F.lit(0)).alias("value"), "n", "prevalence", "recall", "specificity", "auc_roc"
+    )
+
+
+def rerun_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each metric moves between runs of equal settings, beside how far it moves between folds.
+
+    Runs are repeats of each other if all settings but the seed are equal, the order of features included."""
+    params = ["min_instances_per_node", "subsampling_rate", "feature_subset"]
+    settings = ["model_kind", "num_trees", "max_depth", "k_folds", "train_rows", "features", *params]
+    runs = st.model_runs(spark, data_dir).select("run_id", *settings[:-3], *(F.col(f"params.{p}").alias(p) for p in params))
+    long = su.to_long(st.fold_metrics(spark, data_dir), RUN_FOLD, st.TEST_METRICS).filter("value is not null")
+    means = long.groupBy("run_id", "metric").agg(F.avg("value").alias("mean"), F.var_samp("value").alias("variance"))
+    repeats = means.join(runs, "run_id").groupBy(*settings, "metric").agg(
+        F.min("run_id").alias("first_run_id"), F.count("*").alias("n_runs"), F.avg("mean").alias("mean"),
+        F.stddev_samp("mean").alias("between_std"), F.sqrt(F.avg("variance")).alias("within_std"),
+    )
+    return repeats.filter("n_runs > 1").select("first_run_id", "metric", "n_runs", "mean", "between_std", "within_std")
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Correct each run's scores to match observed positive rates, learned on its other folds.
+
+    Writes the recalibrated predictions and, beside them, each run's mean squared difference between
+    label and score before and after."""
+    scored = _preds(spark, data_dir).filter("score is not null").select("pred_id", *RUN_FOLD, "label", "score")
+    scored = materialize(scored, "distinct_predictions")
+    calibrated = publish(recalibrated(scored), "recalibrated_predictions", output_dir)
+    before, after = (F.avg(F.pow(F.col("label") - F.col(c), 2)) for c in ("score", "calibrated"))
+    publish(calibrated.groupBy("run_id").agg(before.alias("before"), after.alias("after")), "recalibration_errors", output_dir and f"{output_dir}_errors")
+    return calibrated
+
+
+def recalibrated(scored: DataFrame) -> DataFrame:
+    """``scored`` (run_id, fold, label, score and others; no null score) with ``calibrated``: the
+    non-decreasing function of the score that fits the labels of the run's other folds best. Null for
+    a run of one fold."""
+    counts = materialize(scored.groupBy(*RUN_FOLD, "score").agg(F.count("*").alias("n"), F.sum("label").alias("positives")), "score_counts")
+    folds = counts.select("run_id", F.col("fold").alias("held")).distinct()
+    # All folds of a score, then once for each fold less what that fold has.
+    whole = counts.groupBy("run_id", "score").agg(F.sum("n").alias("n"), F.sum("positives").alias("positives"))
+    own = counts.select("run_id", "score", F.col("fold").alias("held"), F.col("n").alias("own_n"), F.col("positives").alias("own"))
+    others = (
+        whole.join(folds, "run_id").join(own, ["run_id", "score", "held"], "left")
+        .select("run_id", F.col("held").alias("fold"), "score", (F.col("n") - F.coalesce("own_n", F.lit(0))).alias("n"), (F.col("positives") - F.coalesce("own", F.lit(0))).alias("positives"))
+        .filter("n > 0")
+    )
+    blocks = materialize(isotonic_blocks(others, RUN_FOLD), "isotonic_blocks")
+    values = isotonic_values(counts.select(*RUN_FOLD, "score"), blocks, RUN_FOLD)
+    return scored.join(values, [*RUN_FOLD, "score"], "left").select(*scored.columns, "calibrated")

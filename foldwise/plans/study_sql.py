@@ -412,3 +412,49 @@ prev AS (SELECT run_id, avg(label) AS pv FROM (SELECT DISTINCT * FROM oof_predic
 SELECT run_id, CAST(10 - bin AS INTEGER) AS decile, n, positive_rate, CASE WHEN pv > 0 THEN positive_rate / pv END AS lift
 FROM cal JOIN prev USING (run_id)
 """
+
+FOLD_SCORE_SHIFT_SQL = "WITH auc AS (" + AUC_ROC_BY_FOLD_SQL + "), means AS (" + """
+  SELECT run_id, fold, avg(score) AS score FROM (SELECT DISTINCT * FROM oof_predictions) WHERE score IS NOT NULL GROUP BY run_id, fold
+)
+SELECT run_id, count(*) AS n_folds, avg(score) AS score_mean, stddev_samp(score) AS score_std, max(score) - min(score) AS score_range,
+  avg(auc_roc) AS auc_mean, stddev_samp(auc_roc) AS auc_std, max(auc_roc) - min(auc_roc) AS auc_range
+FROM means JOIN auc USING (run_id, fold) GROUP BY run_id
+"""
+
+METRICS_BY_SLICE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM oof_predictions), r AS (SELECT DISTINCT * FROM scored_rows),
+joined AS (SELECT p.run_id, label, score, prediction, stratum, pickup_month, pickup_hour FROM p LEFT JOIN r ON p.run_id = r.run_id AND p.row_ref = r.row_ref),
+long AS (
+  SELECT run_id, label, score, prediction, 'stratum' AS dimension, stratum AS value FROM joined
+  UNION ALL SELECT run_id, label, score, prediction, 'pickup_month', CAST(pickup_month AS VARCHAR) FROM joined
+  UNION ALL SELECT run_id, label, score, prediction, 'pickup_hour', CAST(pickup_hour AS VARCHAR) FROM joined
+),
+ranked AS (
+  SELECT run_id, dimension, value, label,
+    rank() OVER w + (count(*) OVER (PARTITION BY run_id, dimension, value, score) - 1) / 2.0 AS position
+  FROM long WHERE score IS NOT NULL WINDOW w AS (PARTITION BY run_id, dimension, value ORDER BY score)
+),
+auc AS (
+  SELECT run_id, dimension, value, CASE WHEN count_if(label = 1) = 0 OR count_if(label = 0) = 0 THEN NULL ELSE
+    (sum(position) FILTER (label = 1) - count_if(label = 1) * (count_if(label = 1) + 1) / 2.0) / (count_if(label = 1)::DOUBLE * count_if(label = 0)) END AS auc_roc
+  FROM ranked GROUP BY ALL
+),
+hard AS (
+  SELECT run_id, dimension, value, count(*) AS n, avg(label) AS prevalence,
+    coalesce(count_if(label = 1 AND prediction = 1) / nullif(count_if(label = 1 AND prediction IS NOT NULL), 0), 0.0) AS recall,
+    coalesce(count_if(label = 0 AND prediction = 0) / nullif(count_if(label = 0 AND prediction IS NOT NULL), 0), 0.0) AS specificity
+  FROM long GROUP BY ALL
+)
+SELECT h.run_id, h.dimension, h.value, n, prevalence, recall, specificity, auc_roc
+FROM hard h LEFT JOIN auc a ON h.run_id = a.run_id AND h.dimension = a.dimension AND h.value IS NOT DISTINCT FROM a.value
+"""
+
+RERUN_SPREAD_SQL = """
+WITH m AS (SELECT DISTINCT * FROM cv_fold_metrics),
+long AS (UNPIVOT m ON auc_roc, auc_pr, f1, mcc, balanced_accuracy, precision, recall, accuracy INTO NAME metric VALUE value),
+runs AS (SELECT run_id, metric, avg(value) AS mean, var_samp(value) AS variance FROM long GROUP BY run_id, metric)
+SELECT min(run_id) AS first_run_id, metric, count(*) AS n_runs, avg(mean) AS mean, stddev_samp(mean) AS between_std, sqrt(avg(variance)) AS within_std
+FROM runs JOIN model_runs USING (run_id)
+GROUP BY metric, model_kind, num_trees, max_depth, k_folds, train_rows, features, params.min_instances_per_node, params.subsampling_rate, params.feature_subset
+HAVING count(*) > 1
+"""

@@ -205,6 +205,12 @@ def ingest_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(conformed_trips(spark, data_dir), "conformed_trips")
 
 
+def ingest_trip_folder(spark: SparkSession, folders: list[str], output_dir: str | None = None) -> DataFrame:
+    """Load the monthly trip files of the first folder that holds any, in whatever layouts they came,
+    into one conformed table that names each row's source table and month."""
+    return publish(src.read_monthly_files(spark, folders), "monthly_trips", output_dir)
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each layout's physical columns map onto the canonical schema."""
     return src.schema_drift_report(spark, src.layout_paths(data_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 PREDICTION_KEY = ["pred_id"]
 FOLD_METRIC_KEY = ["run_id", "fold"]
 IMPORTANCE_KEY = ["run_id", "fold", "feature"]
+SCORED_ROW_KEY = ["run_id", "row_ref"]
 
 # Logged test metrics of a fold, in reporting order.
 TEST_METRICS = ["auc_roc", "auc_pr", "f1", "mcc", "balanced_accuracy", "precision", "recall", "accuracy"]
@@ -53,5 +54,10 @@ def importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_importances(read_table(spark, data_dir, "fold_importances"))
 
 
+def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is known of the rows that stored predictions scored, repeated rows counted once."""
+    return read_table(spark, data_dir, "scored_rows").dropDuplicates(SCORED_ROW_KEY)
+
+
 def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_runs")

@@ -9,11 +9,13 @@ INT64 with DOUBLE in one scan, so each layout is scanned on its own and conforme
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 TRIP_KEY = "trip_id"
 
@@ -91,9 +93,9 @@ def conform_schema(df: DataFrame, schema: T.StructType = CANONICAL_TRIP_SCHEMA,
     return df.select(*cols)
 
 
-def read_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Scan one layout (a Parquet file or folder whose files share one physical schema)."""
-    return spark.read.parquet(path)
+def read_layout(spark: SparkSession, *paths: str) -> DataFrame:
+    """Scan one layout (Parquet files or folders whose files share one physical schema)."""
+    return spark.read.parquet(*paths)
 
 
 def list_files(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> list[str]:
@@ -119,6 +121,51 @@ def scan_drifting_parquet(
     return union_conformed([conform_schema(spark.read.parquet(*paths), schema) for paths in groups.values()])
 
 
+#: Where a monthly file's path names its table and month: ``.../yellow_2024-01.parquet`` or, with
+#: partition folders, ``.../source_table=yellow/source_month=2024-01/part-0.parquet``.
+MONTHLY_FILE = r"([^/=]+)[/_](?:[^/=]+=)?(\d{4}-\d{2})(?:\.parquet)?(?:/[^/]+)?\.parquet$"
+
+
+def monthly_files(spark: SparkSession, folder: str) -> dict[tuple[str, str], list[str]]:
+    """Paths of the monthly files anywhere below ``folder`` by (table, month); none if it does not exist."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    try:
+        paths = [r["path"] for r in reader.load(folder).select("path").collect()]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    found: dict[tuple[str, str], list[str]] = {}
+    for path in sorted(paths):
+        if named := re.search(MONTHLY_FILE, path):
+            found.setdefault((named[1], named[2]), []).append(path)
+    return found
+
+
+def read_monthly_files(spark: SparkSession, folders: list[str], schema: T.StructType = CANONICAL_TRIP_SCHEMA) -> DataFrame:
+    """The monthly files of the first folder that holds any, conformed and united, repeats kept.
+
+    ``source_table`` and ``source_month`` say which file a row comes from. Files of one table and
+    month share a physical schema, which is read once; all files of equal schema are one scan.
+    """
+    for folder in folders:
+        if files := monthly_files(spark, folder):
+            break
+    else:
+        raise FileNotFoundError(f"no monthly files in any of {folders}")
+    scans: dict[str, list[str]] = {}
+    for paths in files.values():
+        scans.setdefault(spark.read.parquet(paths[0]).schema.json(), []).extend(paths)
+    frames = []
+    path = F.col("_metadata.file_path")
+    for paths in scans.values():
+        scan = read_layout(spark, *paths)
+        origin = scan.select("*", F.regexp_extract(path, MONTHLY_FILE, 1).alias("__table"), F.regexp_extract(path, MONTHLY_FILE, 2).alias("__month"))
+        named = T.StructType([*schema.fields, T.StructField("__table", T.StringType()), T.StructField("__month", T.StringType())])
+        frames.append(conform_schema(origin, named).withColumnsRenamed({"__table": "source_table", "__month": "source_month"}))
+    return union_conformed(frames)
+
+
 def layout_paths(data_dir: str, layouts: tuple[str, ...] = TRIP_LAYOUTS) -> dict[str, str]:
     return {name: f"{data_dir.rstrip('/')}/{name}.parquet" for name in layouts}
 

@@ -12,7 +12,7 @@ import os
 
 import duckdb
 
-TABLES = ["trip_records", "trip_records_v1", "model_runs", "oof_predictions", "cv_fold_metrics", "fold_importances"]
+TABLES = ["trip_records", "trip_records_v1", "model_runs", "oof_predictions", "cv_fold_metrics", "fold_importances", "scored_rows"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

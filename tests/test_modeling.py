@@ -5,6 +5,7 @@ resumes without repeating or keeping partial folds."""
 import tempfile
 
 import pytest
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
 from foldwise.operators import crossval as cv
@@ -20,7 +21,7 @@ def encoded(spark, small_dir):
 
 
 def test_scores_are_probabilities_and_rows_scored_once(encoded):
-    model = mo.fit_forest(encoded.filter(F.col("fold") != 0), SMALL)
+    model = mo.fit_classifier(encoded.filter(F.col("fold") != 0), SMALL)
     test = encoded.filter(F.col("fold") == 0)
     scored = mo.score_rows(model, test, SMALL)
     assert scored.count() == test.count()
@@ -40,7 +41,7 @@ def test_slots_are_named_in_each_models_own_order(encoded):
         train = encoded.union(often).union(often).union(often).union(often)
         counts = {c: {r[0]: r[1] for r in train.transform(lambda d: mo.complete_rows(d, SMALL.numeric)).groupBy(c).count().collect()} for c in SMALL.categorical}
         wanted = SMALL.numeric + [f"{c}_{v}" for c in SMALL.categorical for v in sorted(counts[c], key=lambda v, c=c: (-counts[c][v], v))]
-        model = mo.fit_forest(train, SMALL)
+        model = mo.fit_classifier(train, SMALL)
         assert mo.slot_names(model, SMALL) == wanted
         attributes = model.transform(mo.model_input(train, SMALL).limit(0)).schema["features"].metadata["ml_attr"]["attrs"]
         assert {a["idx"]: a["name"] for group in attributes.values() for a in group} == dict(enumerate(wanted))
@@ -49,8 +50,8 @@ def test_slots_are_named_in_each_models_own_order(encoded):
 def test_same_data_same_scores(encoded):
     train = encoded.filter(F.col("fold") != 0)
     test = encoded.filter(F.col("fold") == 0)
-    a = {r.trip_id: r.score for r in mo.score_rows(mo.fit_forest(train, SMALL), test, SMALL).collect()}
-    b = {r.trip_id: r.score for r in mo.score_rows(mo.fit_forest(train.repartition(3), SMALL), test, SMALL).collect()}
+    a = {r.trip_id: r.score for r in mo.score_rows(mo.fit_classifier(train, SMALL), test, SMALL).collect()}
+    b = {r.trip_id: r.score for r in mo.score_rows(mo.fit_classifier(train.repartition(3), SMALL), test, SMALL).collect()}
     assert a == b
 
 
@@ -65,7 +66,7 @@ def test_unseen_category_is_all_zero(spark):
 
 def test_leaky_feature_refused():
     with pytest.raises(ValueError):
-        mo.forest_pipeline(mo.ForestSpec(numeric=["trip_distance", "tip_amount"]))
+        mo.classifier_pipeline(mo.ForestSpec(numeric=["trip_distance", "tip_amount"]))
 
 
 def test_resume_finishes_only_missing_folds(spark, encoded):
@@ -108,3 +109,48 @@ def test_encoded_rows_match_brute_force(spark, small_dir):
             for v in seen[c]:
                 assert getattr(e, f"{c}_{v}") == (1.0 if getattr(r, c) == v else 0.0)
         assert e.trip_distance == float(r.trip_distance) and e.pickup_hour == float(r.pickup_hour)
+
+
+def test_classifiers_share_folds_and_rows(spark, encoded, tmp_path, caplog):
+    kinds = {"forest": SMALL, "logistic": mo.ClassifierSpec(LogisticRegression(maxIter=5)), "gbt": mo.ClassifierSpec(GBTClassifier(maxIter=2, maxDepth=2, seed=1))}
+    given = {f: 1000 + f for f in range(5)}
+    with caplog.at_level("INFO", "foldwise"):
+        rows = modeling.compare_on_folds(encoded, kinds, str(tmp_path), given).collect()
+    sizes = {r["fold"]: r["count"] for r in encoded.groupBy("fold").count().collect()}
+    total = sum(sizes.values())
+    assert {(r.model_kind, r.fold, r.n_train, r.n_test) for r in rows} == {(k, f, total - n, n) for k in kinds for f, n in sizes.items()}
+    assert all(f"1003 rows given, {sizes[3]} rows scored" in caplog.text for _ in kinds)
+    kept = cv.read_committed(spark, str(tmp_path / "logistic"), "predictions")
+    assert kept.count() == total
+    areas = {r.fold: r.auc_roc for r in rows if r.model_kind == "logistic"}
+    assert cv.auc_of(kept.filter("fold = 2")) == pytest.approx(areas[2])
+
+
+def test_depth_is_chosen_without_the_fold_kept_out(encoded, tmp_path):
+    rows = modeling.tune_depth(encoded, [1, 3], str(tmp_path), SMALL).collect()
+    chosen = [r for r in rows if r.chosen]
+    assert len(rows) == 2 and len(chosen) == 1 and chosen[0].mean_auc_pr == max(r.mean_auc_pr for r in rows)
+    assert [(r.test_auc_pr is None, r.test_auc_roc is None) for r in rows if not r.chosen] == [(True, True)]
+    # Other labels in the fold kept out change its test alone.
+    flipped = encoded.withColumn("label", F.when(F.col("fold") == 0, 1 - F.col("label")).otherwise(F.col("label")))
+    again = modeling.tune_depth(flipped, [1, 3], str(tmp_path / "flipped"), SMALL).collect()
+    assert {r[:6] for r in map(tuple, again)} == {r[:6] for r in map(tuple, rows)}
+    assert next(r for r in again if r.chosen).test_auc_roc == pytest.approx(1 - chosen[0].test_auc_roc)
+
+
+def test_backtest_grows_month_by_month(encoded):
+    rows = sorted(modeling.backtest(encoded.filter("pickup_month < 5"), SMALL).collect())
+    assert [a.n_train + a.n_test for a in rows[:-1]] == [b.n_train for b in rows[1:]]
+    assert rows[-1].n_train + rows[-1].n_test == encoded.filter("pickup_month < 5").count()
+    one_label = modeling.backtest(encoded.filter("pickup_month < 3").withColumn("label", F.when(F.col("pickup_month") == 1, 1).otherwise(F.col("label"))), SMALL).collect()
+    assert [(r.auc_roc, r.auc_pr) for r in one_label] == [(None, None)]
+
+
+def test_population_is_scored_whole(spark, small_dir):
+    scored = modeling.score_population(spark, small_dir, SMALL)
+    wanted = mo.complete_rows(trips.supervised_from_sample(trips.clean_trips(spark, small_dir)), SMALL.numeric)
+    columns = ["trip_id", "stratum", "label"]
+    assert scored.columns == [*columns, "score", "prediction"]
+    assert sorted(map(tuple, scored.select(columns).collect())) == sorted(map(tuple, wanted.select(columns).collect()))
+    assert scored.groupBy("trip_id").agg(F.count_distinct("score").alias("n")).filter("n > 1").isEmpty()
+    assert scored.filter("score < 0 or score > 1 or prediction <> int(score > 0.5)").isEmpty()
