@@ -11,7 +11,7 @@ from dataclasses import replace
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators import crossval as cv
@@ -29,20 +29,17 @@ LEARNING_FRACTIONS = [0.2, 0.4, 0.6, 0.8, 1.0]
 
 
 def encoded_input(spark: SparkSession, data_dir: str, spec: mo.Spec = SPEC) -> DataFrame:
-    """Folded rows whose numeric features are all present, with what the model reads,
+    """Folded rows whose numeric features are all present, with what the model reads, from a table
     written once: every fold's fit and scoring reads it."""
     return encoded_and_given(spark, data_dir, spec)[0]
 
 
 def encoded_and_given(spark: SparkSession, data_dir: str, spec: mo.Spec = SPEC) -> tuple[DataFrame, dict[int, int]]:
     """``encoded_input``, and how many rows of each fold there were before incomplete ones were left
-    out, counted on the way."""
-    counts = Observation("folded rows")
+    out."""
     folded = trips.folded_layer(spark, data_dir, written=False)
-    folded = folded.observe(counts, *(F.count_if(F.col("fold") == f).alias(str(f)) for f in range(trips.FOLDS)))
-    rows = mo.complete_rows(folded, spec.numeric).select("trip_id", "fold", spec.label, *spec.numeric, *spec.categorical)
-    written = materialize(rows)
-    return written, {int(f): n for f, n in counts.get.items()}
+    written = materialize(folded.select("trip_id", "fold", spec.label, *spec.numeric, *spec.categorical))
+    return mo.complete_rows(written, spec.numeric), {r["fold"]: r["count"] for r in written.groupBy("fold").count().collect()}
 
 
 def index_zone_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +184,8 @@ def tune_depth(encoded: DataFrame, depths: list[int], output_dir: str, spec: mo.
         *(f(a).alias(f"{name}_{a}") for a in areas for name, f in (("mean", F.avg), ("std", F.stddev_samp)))
     )
     results = [r.asDict() for r in means.collect()]
-    best = min(results, key=lambda r: (-1.0 if r["mean_auc_pr"] is None else -r["mean_auc_pr"] - 1, r["max_depth"]))["max_depth"]
+    # Means are rounded, since the order of a sum must not decide between equals.
+    best = max(results, key=lambda r: (round(r["mean_auc_pr"] or 0.0, 12), -r["max_depth"]))["max_depth"]
     chosen = replace(spec, max_depth=best)
     model = mo.fit_classifier(rest, chosen)
     test_roc, test_pr = cv.areas(mo.score_rows(model, encoded.filter(F.col("fold") == HELD_OUT), chosen))
