@@ -25,7 +25,7 @@ from foldwise.storage import materialize
 
 LONGEST = 4
 #: Texts are read in stretches of about this many bytes.
-STRETCH_BYTES = 1 << 22
+STRETCH_BYTES = 1 << 21
 #: Candidates in one trie. More candidates take more tries, each sent out and used by itself.
 TRIE_PHRASES = 1 << 19
 #: Bits of the arrays that say which shorter phrases passed (8 MB each).
@@ -135,7 +135,6 @@ def _counted(sent: Broadcast, with_totals: bool):
         trie: Trie = sent.value
         counts = np.zeros(len(trie.base), np.int64)
         named: dict[int, tuple[str, str]] = {}
-        last = np.zeros(len(trie.base), np.int64)
         for batch in batches:
             for places in _places(batch):
                 if with_totals:
@@ -151,9 +150,9 @@ def _counted(sent: Broadcast, with_totals: bool):
                         on, states = trie.advance(states, symbols[at + width - 1])
                         at = at[on]
                     found = np.bincount(states, minlength=len(counts))
-                    last[states] = at
-                    for state in np.flatnonzero((found > 0) & (counts == 0)).tolist():
-                        named[state] = batch.column(0)[int(places.text[last[state]])].as_py(), places.phrase(int(last[state]), width)
+                    new = np.flatnonzero(((found > 0) & (counts == 0))[states])
+                    for k in new[np.unique(states[new], return_index=True)[1]].tolist():
+                        named[int(states[k])] = batch.column(0)[int(places.text[at[k]])].as_py(), places.phrase(int(at[k]), width)
                     counts += found
         if named:
             langs, phrases = zip(*named.values(), strict=True)

@@ -13,7 +13,9 @@ import numpy as np
 
 DIGIT_BITS = 8
 #: Rounds in which groups of children try random places before each left gets an area of its own.
-TRIES = 12
+TRIES = 24
+#: New places for each new child before that.
+ROOM = 2
 
 
 @dataclass
@@ -43,29 +45,31 @@ class Trie:
         return alive, states
 
 
-def _place(groups: np.ndarray, digits: np.ndarray, free: np.ndarray, start: int, rng: np.random.Generator) -> tuple[np.ndarray, int]:
+def _place(groups: np.ndarray, digits: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A base for each group of children, so that no two children share a place.
 
     ``groups`` numbers the children's groups from 0 in ascending order. ``free`` says which places
-    are; those from ``start`` on all are. Returns the bases and the new start.
+    are. Returns the bases and the longer array of what is free afterwards.
     """
     base = np.zeros(int(groups[-1]) + 1, np.int64)
+    free = np.concatenate([free, np.ones(ROOM * len(groups) + (1 << DIGIT_BITS), bool)])
+    rng = np.random.default_rng(len(free))
     for _ in range(TRIES):
-        if not len(groups) or start < 2 << DIGIT_BITS:
-            break
-        guess = rng.integers(0, start - (1 << DIGIT_BITS), len(base))
+        guess = rng.integers(0, len(free) - (1 << DIGIT_BITS) + 1, len(base))
         place = guess[groups] + digits
-        first = np.full(start, len(base), np.int64)
-        np.minimum.at(first, place, groups)
+        first = np.full(len(free), len(base), np.int32)
+        np.minimum.at(first, place, groups.astype(np.int32))
         bad = np.zeros(len(base), bool)
         bad[groups[~free[place] | (first[place] != groups)]] = True
         good = ~bad[groups]
         base[groups[good]] = guess[groups[good]]
         free[place[good]] = False
         groups, digits = groups[~good], digits[~good]
-    left = np.unique(groups)
-    base[left] = start + (np.arange(len(left)) << DIGIT_BITS)
-    return base, start + (len(left) << DIGIT_BITS)
+    left, own = np.unique(groups, return_inverse=True)
+    base[left] = len(free) + (np.arange(len(left)) << DIGIT_BITS)
+    free = np.concatenate([free, np.ones(len(left) << DIGIT_BITS, bool)])
+    free[base[left][own] + digits] = False
+    return base, free
 
 
 def build_trie(sequences: np.ndarray) -> Trie:
@@ -74,9 +78,7 @@ def build_trie(sequences: np.ndarray) -> Trie:
     keys = keys[keys != 0]
     codes = np.where(sequences != 0, np.searchsorted(keys, sequences) + 1, 0)
     digits = max(1, -(-int(len(keys)).bit_length() // DIGIT_BITS))
-    rng = np.random.default_rng(0)
-    start = len(keys) + 1
-    free = np.zeros(start, bool)
+    free = np.zeros(len(keys) + 1, bool)
     parents, places, bases = [], [], []
     states = codes[:, 0]
     for column in range(1, codes.shape[1]):
@@ -89,16 +91,14 @@ def build_trie(sequences: np.ndarray) -> Trie:
             child, of = np.unique(states << DIGIT_BITS | digit, return_inverse=True)
             parent, group = np.unique(child >> DIGIT_BITS, return_inverse=True)
             digit = child & ((1 << DIGIT_BITS) - 1)
-            base, end = _place(group, digit, free, start, rng)
+            base, free = _place(group, digit, free)
             place = base[group] + digit
-            free = np.concatenate([free, np.ones(end - start, bool)])
-            free[place] = False
-            start = end
             parents.append(child >> DIGIT_BITS)
             places.append(place)
             bases.append((parent, base))
             states = place[of]
-    trie = Trie(keys, np.zeros(start + (1 << DIGIT_BITS), np.int32), np.full(start + (1 << DIGIT_BITS), -1, np.int32), digits)
+    size = len(free) + (1 << DIGIT_BITS)
+    trie = Trie(keys, np.zeros(size, np.int32), np.full(size, -1, np.int32), digits)
     for parent, place in zip(parents, places, strict=True):
         trie.parent[place] = parent
     for parent, base in bases:
