@@ -25,16 +25,28 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return keep_known_languages(docs, train_language_model(docs.filter(~held_out())))
 
 
+def _with_row_id(docs: DataFrame) -> DataFrame:
+    """``__row`` differs wherever id or text do, so texts that share an id are told apart."""
+    return docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    others = ngram_jaccard_components(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, and one of rows with the same id and text."""
+    rows = _with_row_id(docs)
+    groups = ngram_jaccard_components(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    groups = materialize(groups, "groups")
+    kept = rows.join(groups.filter("__row <> component_id").select("__row"), "__row", "left_anti")
+    again = groups.groupBy("__row").count().filter("count > 1").select("__row")
+    once = kept.join(again, "__row", "left_semi").dropDuplicates(["__row"])
+    return kept.join(again, "__row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also with a few words changed."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(materialize(found.select("doc_id").distinct(), "benchmark-documents"), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_id(docs)
+    found = find_benchmark_passages(rows.select(F.col("__row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = materialize(found.select(F.col("doc_id").alias("__row")).distinct(), "benchmark-documents")
+    return rows.join(found, "__row", "left_anti").select(docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
