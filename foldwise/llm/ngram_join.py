@@ -9,9 +9,11 @@ for the pairs that remain.
 
 Groups of near copies never become pairs of all with all: documents with equal sets count once,
 each document is first compared with one other of its column, and only pairs still in different
-components are compared after that. For these, the shingles are counted anew, over the documents that
-remain: those found in one component alone can't link it to another and leave their documents less
-to share. No pair above the bound is lost by this.
+components are compared after that. The first round takes each column's most central document, the
+one that shares most of its set: copies with a few changes each resemble it more than one another.
+For the pairs left at the end, the shingles are counted anew, over the documents that remain: those
+found in one component alone can't link it to another and leave their documents less to share. No
+pair above the bound is lost by this.
 """
 
 from __future__ import annotations
@@ -234,11 +236,13 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
         "shingle-sets",
     )
     fits = F.least("n", "other") * bound.denominator >= F.greatest("n", "other") * bound.numerator
-    open_, links, productive = met.withColumn("component", F.col("node")), None, True
+    central = met.groupBy("node").agg((F.count("*") / F.any_value("n")).alias("shared"))
+    open_, links, productive = met.join(central, "node").withColumn("component", F.col("node")), None, True
     for k in count():
         last_round = not productive
         if not last_round:  # each node with one other of its columns
-            pick = F.struct(F.xxhash64("component", F.lit(k)).alias("order"), "node", F.col("n").alias("other"), F.col("component").alias("theirs"))
+            order = F.xxhash64("component", F.lit(k)) if k else -F.col("shared")
+            pick = F.struct(order.alias("order"), "node", F.col("n").alias("other"), F.col("component").alias("theirs"))
             pairs = (
                 open_.withColumn("hub", F.min(pick).over(column))
                 .select("node", "n", "component", "hub.other", "hub.theirs", F.col("hub.node").alias("hub"))
