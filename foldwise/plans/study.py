@@ -303,6 +303,42 @@ def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- what runs have stored
+
+
+def find_incomplete_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folds whose stored results are missing or incomplete, to rerun them before runs are compared.
+
+    Each run names the artifacts it keeps. ``n_rows`` counts a fold's rows of one; ``n_lacking`` its
+    predictions without score or class, its null metrics, or the run's features without an importance
+    (null where the fold has no rows at all)."""
+    runs = st.model_runs(spark, data_dir).filter("k_folds > 0").select("run_id", "k_folds", "artifacts", "features").distinct()
+    expected = (
+        runs.withColumn("artifact", F.explode(F.array_distinct("artifacts")))
+        .filter(F.col("artifact").isin("predictions", "metrics", "importances"))
+        .select("run_id", "artifact", "features", F.explode(F.sequence(F.lit(0), F.col("k_folds") - 1)).alias("fold"))
+    )
+
+    def stored(rows: DataFrame, artifact: str, nulls, names=F.lit(None).cast("array<string>")) -> DataFrame:
+        found = [F.count("*").alias("n_rows"), F.sum(nulls).alias("nulls"), names.alias("names")]
+        return rows.groupBy(*RUN_FOLD).agg(*found).withColumn("artifact", F.lit(artifact))
+
+    no_result = F.col("score").isNull() | F.col("prediction").isNull()
+    null_metrics = sum((F.col(c).isNull().cast("int") for c in ALL_LOGGED), F.lit(0))
+    found = (
+        stored(_preds(spark, data_dir), "predictions", no_result.cast("int"))
+        .unionByName(stored(st.fold_metrics(spark, data_dir), "metrics", null_metrics))
+        .unionByName(stored(st.importances(spark, data_dir), "importances", F.lit(0), F.collect_set("feature")))
+    )
+    absent = F.size(F.array_except(F.array_compact(F.coalesce("features", F.array().cast("array<string>"))), "names"))
+    lacking = F.when(F.col("artifact") == "importances", absent).otherwise(F.col("nulls")).cast("long")
+    return (
+        expected.join(found, ["run_id", "fold", "artifact"], "left")
+        .select("run_id", "artifact", "fold", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), F.when(F.col("n_rows") > 0, lacking).alias("n_lacking"))
+        .filter("n_rows = 0 or n_lacking > 0")
+    )
+
+
 # ---------------------------------------------------------------- where and how far results move
 
 

@@ -458,3 +458,26 @@ FROM runs JOIN model_runs USING (run_id)
 GROUP BY metric, model_kind, num_trees, max_depth, k_folds, train_rows, features, params.min_instances_per_node, params.subsampling_rate, params.feature_subset
 HAVING count(*) > 1
 """
+
+FIND_INCOMPLETE_FOLDS_SQL = """
+WITH runs AS (SELECT DISTINCT run_id, k_folds, artifacts, features FROM model_runs),
+kept AS (SELECT DISTINCT run_id, k_folds, unnest(artifacts) AS artifact FROM runs),
+expected AS (SELECT run_id, artifact, unnest(range(k_folds))::INTEGER AS fold FROM kept WHERE artifact IN ('predictions', 'metrics', 'importances')),
+names AS (SELECT DISTINCT run_id, unnest(features) AS feature FROM runs),
+i AS (SELECT DISTINCT * FROM fold_importances),
+found AS (
+  SELECT run_id, fold, 'predictions' AS artifact, count(*) AS n_rows, count_if(score IS NULL OR prediction IS NULL) AS n_lacking
+  FROM (SELECT DISTINCT * FROM oof_predictions) GROUP BY ALL
+  UNION ALL
+  SELECT run_id, fold, 'metrics', count(*), 9 * count(*) - count(auc_roc) - count(auc_pr) - count(f1) - count(mcc)
+    - count(balanced_accuracy) - count(precision) - count(recall) - count(accuracy) - count(auc_roc_train)
+  FROM (SELECT DISTINCT * FROM cv_fold_metrics) GROUP BY ALL
+  UNION ALL
+  SELECT f.run_id, f.fold, 'importances', any_value(f.n), count(n.feature) FILTER (NOT EXISTS (
+    SELECT 1 FROM i WHERE i.run_id = f.run_id AND i.fold = f.fold AND i.feature = n.feature))
+  FROM (SELECT run_id, fold, count(*) AS n FROM i GROUP BY ALL) f LEFT JOIN names n USING (run_id) GROUP BY f.run_id, f.fold
+)
+SELECT run_id, artifact, fold, coalesce(n_rows, 0) AS n_rows, n_lacking
+FROM expected LEFT JOIN found USING (run_id, artifact, fold)
+WHERE n_rows IS NULL OR n_lacking > 0
+"""
