@@ -164,6 +164,39 @@ def best_threshold(sweep: DataFrame, by: list[str], default: float = 0.5) -> Dat
     ).select(*by, (-F.col("__b.__neg_t")).alias("best_threshold"), F.col("__b.f1").alias("best_f1"), "f1_at_half")
 
 
+def cost_threshold(scored: DataFrame, fn_costs: list[float]) -> DataFrame:
+    """Threshold of least total cost per run, where a false positive costs 1 and a false negative each
+    of ``fn_costs``; the lowest wins a tie.
+
+    ``mean_cost`` is what a row costs when each fold is judged by the threshold that is best for the
+    run's other folds (null for a run of one fold), ``mean_cost_at_half`` what it costs at 0.5.
+    """
+    sweep = materialize(threshold_sweep(scored, ["run_id", "fold"]).select("run_id", "fold", "threshold", "tp", "fp", "fn", "tn"), "fold_sweeps")
+    every_fold = Window.partitionBy("run_id", "threshold")
+    costs = (
+        sweep.withColumn("all_fp", F.sum("fp").over(every_fold)).withColumn("all_fn", F.sum("fn").over(every_fold))
+        .withColumn("folds", F.count("*").over(every_fold))
+        .withColumn("fn_cost", F.explode(F.array(*map(F.lit, fn_costs))))
+    )
+    own = F.col("fp") + F.col("fn_cost") * F.col("fn")
+    whole = F.col("all_fp") + F.col("fn_cost") * F.col("all_fn")
+    others = F.col("all_fp") - F.col("fp") + F.col("fn_cost") * (F.col("all_fn") - F.col("fn"))
+    by_fold = costs.groupBy("run_id", "fn_cost", "fold").agg(
+        F.any_value(F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n"),
+        F.min(F.struct(whole.alias("cost"), "threshold")).alias("best"),
+        F.min(F.struct(others.alias("cost"), "threshold", own.alias("own"))).alias("held_out"),
+        F.max(F.when(F.col("threshold") == 0.5, own)).alias("at_half"),
+        F.any_value("folds").alias("folds"),
+    )
+    n = F.sum("n")
+    return by_fold.groupBy("run_id", "fn_cost").agg(
+        n.alias("n"),
+        F.min("best.threshold").alias("threshold"),
+        F.when(F.any_value("folds") > 1, F.sum("held_out.own") / n).alias("mean_cost"),
+        (F.sum("at_half") / n).alias("mean_cost_at_half"),
+    )
+
+
 def trivial_baseline(scored: DataFrame, by: list[str], label: str = "label") -> DataFrame:
     """Majority-class reference: prevalence, its accuracy, AUC-ROC 0.5 and AUC-PR = prevalence."""
     prev = F.avg(F.col(label).cast("double"))

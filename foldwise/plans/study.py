@@ -68,6 +68,11 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.best_threshold(cl.threshold_sweep(_preds(spark, data_dir), RUN), RUN)
 
 
+def choose_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's cheapest threshold where a missed positive costs 0.25, 1 or 4 false alarms."""
+    return cl.cost_threshold(_preds(spark, data_dir), [0.25, 1.0, 4.0])
+
+
 def trivial_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority-class baseline per run (rows with a null score included)."""
     return cl.trivial_baseline(_preds(spark, data_dir), RUN)

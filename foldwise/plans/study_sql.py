@@ -481,3 +481,22 @@ SELECT run_id, artifact, fold, coalesce(n_rows, 0) AS n_rows, n_lacking
 FROM expected LEFT JOIN found USING (run_id, artifact, fold)
 WHERE n_rows IS NULL OR n_lacking > 0
 """
+
+CHOOSE_COST_THRESHOLD_SQL = """
+WITH p AS (SELECT DISTINCT * FROM oof_predictions WHERE score IS NOT NULL),
+costs AS (
+  SELECT run_id, fold, fn_cost, i / 40.0::DOUBLE AS threshold, count(*) AS n,
+    count_if(label <> 1 AND score >= i / 40.0::DOUBLE) + fn_cost * count_if(label = 1 AND score < i / 40.0::DOUBLE) AS cost
+  FROM p, range(2, 39) t(i), (VALUES (0.25::DOUBLE), (1.0), (4.0)) c(fn_cost) GROUP BY run_id, fold, fn_cost, i
+),
+whole AS (SELECT run_id, fn_cost, threshold, sum(n) AS n, sum(cost) AS cost FROM costs GROUP BY ALL),
+best AS (SELECT * FROM whole QUALIFY row_number() OVER (PARTITION BY run_id, fn_cost ORDER BY cost, threshold) = 1),
+others AS (
+  SELECT a.run_id, a.fn_cost, a.fold, a.threshold, any_value(a.cost) AS own, sum(b.cost) AS cost
+  FROM costs a JOIN costs b ON a.run_id = b.run_id AND a.fn_cost = b.fn_cost AND a.threshold = b.threshold AND a.fold <> b.fold GROUP BY ALL
+),
+held_out AS (SELECT * FROM others QUALIFY row_number() OVER (PARTITION BY run_id, fn_cost, fold ORDER BY cost, threshold) = 1)
+SELECT b.run_id, b.fn_cost, b.n::BIGINT AS n, b.threshold,
+  (SELECT sum(own) FROM held_out h WHERE h.run_id = b.run_id AND h.fn_cost = b.fn_cost) / b.n AS mean_cost, w.cost / b.n AS mean_cost_at_half
+FROM best b JOIN whole w ON b.run_id = w.run_id AND b.fn_cost = w.fn_cost AND w.threshold = 0.5
+"""

@@ -34,6 +34,13 @@ def test_binary_metrics_of_eight(eight):
     assert r.mcc == pytest.approx(0.258199, abs=1e-6)
 
 
+def test_cost_threshold_of_eight_in_two_folds(eight):
+    twice = eight.union(eight.withColumn("fold", F.lit(1)))
+    r = cl.cost_threshold(twice, [4.0]).first()
+    assert (r.n, r.threshold, r.mean_cost, r.mean_cost_at_half) == (16, 0.325, 0.25, 0.75)
+    assert cl.cost_threshold(eight, [4.0]).first().mean_cost is None
+
+
 def test_curves_of_eight(eight):
     by = ["run_id", "fold"]
     pts = cu.curve_points(eight, by)

@@ -55,7 +55,7 @@ ODD = [
     "trip_amount_quantiles", "draw_stratified_sample", "build_supervised_set", "fold_sizes",
     "auc_roc_by_fold", "auc_pr_by_fold", "binary_metrics_by_fold", "calibration_curve", "threshold_sweep",
     "metric_summary", "metric_box_summary", "importance_stability", "run_leaderboard", "prediction_fold_audit",
-    "fold_score_shift", "metrics_by_slice", "rerun_spread", "find_incomplete_folds",
+    "fold_score_shift", "metrics_by_slice", "rerun_spread", "find_incomplete_folds", "choose_cost_threshold",
 ]
 
 
