@@ -1,19 +1,20 @@
 """Documents whose word shingle sets have a Jaccard similarity above a bound, linked exactly.
 
 The overlaps of all documents are the product of the document-by-shingle incidence matrix with
-its transpose. It is worked out in two blocks of columns. The first holds, for each document,
-only its rarest shingles: of a set of size n, ``n - ceil(t * n) + 1`` of them, since two sets of
-similarity t or more must meet there under any common order of the shingles. Pairs that have no
-overlap there, or too little for their sizes, are discarded. The second block completes the overlap
-for the pairs that remain.
+its transpose. Only documents that meet in a first block of columns can be similar. It holds, for each
+document, only its rarest shingles: of a set of size n, ``n - ceil(t * n) + 1`` of them, since two
+sets of similarity t or more must meet there under any common order of the shingles.
 
 Groups of near copies never become pairs of all with all: documents with equal sets count once,
 each document is first compared with one other of its column, and only pairs still in different
 components are compared after that. The first round takes each column's most central document, the
 one that shares most of its set: copies with a few changes each resemble it more than one another.
 For the pairs left at the end, the shingles are counted anew, over the documents that remain: those
-found in one component alone can't link it to another and leave their documents less to share. No
-pair above the bound is lost by this.
+found in one component alone can't link it to another and leave their documents less to share.
+Documents with the same central one are then gathered into blocks of rows of a bounded size. Two
+blocks whose first columns meet are multiplied in one task, which adds up the overlaps and discards
+pairs below the bound for their sizes. So a large group whose members are all nearly similar costs
+products of blocks and no row for each pair. No pair above the bound is lost by this.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.bits import broadcast_bits, has_bit
@@ -43,6 +45,11 @@ LEVELS = (1, 2, 4, 6, 8)
 #: Documents are compared with one other each, again and again, until a round links less than this
 #: share of them; then all remaining pairs are.
 LEAST_LINKED = 0.02
+#: Shingles and documents in one block of rows, about; a longer document is a block of its own.
+BLOCK_SHINGLES = 1 << 17
+BLOCK_DOCS = 512
+#: Columns multiplied at a time.
+COLUMNS = 2048
 
 _BELOW = np.uint64(int(COUNTED * 2**64))
 
@@ -85,14 +92,13 @@ def _frequent(docs: DataFrame, width: int) -> tuple[list[Broadcast], bool]:
 def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fraction):
     """Per document: size and digest of its set, and the shingles of the first block of columns.
 
-    Counted shingles come by level, then those not counted; ``last`` is the place in this order up
-    to which the block holds all of the document's shingles. Those known to occur nowhere else are
+    Counted shingles come by level, then those not counted. Those known to occur nowhere else are
     left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, one, two, last, keys = [], [], [], [], []
+            size, one, two, keys = [], [], [], []
             for _, s in shingle_sets(batch.column(1), width):
                 n = len(s)
                 first = n - -(-n * bound.numerator // bound.denominator) + 1 if n else 0
@@ -100,7 +106,6 @@ def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fr
                 level = np.full(n, len(frequent) + 1, np.uint8)
                 level[:counted] = sum(has_bit(bits.value, s[:counted]).view(np.uint8) for bits in frequent)
                 block = np.argsort(level, kind="stable")[:first]
-                last.append((int(level[block[-1]]) << 60 | int(s[block[-1]]) >> 4) if n else 0)
                 if complete:  # a counted shingle without its bit occurs in no other document
                     block = block[level[block] > 0]
                 a, b = _digest(s)
@@ -111,24 +116,63 @@ def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fr
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.record_batch(
-                [batch.column(0), *(pa.array(x, pa.int64()) for x in (size, one, two, last)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "n", "one", "two", "last", "keys"],
+                [batch.column(0), *(pa.array(x, pa.int64()) for x in (size, one, two)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                names=["doc_id", "n", "one", "two", "keys"],
             )
 
     return run
 
 
-def _enough(bound: Fraction) -> Column:
-    """Whether a pair (n, last; other, until) with ``met`` shingles in common in the first block can
-    still be similar.
+def _incidence(rows: np.ndarray, keys: np.ndarray, columns: np.ndarray, n_rows: int) -> np.ndarray:
+    """The rows of the incidence matrix, for the sorted shingles ``columns`` only."""
+    at = np.minimum(np.searchsorted(columns, keys), len(columns) - 1)
+    held = columns[at] == keys
+    matrix = np.zeros((n_rows, len(columns)), np.float32)
+    matrix[rows[held], at[held]] = 1
+    return matrix
 
-    Both blocks hold all shingles up to the smaller ``last``. Beyond it, the document that this is
-    the end of has only what its block leaves out.
-    """
-    n = F.when(F.col("last") <= F.col("until"), F.col("n")).otherwise(F.col("other"))
-    left_out = F.ceil(n * bound.numerator / bound.denominator) - 1
-    needed = (F.col("n") + F.col("other")) * bound.numerator
-    return (F.col("met") + left_out) * (bound.numerator + bound.denominator) >= needed
+
+def _forest(pairs: np.ndarray) -> list[int]:
+    """Places of pairs that join all that ``pairs`` join, without a loop."""
+    above: dict[int, int] = {}
+
+    def top(k: int) -> int:
+        while (up := above.get(k, k)) != k:
+            above[k] = k = above.get(up, up)
+        return k
+
+    kept = []
+    for i, (x, y) in enumerate(pairs.tolist()):
+        x, y = top(x), top(y)
+        if x != y:
+            above[x] = y
+            kept.append(i)
+    return kept
+
+
+def _products(bound: Fraction):
+    """Links between documents of two blocks of rows, as many as join their components."""
+    t, of = bound.numerator, bound.denominator
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                sides = []
+                for column in batch.columns[2:]:
+                    node, n, component, keys = column[i].values.flatten()
+                    rows = np.repeat(np.arange(len(node)), pc.list_value_length(keys).to_numpy())
+                    sides.append((node.to_numpy(), n.to_numpy(), component.to_numpy(), rows, keys.flatten().to_numpy()))
+                (a, n, ours, rows, keys), (b, other, theirs, others, their_keys) = sides
+                overlap = np.zeros((len(a), len(b)), np.int64)
+                common = np.intersect1d(keys, their_keys)
+                for k in range(0, len(common), COLUMNS):
+                    columns = common[k : k + COLUMNS]
+                    overlap += (_incidence(rows, keys, columns, len(a)) @ _incidence(others, their_keys, columns, len(b)).T).astype(np.int64)
+                x, y = np.nonzero((overlap * (t + of) >= (n[:, None] + other) * t) & (ours[:, None] != theirs))
+                links = _forest(np.stack([ours[x], theirs[y]], axis=1))
+                yield pa.record_batch([pa.array(a[x[links]]), pa.array(b[y[links]])], names=["a", "b"])
+
+    return run
 
 
 def _sets(wanted: Broadcast, width: int):
@@ -170,25 +214,55 @@ def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*same, pa.array(h)], names=["node", "n", "component", "h"])
 
 
-def _rarest_between(open_: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
-    """The first block of columns again, for links between components of the documents in ``open_``.
+def _shared_between(open_: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
+    """Documents (node, n, component, keys) of ``open_`` that may be linked to another component.
 
-    Each document's shingles are ordered by whether other components have them, then by count.
-    ``rest`` is how many the document has from this one on.
+    ``keys`` are all shingles that other components have too, the rarest first.
     """
     whole = open_.select("node", "n", "component").distinct().join(sets, "node").select("node", "n", "component", "shingles")
     shingles = materialize(whole.mapInArrow(_exploded, "node long, n long, component long, h long"), "open-sets")
     counts = shingles.groupBy("h").agg(F.count("*").alias("count"), F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    shared = shingles.join(counts.select("h", "count"), "h")
-    # Counted from the last place, so that shingles of one component alone need no rows.
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("h")))
     return (
-        shared.withColumn("rest", rest)
-        .filter(F.col("rest") * bound.denominator >= F.col("n") * bound.numerator)
-        .select("h", "node", "n", "component", "rest")
+        shingles.join(counts.select("h", "count"), "h")
+        .groupBy("node", "n", "component")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "h"))).getField("h").alias("keys"))
+        .filter(F.size("keys") * bound.denominator >= F.col("n") * bound.numerator)
     )
 
 
+def _links_between(open_: DataFrame, central: DataFrame, bound: Fraction) -> DataFrame:
+    """Links (a, b) that join all components with similar documents in ``open_``.
+
+    ``central`` names the document that each was first compared with; those of one group have
+    the same and so come into the same few blocks of rows.
+    """
+    t, of = bound.numerator, bound.denominator
+    nodes = materialize(open_.join(central, "node", "left").withColumn("central", F.coalesce("central", "node")), "open-documents")
+    parts = F.ceil(F.greatest(F.sum(F.size("keys")) / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS))
+    large = nodes.groupBy("central").agg(parts.alias("parts")).filter("parts > 1")
+    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
+    nodes = nodes.join(large, "central", "left").withColumn("block", F.xxhash64("central", part))
+    blocks = materialize(nodes.groupBy("block").agg(F.collect_list(F.struct("node", "n", "component", "keys")).alias("rows")), "row-blocks")
+
+    first = F.slice("keys", 1, (F.size("keys") - F.ceil(F.col("n") * t / of) + 1).cast("int"))
+    columns = (
+        blocks.select("block", F.explode("rows").alias("row")).select("block", "row.*")
+        .select("block", "n", "component", F.size("keys").alias("size"), F.posexplode(first).alias("place", "h"))
+        .groupBy("h", "block")
+        .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("size") - F.col("place")).alias("rest"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    )
+    columns = materialize(columns, "block-columns")
+    x, y = columns.alias("x"), columns.alias("y")
+    met = (F.col("x.h") == F.col("y.h")) & (F.col("x.block") <= F.col("y.block"))
+    apart = F.least("x.lo", "y.lo") < F.greatest("x.hi", "y.hi")
+    fits = (F.col("x.most") * of >= F.col("y.least") * t) & (F.col("y.most") * of >= F.col("x.least") * t)
+    # The first shingle in common must leave both documents enough for the overlap.
+    reach = F.least("x.rest", "y.rest") * (t + of) >= (F.col("x.least") + F.col("y.least")) * t
+    pairs = x.join(y, met & apart & fits & reach).select(F.col("x.block").alias("p"), F.col("y.block").alias("q")).distinct()
+    both = pairs.join(blocks.toDF("p", "left"), "p").join(blocks.toDF("q", "right"), "q").select("p", "q", "left", "right")
+    return both.mapInArrow(_products(bound), "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
@@ -211,10 +285,10 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     frequent, complete = _frequent(docs, width)
     table = materialize(
-        docs.mapInArrow(_rare_first(frequent, complete, width, bound), "doc_id long, n long, one long, two long, last long, keys array<long>"), "shingle-keys"
+        docs.mapInArrow(_rare_first(frequent, complete, width, bound), "doc_id long, n long, one long, two long, keys array<long>"), "shingle-keys"
     )
     classes = materialize(
-        table.filter("n > 0").groupBy("one", "two", "n").agg(F.min("doc_id").alias("first_id"), F.min("last").alias("last"), F.any_value("keys").alias("keys")).withColumn("node", F.monotonically_increasing_id()),
+        table.filter("n > 0").groupBy("one", "two", "n").agg(F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys")).withColumn("node", F.monotonically_increasing_id()),
         "shingle-classes",
     )
     column = Window.partitionBy("h")
@@ -237,7 +311,7 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
     )
     fits = F.least("n", "other") * bound.denominator >= F.greatest("n", "other") * bound.numerator
     central = met.groupBy("node").agg((F.count("*") / F.any_value("n")).alias("shared"))
-    open_, links, productive = met.join(central, "node").withColumn("component", F.col("node")), None, True
+    open_, links, first, productive = met.join(central, "node").withColumn("component", F.col("node")), None, None, True
     for k in count():
         last_round = not productive
         if not last_round:  # each node with one other of its columns
@@ -248,21 +322,15 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
                 .select("node", "n", "component", "hub.other", "hub.theirs", F.col("hub.node").alias("hub"))
                 .filter((F.col("component") != F.col("theirs")) & fits)
                 .groupBy("node").agg(F.mode("hub").alias("hub"))
-                .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
             )
+            if not k:
+                pairs = materialize(pairs, "central-documents")
+                first = pairs.select("node", F.col("hub").alias("central"))
+            pairs = pairs.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
+            similar = _linked(pairs.distinct(), sets, bound)
         else:
-            open_ = materialize(_rarest_between(open_, sets, bound), "open-shingles")
-            left = open_.select("h", F.col("node").alias("a"), "n", "rest", F.col("component").alias("ours"))
-            right = open_.select("h", F.col("node").alias("b"), F.col("n").alias("other"), F.col("rest").alias("other_rest"), F.col("component").alias("theirs"))
-            # The first shingle in common must leave both documents enough for the overlap.
-            reach = F.least("rest", "other_rest") * (bound.numerator + bound.denominator) >= (F.col("n") + F.col("other")) * bound.numerator
-            pairs = left.join(right, "h").filter((F.col("ours") < F.col("theirs")) & fits & reach).select("a", "b").distinct()
-            blocks = classes.select("node", "n", "last", "keys")
-            pairs = (
-                pairs.join(blocks.toDF("a", "n", "last", "keys"), "a").join(blocks.toDF("b", "other", "until", "others"), "b")
-                .withColumn("met", F.size(F.array_intersect("keys", "others"))).filter(_enough(bound)).select("a", "b")
-            )
-        found = materialize(_linked(pairs.distinct(), sets, bound), "similar-pairs")
+            similar = _links_between(_shared_between(open_, sets, bound), first, bound)
+        found = materialize(similar, "similar-pairs")
         links = found if links is None else links.union(found)
         component = connected_components(links)
         if last_round:
