@@ -5,6 +5,7 @@ symbols, again and again, until too few pairs repeat. A shard is one row of a Pa
 
 ``part``, ``seq``   its place: shards in this order hold the documents in ascending doc_id
 ``doc_ids``         int64, one for each document
+``without_id``      how many documents have no id; they are the shard's first ones
 ``doc_starts``      int64, each document's first symbol in ``body``, then the number of symbols
 ``body``            the symbols, uint32 or uint16 as ``width`` says
 ``rules``           int64 pairs: rule k replaces symbol ``first_rule + k`` by two earlier ones
@@ -35,13 +36,12 @@ from foldwise.llm.words import EXACT, Remembered, hashed_words
 SHARD_TOKENS = 1 << 21
 #: A pair becomes a rule if its count in the shard is at least this.
 LEAST_PAIRS = 16
-#: Rounds of replacement, and the share of symbols below which a further one isn't worth it.
-ROUNDS = 6
+#: Rounds of replacement end when one would save less than this share of the symbols.
 LEAST_GAIN = 0.03
 
 _TABLE_BITS = 18
 SHARD_SCHEMA = (
-    "part long, seq long, width long, n_tokens long, first_rule long, doc_ids binary, doc_starts binary, body binary, rules binary, rounds binary, lengths binary"
+    "part long, seq long, width long, n_tokens long, first_rule long, without_id long, doc_ids binary, doc_starts binary, body binary, rules binary, rounds binary, lengths binary"
 )
 
 
@@ -56,9 +56,7 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int) -> tuple[np.n
     among them, the rules (pairs) and the number of rules before each round.
     """
     body, rules, rounds, used = ids.astype(np.uint32), [np.zeros((0, 2), np.int64)], [0], 0
-    for _ in range(ROUNDS):
-        if len(body) < 2:
-            break
+    while len(body) > 1:
         left, right = body[:-1], body[1:]
         place = _pair_place(left, right)
         counts = np.bincount(place, minlength=1 << _TABLE_BITS)
@@ -229,21 +227,22 @@ def _write_shards(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
         part, seq = TaskContext.get().partitionId(), 0
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
         def shard() -> pa.RecordBatch:
-            doc_ids, ids, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+            doc_ids, ids, counts = zip(*held, strict=True)
+            doc_ids, ids, counts = pa.chunked_array(doc_ids), np.concatenate(ids), np.concatenate(counts)
             first_rule = max(encoder.vocabulary, end_id + 1)
             body, starts, rules, rounds = compress(ids, np.concatenate([[0], np.cumsum(counts)]), first_rule)
             width = 2 if first_rule + len(rules) <= 1 << 16 else 4
-            arrays = (doc_ids, starts, rules, np.array(rounds), rule_lengths(rules, rounds, first_rule))
+            arrays = (doc_ids.fill_null(0).to_numpy(), starts, rules, np.array(rounds), rule_lengths(rules, rounds, first_rule))
             doc_ids_, starts_, rules_, rounds_, lengths_ = (x.astype("<i8").tobytes() for x in arrays)
-            row = [part, seq, width, len(ids), first_rule, doc_ids_, starts_, body.astype(f"<u{width}").tobytes(), rules_, rounds_, lengths_]
+            row = [part, seq, width, len(ids), first_rule, doc_ids.null_count, doc_ids_, starts_, body.astype(f"<u{width}").tobytes(), rules_, rounds_, lengths_]
             names = [x.split()[0] for x in SHARD_SCHEMA.split(", ")]
             return pa.record_batch([pa.array([x]) for x in row], names=names)
 
         for batch in batches:
-            doc_ids = batch.column(0).to_numpy()
+            doc_ids = batch.column(0)
             for first, ids, counts in encoder.encode(batch.column(1), end_id):
                 held.append((doc_ids[first : first + len(counts)], ids, counts))
                 if sum(len(x[1]) for x in held) >= SHARD_TOKENS:
@@ -259,12 +258,10 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id:
     """Encode every text of ``docs`` (doc_id, text) and write the shards to the new folder ``path``.
 
     Null text counts as empty, so it yields only ``end_id``. Rows go out in ascending doc_id; rows
-    that share one keep all their tokens, in the order of their texts. A null doc_id is an error,
-    since its place in the order isn't defined. ``tokenizer_file`` must be readable under the same
-    path on every worker.
+    that share one keep all their tokens, in the order of their texts. Rows with a null doc_id come
+    first. ``tokenizer_file`` must be readable under the same path on every worker.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumn("doc_id", F.coalesce("doc_id", F.raise_error(F.lit("doc_id is null")).cast("long")))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(_write_shards(tokenizer_file, end_id), SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
 
@@ -276,7 +273,7 @@ def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ids, starts = shard.all_tokens()
             raw, n = memoryview(ids.astype("<u4").tobytes()), len(shard.doc_ids)
             crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
-            columns = [np.full(n, row["part"]), np.full(n, row["seq"]), shard.doc_ids, starts[:-1], np.diff(starts), np.array(crc, np.int64)]
+            columns = [np.full(n, row["part"]), np.full(n, row["seq"]), pa.array(shard.doc_ids, mask=np.arange(n) < row["without_id"]), starts[:-1], np.diff(starts), np.array(crc, np.int64)]
             yield pa.record_batch([pa.array(x) for x in columns], names=["part", "seq", "doc_id", "inside", "n_tokens", "ids_crc32"])
 
 

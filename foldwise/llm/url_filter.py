@@ -19,9 +19,8 @@ _URL = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Share of a host's rank that links pass on, most rounds, and the change below which they end.
+#: Share of a host's rank that links pass on, and the change of every rank below which rounds end.
 DAMPING = 0.85
-ROUNDS = 30
 SETTLED = 1e-4
 
 
@@ -57,7 +56,8 @@ def spread_rank(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Personalised PageRank: (host, rank) from ``seeds`` (host, seed) along ``edges`` (source, target, links).
 
     A host keeps ``1 - DAMPING`` of its seed and passes DAMPING of its rank on, by links. Ranks are
-    in parts of what a seed of 1 keeps, so a host that no link reaches has its own seed.
+    in parts of what a seed of 1 keeps, so a host that no link reaches has its own seed. Rounds end
+    when no rank changes by more than SETTLED; what is passed on shrinks by DAMPING in each.
     """
     total = edges.groupBy("source").agg(F.sum("links").alias("total"))
     shares = materialize(edges.join(total, "source").select("source", "target", (F.col("links") / F.col("total") * DAMPING).alias("share")), "link-shares")
@@ -65,7 +65,7 @@ def spread_rank(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     if shares.isEmpty():
         return rank
     start, moved = seeds.select("host", F.col("seed").alias("more")), rank
-    for _ in range(ROUNDS):  # add what the last round's gain passes on
+    while True:  # add what the last round's gain passes on
         moved = materialize(
             moved.join(shares, F.col("host") == F.col("source")).groupBy("target").agg(F.sum(F.col("rank") * F.col("share")).alias("rank")).withColumnRenamed("target", "host"),
             "moved-rank",

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import string
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from foldwise.llm.mixing import mix_sources, mixed_documents
 from foldwise.llm.secrets import PATTERNS, labelled_runs, scan_secrets, train_models
 from foldwise.llm.token_count import SPACE, PieceCounter, count_tokens, read_vocabulary
 from foldwise.llm.token_shards import Shard, compress, expand, read_token_index, rule_lengths, write_token_shards
-from foldwise.llm.url_filter import Rule, filter_urls
+from foldwise.llm.url_filter import DAMPING, Rule, filter_urls, spread_rank
 
 ODD = [None, "", " ", "\n\n", "a  b \n c  ", "日本語 テスト\té 🎉🎉 x", "▁ ▁a", "12 34 !!", "x" * 5000]
 
@@ -123,7 +124,7 @@ def test_token_shards_round_trip(spark, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD, "the same words again and again " * 400, "<|endoftext|> It's", "x<|endoftext|>y.", "a.b IT'S we'll. a.'s b'.s 3's 1a2 á.b ….x J\u030c. a\u226eb a.\u0301b"]
-    docs = spark.createDataFrame([(10 * k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, start long")
+    docs = spark.createDataFrame([(10 * k or None, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, start long")
     write_token_shards(docs, path, str(tmp_path / "ids"), end_id=2)
     tokenizer, start = Tokenizer.from_file(path), 0
     index = read_token_index(spark, str(tmp_path / "ids")).orderBy("doc_id").collect()
@@ -131,8 +132,10 @@ def test_token_shards_round_trip(spark, tmp_path):
     stored = {int(i): s.tokens(k) for s in shards for k, i in enumerate(s.doc_ids)}
     for r, text in zip(index, texts, strict=True):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
-        assert (r.start, r.n_tokens, stored[r.doc_id].tolist()) == (start, len(ids), ids)
+        assert (r.start, r.n_tokens, stored[r.doc_id or 0].tolist()) == (start, len(ids), ids)
+        assert r.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
+    assert [r.doc_id for r in index] == [None, *range(10, 10 * len(texts), 10)]
 
 
 def test_grammar_gives_any_range_back():
@@ -214,6 +217,13 @@ def test_url_rules_and_links(spark):
     }
 
 
+def test_rank_settles_in_a_loop_of_links(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 4), ("c", "a", 2)], "source string, target string, links long")
+    found = {r.host: r["rank"] for r in spread_rank(spark.createDataFrame([("a", 1.0)], "host string, seed double"), edges).collect()}
+    whole = 1 / (1 - DAMPING**3)
+    assert found == pytest.approx({"a": whole, "b": whole * DAMPING, "c": whole * DAMPING**2}, abs=5e-4)
+
+
 @pytest.mark.parametrize("empty", [True, False])
 def test_operators_take_tables_without_rows_or_matches(spark, empty):
     docs = spark.createDataFrame([] if empty else [(1, "a b")], "doc_id long, text string")
