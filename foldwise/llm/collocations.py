@@ -41,7 +41,9 @@ _IS_WORD[[*b" \t"]] = False
 
 @dataclass
 class _Places:
-    """Words of consecutive texts in order, with one place of key 0 wherever a phrase must end."""
+    """Words of consecutive texts in order, with one place of key 0 wherever a phrase must end.
+
+    ``text`` is the row of the whole batch that a word stands in."""
 
     keys: np.ndarray
     text: np.ndarray
@@ -68,7 +70,7 @@ def _places(batch: pa.RecordBatch) -> Iterator[_Places]:
             text = of[w.first + np.repeat(np.arange(len(w.bounds) - 1), np.diff(w.bounds))]
             stops = np.cumsum(_STOP[w.data])
             keys.append(w.hashes ^ lang[text])
-            texts.append(text)
+            texts.append(i + text)
             starts.append(w.start + offsets[w.first])
             lengths.append(w.end - w.start)
             if len(stops):

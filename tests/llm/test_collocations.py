@@ -54,6 +54,12 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, per_trie):
     assert sorted(map(tuple, found.collect())) == _expected(rows, 5, 80, 40)
 
 
+def test_texts_after_a_long_one_keep_their_language(spark):
+    rows = [("one two, three " * 200_000, "long", "x")] + [("four five six", "en", "x")] * 6 + [("four five. seven", None, "x")] * 7
+    found = find_collocations(spark.createDataFrame(rows, SCHEMA).coalesce(1), least=5)
+    assert sorted(map(tuple, found.collect())) == _expected(rows, 5, 80, 2000)
+
+
 def test_no_texts_and_no_phrases(spark):
     assert find_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert find_collocations(spark.createDataFrame([("one two", "en", "x")], SCHEMA)).count() == 0
