@@ -105,6 +105,7 @@ def _stretches(crowded: Broadcast):
             for w in hashed_words(batch.column(1), values=EXACT):
                 grams, at = _selected(w)
                 at = at[has_bit(crowded.value, grams[at])]
+                at = at[np.diff(w.bounds)[_owners(w, at)] >= LEAST_WORDS]  # a run may be selected in a shorter text
                 text = _owners(w, at)
                 lo, hi = np.maximum(at - SIDE, w.bounds[text]), np.minimum(at, w.bounds[text + 1] - LEAST_WORDS) + 1
                 steps = np.zeros(len(w.hashes) + 1, np.int64)

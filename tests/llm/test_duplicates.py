@@ -120,3 +120,9 @@ def test_overlapping_passages_of_different_documents(spark):
     covered, wanted = _covered_words(spark, texts), _repeated_words(texts)
     assert len(wanted) >= 40 * (84 + 50 + 69)
     assert (len(covered - wanted), len(wanted - covered)) == (0, 0)
+
+
+@pytest.mark.parametrize("n_words", [47, 48, 49, 50])
+def test_many_copies_of_a_text_about_as_long_as_a_passage(spark, n_words):
+    texts = [" ".join(f"w{k}" for k in range(n_words))] * 12
+    assert _covered_words(spark, texts) == _repeated_words(texts)
