@@ -1,10 +1,11 @@
 """Phrases whose words stand together more often than their parts do apart, for each language.
 
-First the phrases that may be frequent are found length by length: a phrase can only be as
-frequent as its two parts that lack one word, so each pass over the texts counts short hashes of
-the phrases whose parts passed. Hashes may clash, so this finds too many phrases but misses none.
-Then these candidates are put into tries, and each task walks all its places through a trie at
-once and counts where they arrive. The counts of all tasks are added up by phrase.
+First the frequent phrases are found length by length, as rows of word keys: a phrase can only be
+as frequent as its two parts that lack one word, so each pass over the texts counts the phrases
+whose parts passed. The keys are enough to score the phrases and to choose each language's best.
+These and their parts are then put into a trie, and each task walks all its places through it at
+once and counts where they arrive. So the trie and what tasks return stay small, however many
+phrases are frequent. The counts of all tasks are added up by phrase.
 """
 
 from __future__ import annotations
@@ -88,60 +89,78 @@ def _places(batch: pa.RecordBatch) -> Iterator[_Places]:
         yield _Places(*spread[:3], spread[2] + spread[3], data)
 
 
-def _passed(keys: np.ndarray, bits: list[Broadcast]) -> Iterator[np.ndarray]:
-    """For 1, 2, ... words: whether the phrase from each place on may be frequent."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for places in _places(batch):
+            at = np.flatnonzero(places.keys)
+            words, first, n = np.unique(places.keys[at], return_index=True, return_counts=True)
+            langs = batch.column(0).take(pa.array(places.text[at[first]]))
+            yield pa.record_batch([langs, pa.array(words.view(np.int64)), pa.array(n)], names=["lang", "word", "n"])
+
+
+def _passed(keys: np.ndarray, bits: list[Broadcast]) -> np.ndarray:
+    """Whether the phrase of as many words as ``bits`` has lengths may be frequent, from each place on."""
     alive = keys != 0
     for width, known in enumerate(bits, 1):
         if width > 1:
             alive = alive[:-1] & alive[1:]
         alive = alive & has_bit(known.value, window_hashes(keys, width)) if len(alive) else alive
-        yield alive
+    return alive
 
 
-def _phrase_hashes(bits: list[Broadcast]):
-    """Hashes of the phrases of one word more than ``bits`` knows, with their number."""
+def _phrase_counts(bits: list[Broadcast]):
+    """The word keys of phrases of one word more than ``bits`` knows, with their number."""
+    width = len(bits) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for places in _places(batch):
-                alive = places.keys != 0
-                for alive in _passed(places.keys, bits):
-                    pass
-                at = np.flatnonzero(alive[:-1] & alive[1:] if bits else alive)
-                found, n = np.unique(hashes_at(places.keys, at, len(bits) + 1), return_counts=True)
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], names=["h", "n"])
+                alive = _passed(places.keys, bits)
+                at = np.flatnonzero(alive[:-1] & alive[1:])
+                _, first, n = np.unique(hashes_at(places.keys, at, width), return_index=True, return_counts=True)
+                words = [pa.array(places.keys[at[first] + k].view(np.int64)) for k in range(width)]
+                yield pa.record_batch([*words, pa.array(n)], names=[*(f"w{k}" for k in range(width)), "n"])
 
     return run
 
 
-def _candidates(bits: list[Broadcast]):
-    """The word keys of each phrase of two words or more that may be frequent, ended by zeros."""
-
+def _hashes(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for places in _places(batch):
-                for width, alive in enumerate(_passed(places.keys, bits), 1):
-                    at = np.flatnonzero(alive)
-                    if width > 1 and len(at):
-                        at = at[np.unique(hashes_at(places.keys, at, width), return_index=True)[1]]
-                        words = [places.keys[at + k] if k < width else np.zeros(len(at), np.uint64) for k in range(LONGEST)]
-                        yield pa.record_batch([pa.array(w.view(np.int64)) for w in words], names=[f"w{k}" for k in range(LONGEST)])
+            keys = batch.column(0).flatten().to_numpy().view(np.uint64)
+            hashes = hashes_at(keys, np.arange(batch.num_rows) * width, width)
+            yield pa.record_batch([pa.array(hashes.view(np.int64))], names=["h"])
 
     return run
 
 
-def _counted(sent: Broadcast, with_totals: bool):
-    """Occurrences of each phrase of the trie and of its words; also all words, as the phrase ''."""
+def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """(lang, word, n) for all words, and (words, n) for all phrases of up to four words that
+    occur ``least`` times or more. Words are given by keys, which differ between languages."""
+    total = F.sum("n").alias("n")
+    known = materialize(docs.mapInArrow(_word_counts, "lang string, word long, n long").groupBy("lang", "word").agg(total), "word-counts")
+    last = counts = known.filter(F.col("n") >= least).select(F.array("word").alias("words"), "n")
+    bits: list[Broadcast] = []
+    for width in range(2, LONGEST + 1):
+        bits.append(broadcast_bits(last.select("words").mapInArrow(_hashes(width - 1), "h long"), F.col("h"), LOG2_BITS))
+        words = [f"w{k}" for k in range(width)]
+        found = docs.mapInArrow(_phrase_counts(bits), ", ".join(f"{w} long" for w in [*words, "n"])).groupBy(*words).agg(total)
+        last = materialize(found.filter(F.col("n") >= least).select(F.array(*words).alias("words"), "n"), "phrase-counts")
+        counts = counts.union(last)
+    for sent in bits:
+        sent.unpersist()
+    return known, counts
+
+
+def _counted(sent: Broadcast):
+    """Occurrences of each phrase of the trie, of its first parts and of its words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie: Trie = sent.value
         counts = np.zeros(len(trie.base), np.int64)
-        named: dict[int, tuple[str, str]] = {}
+        named: dict[int, tuple[str, np.ndarray, str]] = {}
         for batch in batches:
             for places in _places(batch):
-                if with_totals:
-                    langs, of = np.unique(places.text[places.keys != 0], return_counts=True)
-                    yield pa.record_batch([batch.column(0).take(pa.array(langs)), pa.array([""] * len(langs)), pa.array(of)], names=["lang", "phrase", "n"])
                 symbols = trie.symbols(places.keys)
                 at = np.flatnonzero(symbols)
                 states = symbols[at]
@@ -154,44 +173,55 @@ def _counted(sent: Broadcast, with_totals: bool):
                     found = np.bincount(states, minlength=len(counts))
                     new = np.flatnonzero(((found > 0) & (counts == 0))[states])
                     for k in new[np.unique(states[new], return_index=True)[1]].tolist():
-                        named[int(states[k])] = batch.column(0)[int(places.text[at[k]])].as_py(), places.phrase(int(at[k]), width)
+                        i = int(at[k])
+                        named[int(states[k])] = batch.column(0)[int(places.text[i])].as_py(), places.keys[i : i + width].view(np.int64), places.phrase(i, width)
                     counts += found
         if named:
-            langs, phrases = zip(*named.values(), strict=True)
-            yield pa.record_batch([pa.array(langs), pa.array(phrases), pa.array(counts[list(named)])], names=["lang", "phrase", "n"])
+            langs, words, phrases = zip(*named.values(), strict=True)
+            columns = [pa.array(langs), pa.array(words, pa.list_(pa.int64())), pa.array(phrases), pa.array(counts[list(named)])]
+            yield pa.record_batch(columns, names=["lang", "words", "phrase", "n"])
 
     return run
 
 
-def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
-    """(lang, phrase, n) for all phrases of up to four words that occur ``least`` times or more.
-
-    The row with phrase '' has the number of all words of the language.
-    """
-    bits: list[Broadcast] = []
-    for width in range(1, LONGEST + 1):
-        hashes = docs.mapInArrow(_phrase_hashes(bits), "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-        bits.append(broadcast_bits(hashes, F.col("h"), LOG2_BITS))
-    words = [f"w{k}" for k in range(LONGEST)]
-    phrases = materialize(docs.mapInArrow(_candidates(bits), ", ".join(f"{w} long" for w in words)).distinct(), "phrase-candidates")
-    for sent in bits:
-        sent.unpersist()
+def count_phrases(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(lang, words, phrase, n) for the phrases whose keys ``phrases`` (words) has, for their first
+    parts and for their words."""
     tries = max(1, -(-phrases.count() // TRIE_PHRASES))
+    columns = [F.coalesce(F.get("words", F.lit(k)), F.lit(0)).alias(f"w{k}") for k in range(LONGEST)]
     counts = None
     for k in range(tries):
-        part = phrases.filter(F.pmod(F.xxhash64(*words), F.lit(tries)) == k).toArrow()
-        sequences = np.stack([part[w].to_numpy().view(np.uint64) for w in words], axis=1)
+        part = phrases.filter(F.pmod(F.xxhash64("words"), F.lit(tries)) == k).select(*columns).toArrow()
+        sequences = np.stack([w.to_numpy().view(np.uint64) for w in part.columns], axis=1)
         sent = docs.sparkSession.sparkContext.broadcast(build_trie(sequences))
-        found = docs.mapInArrow(_counted(sent, k == 0), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        found = materialize(found.filter((F.col("n") >= least) | (F.col("phrase") == "")), "phrase-counts")
+        found = docs.mapInArrow(_counted(sent), "lang string, words array<long>, phrase string, n long").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+        found = materialize(found, "trie-counts")
         sent.unpersist()
         counts = found if counts is None else counts.union(found)
     # A word or first part may stand in several tries, each time with its whole count.
-    return materialize(counts.groupBy("lang", "phrase").agg(F.max("n").alias("n")), "phrase-counts") if tries > 1 else counts
+    return materialize(counts.groupBy("lang", "words", "phrase").agg(F.max("n").alias("n")), "trie-counts") if tries > 1 else counts
+
+
+_SCORE = "(2000000 * cast(a as decimal(20,0))) div (cast(l as decimal(20,0)) + r)"
+
+
+def _rest() -> Column:
+    return F.slice("words", F.col("k") + 1, F.size("words") - F.col("k"))
 
 
-def _part(first: Column | int, length: Column | int) -> Column:
-    return F.array_join(F.slice("words", first, length), " ")
+def _with_parts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the counts l and r of the two parts of ``words`` when cut after word k, and the score."""
+    parts = phrases.withColumn("first", F.slice("words", F.lit(1), F.col("k"))).withColumn("rest", _rest())
+    left, right = (counts.select(F.col("words").alias(part), F.col("n").alias(n)) for part, n in (("first", "l"), ("rest", "r")))
+    return parts.join(left, "first").join(right, "rest").withColumn("score", F.expr(_SCORE))
+
+
+def _best(phrases: DataFrame, rank: Column, order: list[Column | str], top: int) -> DataFrame:
+    """Each language's rows of rank ``top`` or better, first ranked in parts."""
+    part = F.pmod(F.xxhash64("words"), F.lit(RANK_PARTS))
+    for window in (Window.partitionBy("lang", part), Window.partitionBy("lang")):
+        phrases = phrases.withColumn("rank", rank.over(window.orderBy(*order))).filter(F.col("rank") <= top)
+    return phrases
 
 
 def find_collocations(docs: DataFrame, least: int = 30, contained: int = 80, top: int = 2000) -> DataFrame:
@@ -206,30 +236,24 @@ def find_collocations(docs: DataFrame, least: int = 30, contained: int = 80, top
     then a, both descending, then by phrase. An empty table gives an empty result.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    counts = phrase_counts(docs, least)
-    phrases = counts.filter("phrase <> ''").withColumn("words", F.split("phrase", " ")).filter("size(words) > 1").withColumnRenamed("n", "a")
-
+    known, counts = frequent_phrases(docs, least)
+    phrases = counts.filter("size(words) > 1").withColumnRenamed("n", "a")
     inner = phrases.filter("size(words) > 2").select(
-        "lang", "a", F.explode(F.expr("flatten(transform(sequence(2, size(words) - 1), k -> transform(sequence(1, size(words) - k + 1), i -> array_join(slice(words, i, k), ' '))))")).alias("phrase")
+        "a", F.explode(F.expr("flatten(transform(sequence(2, size(words) - 1), k -> transform(sequence(1, size(words) - k + 1), i -> slice(words, i, k))))")).alias("words")
     )
-    longer = inner.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    kept = phrases.join(longer, ["lang", "phrase"], "left").filter(
+    longer = inner.groupBy("words").agg(F.max("a").alias("longer"))
+    kept = phrases.join(longer, "words", "left").filter(
         F.col("longer").isNull() | (F.col("longer").cast("decimal(20,0)") * 100 < F.col("a").cast("decimal(20,0)") * contained)
     )
-    cuts = kept.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).select(
-        "lang", "phrase", "a", "k", _part(1, F.col("k")).alias("first"), _part(F.col("k") + 1, F.size("words") - F.col("k")).alias("rest")
-    )
-    scored = (
-        cuts.join(counts.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l")), ["lang", "first"])
-        .join(counts.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r")), ["lang", "rest"])
-        .withColumn("score", F.expr("(2000000 * cast(a as decimal(20,0))) div (cast(l as decimal(20,0)) + r)"))
-        .groupBy("lang", "phrase", "a")
-        .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-        .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    )
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    part = F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS))
-    best = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).filter(F.col("rank") <= top)
-    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= top)
-    totals = counts.filter("phrase = ''").select("lang", "n")
-    return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    cuts = kept.select("words", "a", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
+    scored = _with_parts(cuts, counts).groupBy("words", "a").agg(F.min(F.struct("score", "k")).alias("cut"))
+    scored = scored.select("words", "a", "cut.*", F.element_at("words", 1).alias("word")).join(known.select("lang", "word"), "word")
+    order: list[Column | str] = [F.desc("score"), F.desc("a")]
+    # Keys say nothing of the order of phrases, so all that tie with the last one stay for now.
+    chosen = materialize(_best(scored, F.rank(), order, top).select("words", "k"), "best-phrases")
+
+    counts = count_phrases(docs, chosen.select(F.explode(F.array("words", _rest())).alias("words")).distinct())
+    found = _with_parts(chosen.join(counts.withColumnRenamed("n", "a"), "words"), counts)
+    totals = known.groupBy("lang").agg(F.sum("n").alias("n"))
+    best = _best(found, F.row_number(), [*order, "phrase"], top).join(totals, "lang")
+    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

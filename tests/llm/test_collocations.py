@@ -60,6 +60,16 @@ def test_texts_after_a_long_one_keep_their_language(spark):
     assert sorted(map(tuple, found.collect())) == _expected(rows, 5, 80, 2000)
 
 
+def test_texts_are_walked_once_and_only_for_the_best_phrases(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(collocations, "TRIE_PHRASES", 500)
+    monkeypatch.setattr(collocations, "build_trie", lambda rows: sizes.append(len(rows)) or build_trie(rows))
+    rows = _made_up_texts()
+    found = find_collocations(spark.createDataFrame(rows, SCHEMA).repartition(3), least=5, top=10)
+    assert sorted(map(tuple, found.collect())) == _expected(rows, 5, 80, 10)
+    assert len(sizes) == 1 and sizes[0] < 200
+
+
 def test_no_texts_and_no_phrases(spark):
     assert find_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert find_collocations(spark.createDataFrame([("one two", "en", "x")], SCHEMA)).count() == 0
