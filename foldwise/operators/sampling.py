@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.operators.ranking import time_bucket, two_pass_rank
+from foldwise.storage import materialize
 
 
 def stratum_sizes(df: DataFrame, strata: list[str], count_col: str = "n_pop") -> DataFrame:
@@ -139,6 +140,18 @@ def uniform_from_hash(cols: list[Column], seed: int) -> Column:
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
 
 
+def may_match(df: DataFrame, keys: DataFrame, key: list[str], log2_bits: int = 26) -> DataFrame:
+    """The rows of ``df`` whose key may be in ``keys``: all that are, and few others.
+
+    The keys' hashes set bits in a table of at most ``2**log2_bits / 64`` rows, which is broadcast
+    however many keys there are. So a join after this shuffles only rows that it is likely to need."""
+    place = F.xxhash64(*key).bitwiseAND(F.lit((1 << log2_bits) - 1))
+    word = F.shiftright(place, 6).alias("__word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    bits = keys.select(word, bit.alias("__bit")).groupBy("__word").agg(F.bit_or("__bit").alias("__bits"))
+    return df.select("*", word).join(F.broadcast(bits), "__word").filter(F.col("__bits").bitwiseAND(bit) != 0).select(df.columns)
+
+
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: list[str], chunk_rows: int = 100_000) -> DataFrame:
     """Keep each row with probability ``fraction``; rows equal on ``key`` must be copies, and key
     columns are never null.
@@ -158,10 +171,10 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: list[str],
     def kept(copy: Column) -> Column:
         return uniform_from_hash([*keys, copy.cast("long")], seed) < fraction
 
-    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__c")).filter("__c > 1")
-    once = df.join(repeated, key, "left_anti").filter(kept(F.lit(1)))
+    repeated = materialize(df.groupBy(*key).agg(F.count(F.lit(1)).alias("__c")).filter("__c > 1").select(*key), "repeated-keys")
+    once = df.filter(kept(F.lit(1))).join(repeated, key, "left_anti")
     others = [F.first(c).alias(c) for c in df.columns if c not in key]
-    copies = df.join(repeated, key, "left_semi").groupBy(*key).agg(F.count(F.lit(1)).alias("__c"), *others)
+    copies = may_match(df, repeated, key).join(repeated, key).groupBy(*key).agg(F.count(F.lit(1)).alias("__c"), *others)
     chunks = copies.withColumn("__lo", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__c"), F.lit(chunk_rows).cast("long")))).repartition(*key, "__lo")
     numbered = chunks.withColumn("__i", F.explode(F.sequence("__lo", F.least(F.col("__c"), F.col("__lo") + (chunk_rows - 1)))))
     return once.select(df.columns).union(numbered.filter(kept(F.col("__i"))).select(df.columns))

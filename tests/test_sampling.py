@@ -53,6 +53,20 @@ def test_approx_tip_quantile_within_rank_error(spark, mid_dir):
     assert sum(1 for t in tips if t <= got) >= (0.99 - 0.001) * n
 
 
+def test_bernoulli_shuffles_few_rows_besides_repeated_ones(spark):
+    df = spark.range(20_000).select(F.col("id").alias("trip_id"), F.lit("x").alias("v")).union(spark.range(50).select("id", F.lit("x")))
+    keys = df.groupBy("trip_id").count().filter("count > 1").select("trip_id")
+    found = {r.trip_id for r in sa.may_match(df, keys, ["trip_id"]).collect()}
+    assert set(range(50)) <= found and len(found) < 60
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sa.bernoulli_sample(df, 0.2, 5, ["trip_id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan
+
+
 def test_bernoulli_with_a_hot_repeated_key(spark):
     # Made-up rows: one key repeated 5,000 times next to 6,000 unique keys.
     rows = [(0, "hot")] * 5000 + [(i, "cold") for i in range(1, 6001)]
