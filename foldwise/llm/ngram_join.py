@@ -33,13 +33,14 @@ from pyspark.sql import functions as F
 from foldwise.llm.bits import broadcast_bits, has_bit
 from foldwise.llm.components import connected_components
 from foldwise.llm.words import mix, shingle_sets
-from foldwise.storage import materialize
+from foldwise.storage import materialize, shuffles_freed
 
 #: Shingles whose hash lies below this share of all hashes are counted over all documents.
 COUNTED = 0.45
-#: Bits of the array of repeated shingles that every task holds (8 MB), and of each further one.
-LOG2_BITS = 26
-LOG2_BITS_MORE = 23
+#: Least and most bits, as powers of two, of an array of shingles that every task holds (1 to 64 MB).
+#: In between it has four to eight for each shingle, so that few others seem to be among them.
+LOG2_BITS = 23
+LOG2_BITS_MOST = 29
 #: Powers of two from which a shingle's count makes it more frequent than others.
 LEVELS = (1, 2, 4, 6, 8)
 #: Documents are compared with one other each, again and again, until a round links less than this
@@ -71,25 +72,26 @@ def _counted_shingles(width: int):
     return run
 
 
-def _frequent(docs: DataFrame, width: int) -> tuple[list[Broadcast], bool]:
-    """Counted shingles of each level as bits, and whether the first level has all that occur twice."""
+def _log2_bits(n: int) -> int:
+    return min(LOG2_BITS_MOST, max(LOG2_BITS, (4 * n).bit_length()))
+
+
+def _frequent(docs: DataFrame, width: int) -> list[Broadcast]:
+    """Counted shingles of each level as bits; the first level has all that occur twice.
+
+    An array that is too small for its shingles also has others, which then count as more
+    frequent than they are. It never lacks one, so the work it saves shrinks little by little.
+    """
     counts = materialize(
         docs.select("text").mapInArrow(_counted_shingles(width), "h long").groupBy("h").count().filter("count > 1"), "shingle-counts"
     )
     level = F.floor(F.log2("count")).cast("int")
     by_level = {r["level"]: r["n"] for r in counts.groupBy(level.alias("level")).agg(F.count("h").alias("n")).collect()}
+    sizes = [_log2_bits(sum(n for level, n in by_level.items() if level >= k)) for k in LEVELS]
+    return [broadcast_bits(counts.filter(level >= k), F.col("h"), bits) for k, bits in zip(LEVELS, sizes, strict=True)]
 
-    def least(start: int, log2_bits: int) -> int:
-        """The first level from ``start`` whose shingles fill at most an eighth of the bits."""
-        while sum(n for k, n in by_level.items() if k >= start) > 1 << (log2_bits - 3):
-            start += 1
-        return start
 
-    levels = [(least(k, LOG2_BITS_MORE if k > LEVELS[0] else LOG2_BITS), LOG2_BITS_MORE if k > LEVELS[0] else LOG2_BITS) for k in LEVELS]
-    return [broadcast_bits(counts.filter(level >= k), F.col("h"), bits) for k, bits in levels], levels[0][0] == 1
-
-
-def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fraction):
+def _rare_first(frequent: list[Broadcast], width: int, bound: Fraction):
     """Per document: size and digest of its set, and the shingles of the first block of columns.
 
     Counted shingles come by level, then those not counted. Those known to occur nowhere else are
@@ -106,8 +108,7 @@ def _rare_first(frequent: list[Broadcast], complete: bool, width: int, bound: Fr
                 level = np.full(n, len(frequent) + 1, np.uint8)
                 level[:counted] = sum(has_bit(bits.value, s[:counted]).view(np.uint8) for bits in frequent)
                 block = np.argsort(level, kind="stable")[:first]
-                if complete:  # a counted shingle without its bit occurs in no other document
-                    block = block[level[block] > 0]
+                block = block[level[block] > 0]  # a counted shingle without its bit occurs in no other document
                 a, b = _digest(s)
                 size.append(n)
                 one.append(a)
@@ -281,11 +282,15 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, similarity: str =
     component_id, the smallest doc_id that links reach. Rows of equal doc_id and text come out
     alike; a null doc_id counts as larger than any other. An empty table gives an empty result.
     """
-    bound = Fraction(similarity)
+    with shuffles_freed(docs.sparkSession):
+        return _components(docs, width, Fraction(similarity))
+
+
+def _components(docs: DataFrame, width: int, bound: Fraction) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    frequent, complete = _frequent(docs, width)
+    frequent = _frequent(docs, width)
     table = materialize(
-        docs.mapInArrow(_rare_first(frequent, complete, width, bound), "doc_id long, n long, one long, two long, keys array<long>"), "shingle-keys"
+        docs.mapInArrow(_rare_first(frequent, width, bound), "doc_id long, n long, one long, two long, keys array<long>"), "shingle-keys"
     )
     classes = materialize(
         table.filter("n > 0").groupBy("one", "two", "n").agg(F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys")).withColumn("node", F.monotonically_increasing_id()),

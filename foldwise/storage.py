@@ -10,13 +10,35 @@ never a recomputation of the whole chain.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.session import new_output_dir
 
 log = logging.getLogger("foldwise")
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes each query's shuffle files when the query ends.
+
+    Otherwise they stay until the driver collects its garbage, and a job of many written layers
+    holds the shuffles of all of them at once.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
+        else:
+            spark.conf.set(_FREE_SHUFFLES, before)
+
 
 def materialize(df: DataFrame, name: str = "layer") -> DataFrame:
     """Write ``df`` once as Parquet in a new folder under the shared checkpoint folder and

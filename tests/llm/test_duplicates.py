@@ -7,10 +7,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise.llm import ngram_join
 from foldwise.llm.components import connected_components
 from foldwise.llm.exact_dedup import deduplicate_exact
 from foldwise.llm.ngram_join import ngram_jaccard_components
 from foldwise.llm.repeated_passages import LEAST_WORDS, find_repeated_passages
+from foldwise.storage import materialize
 
 SCHEMA = "doc_id long, text string, node string"
 
@@ -55,6 +57,38 @@ def test_components_equal_brute_force(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_texts_without_copies_keep_no_shingles_however_many_are_repeated(spark, monkeypatch):
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(100_000)]
+    alone = [" ".join(rng.choices(words, k=450)) for _ in range(40)]
+    copied = [" ".join(rng.choices(words, k=450)) for _ in range(10)]
+    rows = [(k, t, "x") for k, t in enumerate(alone + copied + [t + " more" for t in copied])]
+    layers = {}
+
+    def kept(df, name):
+        layers[name] = materialize(df, name)
+        return layers[name]
+
+    monkeypatch.setattr(ngram_join, "materialize", kept)
+    # About 2,000 counted shingles are repeated, against 8,192 bits.
+    for name in ("LOG2_BITS", "LOG2_BITS_MOST"):
+        monkeypatch.setattr(ngram_join, name, 13, raising=False)
+    found = {r.doc_id: r.component_id for r in ngram_jaccard_components(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {k: k if k < 50 else k - 10 for k in range(60)}
+    keys = {r.doc_id: len(r["keys"]) for r in layers["shingle-keys"].collect()}
+    assert sum(keys[k] for k in range(40)) == 0
+    assert min(keys[k] for k in range(40, 60)) > 0
+
+
+def test_shuffle_files_go_with_each_layer(spark, texts, monkeypatch):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, during = spark.conf.get(name), []
+    monkeypatch.setattr(ngram_join, "materialize", lambda *args: during.append(spark.conf.get(name)) or materialize(*args))
+    ngram_jaccard_components(spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], SCHEMA))
+    assert set(during) == {"true"}
+    assert spark.conf.get(name) == before
+
+
 def test_components_of_an_empty_table(spark):
     assert ngram_jaccard_components(spark.createDataFrame([], SCHEMA)).count() == 0
 
