@@ -17,7 +17,7 @@ from foldwise.llm.mixing import mixed_documents
 from foldwise.llm.ngram_join import ngram_jaccard_components
 from foldwise.llm.token_shards import read_token_index, write_token_shards
 from foldwise.session import new_output_dir
-from foldwise.storage import materialize
+from foldwise.storage import materialize, shuffles_freed
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +73,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents in ``sf_dir``; returns the index of the token shards."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"stage-{name}")
+    with shuffles_freed(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), f"stage-{name}")
     return docs

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import corpus_pipeline
 from corpus_pipeline import one_of_each_group, without_benchmarks
 
 SCHEMA = "doc_id long, text string, source string"
@@ -25,3 +26,13 @@ def test_stages_decide_by_row_and_not_by_id(spark, tmp_path):
     leaked = f"{_text(rng)} {item} {_text(rng)}"
     docs = spark.createDataFrame([(7, leaked, "a"), (7, unique, "a"), (None, other, "b")], SCHEMA)
     assert sorted(r.text for r in without_benchmarks(spark, docs, str(tmp_path)).collect()) == sorted([unique, other])
+
+
+def test_shuffle_files_go_with_each_stage(spark, tmp_path, monkeypatch):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, during = spark.conf.get(name), []
+    spark.createDataFrame([(1, "a b", "a")], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("same", lambda spark, docs, folder: during.append(spark.conf.get(name)) or docs)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert during == ["true"]
+    assert spark.conf.get(name) == before
